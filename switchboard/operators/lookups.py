@@ -1,0 +1,20 @@
+"""Size-checked broadcasting of lookup tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from switchboard.config import LOOKUP_BROADCAST_MAX_ROWS
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  A larger table is returned
+    unhinted, so the join falls back to a shuffle join (and AQE may still turn
+    it into a broadcast once it has measured the real size).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
