@@ -71,7 +71,7 @@ def detail_paused(t, as_of=DEFAULT_AS_OF) -> DataFrame:
             .select(*BOARD_COLUMNS))
 
 
-def _available_accounts(t, as_of) -> DataFrame:
+def available_accounts(t, as_of) -> DataFrame:
     """Connected accounts with no row in ``agents_on_call``, with the start of their idleness."""
     connected = R.agents_connected(t.usersv2)
     on_call_ids = R.agents_on_call(t.calls, t.transfers, t.campaigns, t.operations, as_of).select(
@@ -97,7 +97,7 @@ def detail_available(t, as_of=DEFAULT_AS_OF) -> DataFrame:
     Time runs from the account's last call end today, else from its last update.
     """
     memberships = R.user_operations(t.operation_user, t.operations)
-    return _available_rows(_available_accounts(t, as_of), memberships, t.candidates, as_of).select(*BOARD_COLUMNS)
+    return _available_rows(available_accounts(t, as_of), memberships, t.candidates, as_of).select(*BOARD_COLUMNS)
 
 
 def status_board(t, as_of=DEFAULT_AS_OF, excluded_documents: Iterable[str] = ()) -> DataFrame:
@@ -137,7 +137,7 @@ def status_board(t, as_of=DEFAULT_AS_OF, excluded_documents: Iterable[str] = ())
                    .withColumn("Telefono", F.lit("-"))
                    .withColumn("Tiempo", _pause_time(F.col("fecha_inicio_pausa"), as_of)))
 
-    available = _available_rows(_available_accounts(t, as_of), membership_best, t.candidates, as_of)
+    available = _available_rows(available_accounts(t, as_of), membership_best, t.candidates, as_of)
     available_best = keep_first(available, ["Cedula"], ["-id", "Campana"])
 
     ranked = (calls_best.select(*BOARD_COLUMNS, F.lit(0).alias("_priority"))
@@ -176,8 +176,16 @@ def status_cards(t, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 # --- the same results in DuckDB SQL, used as independent checks --------------------
 
-def _sql_seconds(since: str) -> str:
-    return (f"CAST(round_even(datediff('microsecond', {since}, TIMESTAMP '2024-01-15 18:00:00') "
+# Placeholders for the refresh instant and its day, filled in by ``at_instant``.
+_NOW, _TODAY = "<<NOW>>", "<<TODAY>>"
+
+
+def at_instant(sql: str, as_of: str = DEFAULT_AS_OF) -> str:
+    """The board SQL text evaluated at ``as_of`` (``yyyy-MM-dd HH:mm:ss``)."""
+    return sql.replace(_NOW, f"TIMESTAMP '{as_of}'").replace(_TODAY, f"DATE '{as_of[:10]}'")
+
+def sql_elapsed_seconds(since: str) -> str:
+    return (f"CAST(round_even(datediff('microsecond', {since}, {_NOW}) "
             f"/ 1000000.0, 0) AS BIGINT)")
 
 
@@ -187,20 +195,20 @@ def _sql_clock(seconds: str) -> str:
 
 
 def _sql_time_on_call(since: str) -> str:
-    s = _sql_seconds(since)
+    s = sql_elapsed_seconds(since)
     return f"CASE WHEN {s} < 0 THEN '00:00:00' ELSE {_sql_clock(s)} END"
 
 
 def _sql_time_in_state(since: str) -> str:
-    s = _sql_seconds(since)
+    s = sql_elapsed_seconds(since)
     return (f"CASE WHEN {s} IS NULL THEN 'NaT' WHEN {s} < 0 THEN '+' || {_sql_clock(s)} "
             f"ELSE {_sql_clock(s)} END")
 
 
 _HOUR_RE = "'([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'"
 
-# Shared CTEs: the source relations as the board reads them.
-_SQL_RELATIONS = f"""
+# Shared CTEs (without the leading WITH): the source relations as the board reads them.
+BOARD_RELATIONS_SQL = f"""
 accounts AS (
   SELECT id, rrhh_id, document AS Cedula_usersv2, username AS Usuario, extension,
          updated_at AS updated_at_users FROM usersv2
@@ -212,7 +220,7 @@ accounts AS (
   SELECT ou.user_id AS user_id_operation, o.name AS Campana
   FROM operation_user ou LEFT JOIN operations o ON ou.operation_id = o.id
 ), active AS (
-  SELECT * FROM calls WHERE "end" IS NULL AND CAST(start AS DATE) = DATE '2024-01-15'
+  SELECT * FROM calls WHERE "end" IS NULL AND CAST(start AS DATE) = {_TODAY}
 ), dims AS (
   SELECT c.id AS campaign_id, c.name AS Skill, o.name AS Campana
   FROM campaigns c LEFT JOIN operations o ON c.operation_id = o.id
@@ -227,7 +235,7 @@ accounts AS (
   FROM on_call_raw r LEFT JOIN dims d ON r.campaign_id = d.campaign_id
 ), ended AS (
   SELECT id, user_id, "end" FROM calls
-  WHERE "end" IS NOT NULL AND CAST("end" AS DATE) = DATE '2024-01-15'
+  WHERE "end" IS NOT NULL AND CAST("end" AS DATE) = {_TODAY}
 ), last_activity AS (
   SELECT user_id, max("end") AS start FROM (
     SELECT user_id, "end" FROM ended WHERE user_id IS NOT NULL
@@ -248,7 +256,7 @@ accounts AS (
   LEFT JOIN schedule s ON c.schedule_id = s.id
   LEFT JOIN candidates p ON s.user_id = p.id
   WHERE lower(strip_accents(st.name)) <> 'jornada laboral'
-    AND (c.date_end IS NULL OR c.hour_end IS NULL) AND c.date_start = DATE '2024-01-15'
+    AND (c.date_end IS NULL OR c.hour_end IS NULL) AND c.date_start = {_TODAY}
 ), connected AS (
   SELECT * FROM accounts a JOIN usersv2 u USING (id)
   WHERE u.available = 1 AND u.extension IS NOT NULL AND trim(u.extension, ' ') <> ''
@@ -259,16 +267,16 @@ accounts AS (
   WHERE c.id NOT IN (SELECT user_id FROM on_call)
 )"""
 
-DETAIL_ON_CALL_SQL = f"""
-WITH {_SQL_RELATIONS}
+DETAIL_ON_CALL_SQL_AT = f"""
+WITH {BOARD_RELATIONS_SQL}
 SELECT p.Cedula, p.Nombre, a.Usuario, oc.Campana, oc.Skill, a.extension, 'En llamada' AS Estado,
        oc.Telefono, {_sql_time_on_call('oc.start')} AS Tiempo
 FROM on_call oc LEFT JOIN accounts a ON oc.user_id = a.id
 LEFT JOIN people p ON a.rrhh_id = p.id_candidates
 """
 
-DETAIL_PAUSED_SQL = f"""
-WITH {_SQL_RELATIONS}
+DETAIL_PAUSED_SQL_AT = f"""
+WITH {BOARD_RELATIONS_SQL}
 SELECT pz.Cedula, pz.Nombre, a.Usuario, m.Campana, '' AS Skill, a.extension, pz.Estado, '-' AS Telefono,
        {_sql_time_in_state('pz.pause_start')} AS Tiempo
 FROM paused pz
@@ -276,8 +284,8 @@ LEFT JOIN accounts a ON pz.Cedula IS NOT DISTINCT FROM a.Cedula_usersv2
 LEFT JOIN memberships m ON a.id IS NOT DISTINCT FROM m.user_id_operation
 """
 
-DETAIL_AVAILABLE_SQL = f"""
-WITH {_SQL_RELATIONS}
+DETAIL_AVAILABLE_SQL_AT = f"""
+WITH {BOARD_RELATIONS_SQL}
 SELECT p.Cedula, p.Nombre, av.Usuario, m.Campana, '' AS Skill, av.extension, 'Disponible' AS Estado,
        '-' AS Telefono, {_sql_time_in_state('av.idle_from')} AS Tiempo
 FROM available av
@@ -287,8 +295,8 @@ LEFT JOIN people p ON av.rrhh_id = p.id_candidates
 
 _BOARD = "Cedula, Nombre, Usuario, Campana, Skill, extension, Estado, Telefono, Tiempo"
 
-STATUS_BOARD_SQL = f"""
-WITH {_SQL_RELATIONS},
+STATUS_BOARD_SQL_AT = f"""
+WITH {BOARD_RELATIONS_SQL},
 call_rows AS (
   SELECT p.Cedula, p.Nombre, a.Usuario, oc.Campana, oc.Skill, a.extension, 'En llamada' AS Estado,
          oc.Telefono, {_sql_time_on_call('oc.start')} AS Tiempo,
@@ -333,8 +341,8 @@ SELECT {_BOARD} FROM (
 WHERE rn = 1
 """
 
-STATUS_CARDS_SQL = f"""
-WITH {_SQL_RELATIONS},
+STATUS_CARDS_SQL_AT = f"""
+WITH {BOARD_RELATIONS_SQL},
 n AS (
   SELECT (SELECT count(*) FROM connected) AS c, (SELECT count(*) FROM on_call) AS k,
          (SELECT count(*) FROM paused) AS p,
@@ -346,3 +354,10 @@ SELECT c AS agentes_conectados, k AS agentes_en_llamada, greatest(c - k, 0) AS a
        p AS agentes_en_pausa, b AS agentes_en_break, r AS "agentes_en_baño", l AS agentes_en_almuerzo
 FROM n
 """
+
+
+DETAIL_ON_CALL_SQL = at_instant(DETAIL_ON_CALL_SQL_AT)
+DETAIL_PAUSED_SQL = at_instant(DETAIL_PAUSED_SQL_AT)
+DETAIL_AVAILABLE_SQL = at_instant(DETAIL_AVAILABLE_SQL_AT)
+STATUS_BOARD_SQL = at_instant(STATUS_BOARD_SQL_AT)
+STATUS_CARDS_SQL = at_instant(STATUS_CARDS_SQL_AT)
