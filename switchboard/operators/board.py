@@ -16,91 +16,77 @@ from pyspark.sql import functions as F
 from switchboard.config import AVAILABLE, CARD_PAUSE_LABELS, DEFAULT_AS_OF, ON_CALL
 from switchboard.functions.durations import elapsed_seconds, time_in_state, time_on_call
 from switchboard.functions.clock import text_timestamp
-from switchboard.operators import relations as R
+from switchboard.sources.extract import Extract, extract
 from switchboard.operators.ranking import keep_first
 from switchboard.sources.schemas import BOARD_COLUMNS
 
 
-def _accounts(usersv2: DataFrame) -> DataFrame:
-    return R.user_directory(usersv2).select("id", "rrhh_id", "Cedula_usersv2", "Usuario", "extension",
-                                            "updated_at_users")
+def _on_call_rows(ex: Extract, as_of) -> DataFrame:
+    """On-call board rows, keeping ``start`` and ``user_id`` for ordering."""
+    accounts = ex.user_directory.select(F.col("id").alias("user_id"), "rrhh_id", "Usuario", "extension")
+    return (ex.agents_on_call.join(accounts, "user_id", "left")
+            .join(ex.person_directory, F.col("rrhh_id") == F.col("id_candidates"), "left")
+            .withColumn("Estado", F.lit(ON_CALL))
+            .withColumn("Tiempo", time_on_call(elapsed_seconds(F.col("start"), as_of))))
 
 
-def _people(candidates: DataFrame) -> DataFrame:
-    return R.person_directory(candidates)
+def _pause_time(fecha_inicio_pausa, as_of):
+    return time_in_state(elapsed_seconds(text_timestamp(fecha_inicio_pausa), as_of))
 
 
-def _on_call_rows(on_call: DataFrame, usersv2: DataFrame, candidates: DataFrame, as_of) -> DataFrame:
-    """On-call board rows, keeping ``start`` and ``user_id`` for ordering."""
-    accounts = _accounts(usersv2).select(F.col("id").alias("user_id"), "rrhh_id", "Usuario", "extension")
-    return (on_call.join(accounts, "user_id", "left")
-            .join(_people(candidates), F.col("rrhh_id") == F.col("id_candidates"), "left")
-            .withColumn("Estado", F.lit(ON_CALL))
-            .withColumn("Tiempo", time_on_call(elapsed_seconds(F.col("start"), as_of))))
+def available_accounts(ex: Extract) -> DataFrame:
+    """Connected accounts with no row in ``agents_on_call``, with the start of their idleness."""
+    on_call_ids = ex.agents_on_call.select(F.col("user_id").alias("id"))
+    idle_since = ex.last_activity.withColumnRenamed("user_id", "id")
+    return (ex.agents_connected.join(on_call_ids, "id", "left_anti")
+            .join(idle_since, "id", "left")
+            .withColumn("idle_from", F.coalesce(F.col("start"), F.col("updated_at_users"))))
 
 
-def detail_on_call(t, as_of=DEFAULT_AS_OF) -> DataFrame:
+def _available_rows(accounts: DataFrame, memberships: DataFrame, people: DataFrame, as_of) -> DataFrame:
+    return (accounts.join(memberships, F.col("id") == F.col("user_id_operation"), "left")
+            .join(people, F.col("rrhh_id") == F.col("id_candidates"), "left")
+            .withColumn("Skill", F.lit(""))
+            .withColumn("Estado", F.lit(AVAILABLE))
+            .withColumn("Telefono", F.lit("-"))
+            .withColumn("Tiempo", time_in_state(elapsed_seconds(F.col("idle_from"), as_of))))
+
+
+def detail_on_call(ex: Extract, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Board rows for people on a call: one per ``agents_on_call`` row.
 
     The account is joined by ``user_id`` and the person by the account's HR key;
     either may be missing.  Time runs from the call's start and is floored at zero.
     """
-    on_call = R.agents_on_call(t.calls, t.transfers, t.campaigns, t.operations, as_of)
-    return _on_call_rows(on_call, t.usersv2, t.candidates, as_of).select(*BOARD_COLUMNS)
-
-
-def _pause_time(fecha_inicio_pausa, as_of):
-    return time_in_state(elapsed_seconds(text_timestamp(fecha_inicio_pausa), as_of))
+    return _on_call_rows(ex, as_of).select(*BOARD_COLUMNS)
 
 
-def detail_paused(t, as_of=DEFAULT_AS_OF) -> DataFrame:
+def detail_paused(ex: Extract, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Board rows for open pauses, matched to accounts by document and to their operations.
 
     Both matches treat NULL as equal to NULL and keep unmatched rows, so a pause
     fans out over every account holding its document and every operation of
     that account.
     """
-    paused = R.agents_paused(t.ciu, t.schedule_types, t.schedule, t.candidates, as_of)
-    accounts = _accounts(t.usersv2)
-    memberships = R.user_operations(t.operation_user, t.operations)
+    paused, accounts = ex.agents_paused, ex.user_directory
     return (paused.join(accounts, paused["Cedula"].eqNullSafe(accounts["Cedula_usersv2"]), "left")
-            .join(memberships, F.col("id").eqNullSafe(F.col("user_id_operation")), "left")
+            .join(ex.user_operations, F.col("id").eqNullSafe(F.col("user_id_operation")), "left")
             .withColumn("Skill", F.lit(""))
             .withColumn("Telefono", F.lit("-"))
             .withColumn("Tiempo", _pause_time(F.col("fecha_inicio_pausa"), as_of))
             .select(*BOARD_COLUMNS))
 
 
-def available_accounts(t, as_of) -> DataFrame:
-    """Connected accounts with no row in ``agents_on_call``, with the start of their idleness."""
-    connected = R.agents_connected(t.usersv2)
-    on_call_ids = R.agents_on_call(t.calls, t.transfers, t.campaigns, t.operations, as_of).select(
-        F.col("user_id").alias("id"))
-    idle_since = R.last_activity(t.calls, t.transfers, as_of).withColumnRenamed("user_id", "id")
-    return (connected.join(on_call_ids, "id", "left_anti")
-            .join(idle_since, "id", "left")
-            .withColumn("idle_from", F.coalesce(F.col("start"), F.col("updated_at_users"))))
-
-
-def _available_rows(accounts: DataFrame, memberships: DataFrame, candidates: DataFrame, as_of) -> DataFrame:
-    return (accounts.join(memberships, F.col("id") == F.col("user_id_operation"), "left")
-            .join(_people(candidates), F.col("rrhh_id") == F.col("id_candidates"), "left")
-            .withColumn("Skill", F.lit(""))
-            .withColumn("Estado", F.lit(AVAILABLE))
-            .withColumn("Telefono", F.lit("-"))
-            .withColumn("Tiempo", time_in_state(elapsed_seconds(F.col("idle_from"), as_of))))
-
-
-def detail_available(t, as_of=DEFAULT_AS_OF) -> DataFrame:
+def detail_available(ex: Extract, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Board rows for connected accounts not on a call, one per operation membership.
 
     Time runs from the account's last call end today, else from its last update.
     """
-    memberships = R.user_operations(t.operation_user, t.operations)
-    return _available_rows(available_accounts(t, as_of), memberships, t.candidates, as_of).select(*BOARD_COLUMNS)
+    return _available_rows(available_accounts(ex), ex.user_operations, ex.person_directory,
+                           as_of).select(*BOARD_COLUMNS)
 
 
-def status_board(t, as_of=DEFAULT_AS_OF, excluded_documents: Iterable[str] = ()) -> DataFrame:
+def board_from(ex: Extract, as_of=DEFAULT_AS_OF, excluded_documents: Iterable[str] = ()) -> DataFrame:
     """The live board: one row per document (NULL documents forming one group).
 
     On a call beats paused, which beats available.  Among paused rows the latest
@@ -116,37 +102,33 @@ def status_board(t, as_of=DEFAULT_AS_OF, excluded_documents: Iterable[str] = ())
     document.
     """
     excluded = list(excluded_documents)
-    memberships = R.user_operations(t.operation_user, t.operations)
-    accounts = _accounts(t.usersv2)
-
-    on_call = R.agents_on_call(t.calls, t.transfers, t.campaigns, t.operations, as_of)
-    calls_best = keep_first(_on_call_rows(on_call, t.usersv2, t.candidates, as_of), ["Cedula"],
+    calls_best = keep_first(_on_call_rows(ex, as_of), ["Cedula"],
                             ["start", "-user_id", "Telefono", "Campana", "Skill"])
 
-    paused = R.paused_records(t.ciu, t.schedule_types, t.schedule, t.candidates, as_of)
+    paused = ex.paused_records
     if excluded:
         paused = paused.where(~F.coalesce(F.col("Cedula").isin(excluded), F.lit(False)))
     pause_best = keep_first(paused, ["Cedula"],
                             ["-created_at", "-fecha_inicio_pausa", "Estado", "id_candidates", "Nombre"])
-    account_best = keep_first(accounts, ["Cedula_usersv2"], ["-id"])
-    membership_best = keep_first(memberships, ["user_id_operation"], ["Campana"])
-    pauses_rows = (pause_best.join(account_best, pause_best["Cedula"].eqNullSafe(account_best["Cedula_usersv2"]),
-                                   "left")
-                   .join(membership_best, F.col("id").eqNullSafe(F.col("user_id_operation")), "left")
-                   .withColumn("Skill", F.lit(""))
-                   .withColumn("Telefono", F.lit("-"))
-                   .withColumn("Tiempo", _pause_time(F.col("fecha_inicio_pausa"), as_of)))
-
-    available = _available_rows(available_accounts(t, as_of), membership_best, t.candidates, as_of)
+    account_best = keep_first(ex.user_directory, ["Cedula_usersv2"], ["-id"])
+    membership_best = keep_first(ex.user_operations, ["user_id_operation"], ["Campana"])
+    pause_rows = (pause_best.join(account_best, pause_best["Cedula"].eqNullSafe(account_best["Cedula_usersv2"]),
+                                  "left")
+                  .join(membership_best, F.col("id").eqNullSafe(F.col("user_id_operation")), "left")
+                  .withColumn("Skill", F.lit(""))
+                  .withColumn("Telefono", F.lit("-"))
+                  .withColumn("Tiempo", _pause_time(F.col("fecha_inicio_pausa"), as_of)))
+
+    available = _available_rows(available_accounts(ex), membership_best, ex.person_directory, as_of)
     available_best = keep_first(available, ["Cedula"], ["-id", "Campana"])
 
     ranked = (calls_best.select(*BOARD_COLUMNS, F.lit(0).alias("_priority"))
-              .unionByName(pauses_rows.select(*BOARD_COLUMNS, F.lit(1).alias("_priority")))
+              .unionByName(pause_rows.select(*BOARD_COLUMNS, F.lit(1).alias("_priority")))
               .unionByName(available_best.select(*BOARD_COLUMNS, F.lit(2).alias("_priority"))))
     return keep_first(ranked, ["Cedula"], ["_priority"]).select(*BOARD_COLUMNS)
 
 
-def status_cards(t, as_of=DEFAULT_AS_OF) -> DataFrame:
+def cards_from(ex: Extract) -> DataFrame:
     """One row of seven head counts: connected, on a call, available, paused and three pause kinds.
 
     Counts are of rows: an account on two calls counts twice and the exclusion
@@ -154,12 +136,10 @@ def status_cards(t, as_of=DEFAULT_AS_OF) -> DataFrame:
     The three inputs are tagged and stacked so one global aggregation counts
     them all (0 on empty inputs).
     """
-    connected = R.agents_connected(t.usersv2).select(F.lit("connected").alias("_kind"),
-                                                     F.lit(None).cast("string").alias("Estado"))
-    on_call = R.agents_on_call(t.calls, t.transfers, t.campaigns, t.operations, as_of).select(
-        F.lit("on_call").alias("_kind"), F.lit(None).cast("string").alias("Estado"))
-    paused = R.agents_paused(t.ciu, t.schedule_types, t.schedule, t.candidates, as_of).select(
-        F.lit("paused").alias("_kind"), "Estado")
+    none = F.lit(None).cast("string")
+    connected = ex.agents_connected.select(F.lit("connected").alias("_kind"), none.alias("Estado"))
+    on_call = ex.agents_on_call.select(F.lit("on_call").alias("_kind"), none.alias("Estado"))
+    paused = ex.agents_paused.select(F.lit("paused").alias("_kind"), "Estado")
     kind = F.col("_kind")
     counts = connected.unionByName(on_call).unionByName(paused).agg(
         F.count_if(kind == "connected").alias("agentes_conectados"),
@@ -174,6 +154,16 @@ def status_cards(t, as_of=DEFAULT_AS_OF) -> DataFrame:
         "agentes_en_pausa", *CARD_PAUSE_LABELS.keys())
 
 
+def status_board(t, as_of=DEFAULT_AS_OF, excluded_documents: Iterable[str] = ()) -> DataFrame:
+    """``board_from`` over the relations derived from the source tables ``t``."""
+    return board_from(extract(t, t, as_of), as_of, excluded_documents)
+
+
+def status_cards(t, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """``cards_from`` over the relations derived from the source tables ``t``."""
+    return cards_from(extract(t, t, as_of))
+
+
 # --- the same results in DuckDB SQL, used as independent checks --------------------
 
 # Placeholders for the refresh instant and its day, filled in by ``at_instant``.

@@ -14,6 +14,7 @@ from switchboard.functions.text import person_name
 from switchboard.operators import board as B
 from switchboard.operators import relations as R
 from switchboard.operators.ranking import rank_within
+from switchboard.sources.extract import extract
 
 
 def agent_directory(usersv2: DataFrame, candidates: DataFrame, operation_user: DataFrame,
@@ -97,7 +98,7 @@ def idle_ranking(t, as_of=DEFAULT_AS_OF, top: int = 10) -> DataFrame:
     forwards at most its own top rows per operation before the final ranking.
     """
     memberships = R.user_operations(t.operation_user, t.operations)
-    pairs = (B.available_accounts(t, as_of)
+    pairs = (B.available_accounts(extract(t, t, as_of))
              .join(memberships, F.col("id") == F.col("user_id_operation"), "left")
              .select("Campana", "id", "Usuario", elapsed_seconds(F.col("idle_from"), as_of).alias("idle_seconds"))
              .where(F.col("idle_seconds").isNotNull())
@@ -119,14 +120,16 @@ SELECT Campana, id, Usuario, idle_seconds, CAST(rank AS INTEGER) AS rank FROM r
 
 
 def cards_board_reconciliation(t, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One row setting the row counts behind the cards beside the people counts on the board."""
+    """One row setting the row counts behind the cards beside the people counts on the board.
+
+    Cards and board are computed from one extract, as a refresh does.
+    """
+    ex = extract(t, t, as_of)
     none = F.lit(None).cast("string")
-    stacked = (R.agents_connected(t.usersv2).select(F.lit("connected").alias("_kind"), none.alias("Estado"))
-               .unionByName(R.agents_on_call(t.calls, t.transfers, t.campaigns, t.operations, as_of)
-                            .select(F.lit("on_call").alias("_kind"), none.alias("Estado")))
-               .unionByName(R.agents_paused(t.ciu, t.schedule_types, t.schedule, t.candidates, as_of)
-                            .select(F.lit("paused").alias("_kind"), none.alias("Estado")))
-               .unionByName(B.status_board(t, as_of).select(F.lit("board").alias("_kind"), "Estado")))
+    stacked = (ex.agents_connected.select(F.lit("connected").alias("_kind"), none.alias("Estado"))
+               .unionByName(ex.agents_on_call.select(F.lit("on_call").alias("_kind"), none.alias("Estado")))
+               .unionByName(ex.agents_paused.select(F.lit("paused").alias("_kind"), none.alias("Estado")))
+               .unionByName(B.board_from(ex, as_of).select(F.lit("board").alias("_kind"), "Estado")))
     kind, estado = F.col("_kind"), F.col("Estado")
     on_board = kind == "board"
     counts = stacked.agg(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from switchboard.config import DEFAULT_AS_OF
 from switchboard.operators import board as B
 from switchboard.operators import relations as R
+from switchboard.sources.extract import Extract, extract
 from switchboard.sources.parquet import load_tables
 
 
@@ -54,16 +55,21 @@ def campaign_directory(spark: SparkSession, root: str) -> DataFrame:
     return R.campaign_directory(load_tables(spark, root).campaigns)
 
 
+def _extract(spark: SparkSession, root: str, as_of) -> Extract:
+    t = load_tables(spark, root)
+    return extract(t, t, as_of)
+
+
 def detail_on_call(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return B.detail_on_call(load_tables(spark, root), as_of)
+    return B.detail_on_call(_extract(spark, root, as_of), as_of)
 
 
 def detail_paused(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return B.detail_paused(load_tables(spark, root), as_of)
+    return B.detail_paused(_extract(spark, root, as_of), as_of)
 
 
 def detail_available(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return B.detail_available(load_tables(spark, root), as_of)
+    return B.detail_available(_extract(spark, root, as_of), as_of)
 
 
 def status_board(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
