@@ -32,29 +32,50 @@ def create_table(spark: SparkSession, table: str, schema: T.StructType, root: st
     spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet LOCATION '{location}'")
 
 
-def publish_table(df: DataFrame, table: str, root: str) -> str:
-    """Replace the rows of catalog ``table`` with ``df``; returns the new data folder.
-
-    The table keeps its definition: ``df`` must have the table's column names and
-    types, in any order.  The rows are written to a new folder below ``root``
-    first, so nothing a reader can see changes until the final location switch.
-    """
-    spark = df.sparkSession
-    target = spark.table(table).schema
+def _stage(df: DataFrame, table: str, root: str) -> str:
+    """Write ``df`` to a new folder below ``root`` in ``table``'s column order; returns the folder."""
+    target = df.sparkSession.table(table).schema
     got = {f.name: f.dataType for f in df.schema.fields}
-    missing = [f.name for f in target.fields if got.get(f.name) != f.dataType]
-    if missing or len(got) != len(target.fields):
-        raise PublishError(f"{table}: result columns do not match the table definition ({missing})")
+    wrong = [f.name for f in target.fields if got.get(f.name) != f.dataType]
+    if wrong or len(got) != len(target.fields):
+        raise PublishError(f"{table}: result columns do not match the table definition ({wrong})")
     location = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
     try:
         df.select(*target.fieldNames()).write.mode("errorifexists").parquet(location)
     except Exception as exc:
         raise PublishError(f"{table}: writing the new rows failed; previous rows kept") from exc
+    return location
+
+
+def _switch(spark: SparkSession, table: str, location: str) -> None:
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
     spark.catalog.refreshTable(table)
+
+
+def publish_table(df: DataFrame, table: str, root: str) -> str:
+    """Replace the rows of catalog ``table`` with ``df``; returns the new data folder.
+
+    The table keeps its definition: ``df`` must have the table's column names and
+    types, in any order.  The rows are written to a new folder below ``root``
+    first, so nothing a reader can see changes until the final location switch.
+    """
+    location = _stage(df, table, root)
+    _switch(df.sparkSession, table, location)
     return location
 
 
+def publish_tables(spark: SparkSession, results: dict) -> dict:
+    """Publish several results together: ``{table: (df, root)}``.
+
+    Every result is written before any table is switched, so a failure while
+    computing or writing any of them leaves all the tables as they were.
+    """
+    staged = {table: _stage(df, table, root) for table, (df, root) in results.items()}
+    for table, location in staged.items():
+        _switch(spark, table, location)
+    return staged
+
+
 def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
                  staging: str | None = None) -> None:
     """Replace the rows of database ``table`` with ``df`` atomically for readers.

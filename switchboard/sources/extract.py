@@ -65,3 +65,12 @@ def extract(telephony, workforce, as_of=DEFAULT_AS_OF) -> Extract:
                                         workforce.candidates, as_of),
         person_directory=R.person_directory(workforce.candidates),
     )
+
+
+# Row counts of the seven relations, as DuckDB SQL over the raw tables.
+EXTRACT_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS relation, count(*) AS row_count FROM ({sql}) r"
+    for name, sql in [("agents_connected", R.AGENTS_CONNECTED_SQL), ("agents_on_call", R.AGENTS_ON_CALL_SQL),
+                      ("user_directory", R.USER_DIRECTORY_SQL), ("last_activity", R.LAST_ACTIVITY_SQL),
+                      ("user_operations", R.USER_OPERATIONS_SQL), ("agents_paused", R.AGENTS_PAUSED_SQL),
+                      ("person_directory", R.PERSON_DIRECTORY_SQL)])

@@ -26,11 +26,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream one source table's files as they land in ``root``.
 
-    An extract folder holds one Parquet file per table, so the stream lists the
-    folder and keeps only that table's files.  The declared schema is enforced
-    up front, as a streaming file source requires.
+    An extract folder holds the tables' Parquet files side by side: ``calls.parquet``
+    and any later deliveries named ``calls.<anything>.parquet``.  The stream lists
+    the folder and keeps only that table's files.  The declared schema is
+    enforced up front, as a streaming file source requires.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    pattern = f"{{{name}.parquet,{name}.*.parquet}}"
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(root)
