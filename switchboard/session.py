@@ -30,13 +30,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage, keep streaming progress or stage published tables
-    write below it, so their state survives the loss of any executor.
+    write below it, so their state survives the loss of any executor.  When the
+    setting is absent the session's warehouse folder, which the catalog
+    already requires to be shared, is used instead.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for job state")
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_switchboard_state"
+    path = path.rstrip("/")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path + "/checkpoints")
+    return path
 
 
 def state_dir(spark: SparkSession, *parts: str) -> str:
