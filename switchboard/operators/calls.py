@@ -324,10 +324,22 @@ FROM r LEFT JOIN campaigns cp ON r.campaign_id = cp.id WHERE r.rank <= 20
 
 # --- approximate aggregates ---------------------------------------------------------
 
-def approx_distinct_callers(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per campaign and day: estimated distinct phone numbers (HyperLogLog++) and exact call count."""
+def distinct_estimate(c, lg_config_k: int = 14):
+    """Estimated number of distinct non-NULL values of ``c`` (an aggregate).
+
+    Built on Spark's DataSketches HLL sketch: small sets are kept as exact
+    26-bit hash coupons, so small counts are practically exact, and large ones
+    have a relative standard error of about 1.04 / sqrt(2 ** lg_config_k)
+    (0.8% at the default).  Sketches are small and mergeable, so the same
+    aggregate can be rolled up without revisiting the rows.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))
+
+
+def approx_distinct_callers(calls: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per campaign and day: estimated distinct phone numbers and exact call count."""
     return (calls.groupBy("campaign_id", day_of(F.col("start")).alias("day"))
-            .agg(F.approx_count_distinct("phone_number", rsd).alias("distinct_callers"),
+            .agg(distinct_estimate(F.col("phone_number"), lg_config_k).alias("distinct_callers"),
                  F.count(F.lit(1)).alias("calls")))
 
 
@@ -342,7 +354,7 @@ def approx_talk_time_quantiles(calls: DataFrame, accuracy: int = 10_000) -> Data
 
 
 def approx_active_agents_hourly(calls: DataFrame, transfers: DataFrame, campaigns: DataFrame,
-                                operations: DataFrame, rsd: float = 0.01) -> DataFrame:
+                                operations: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per operation and start hour: exact call count and estimated distinct handling accounts.
 
     Call rows and transfer rows are stacked and counted in one aggregation; the
@@ -358,7 +370,7 @@ def approx_active_agents_hourly(calls: DataFrame, transfers: DataFrame, campaign
             .join(dims, "campaign_id", "left")
             .groupBy("Campana", floor_to_minutes(F.col("start"), 60).alias("hour"))
             .agg(F.count_if(F.col("_is_call")).alias("calls"),
-                 F.approx_count_distinct("user_id", rsd).alias("active_accounts")))
+                 distinct_estimate(F.col("user_id"), lg_config_k).alias("active_accounts")))
 
 
 def exact_active_agents_hourly(calls: DataFrame, transfers: DataFrame, campaigns: DataFrame,
