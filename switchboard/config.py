@@ -30,6 +30,3 @@ DEFAULT_PAUSE_LIMIT_SECONDS = 1800
 
 # The automatic dialer account, which owns a large share of all calls.
 DIALER_ACCOUNT_ID = 1
-
-# Lookup tables that are broadcast only while they stay below this many rows.
-LOOKUP_BROADCAST_MAX_ROWS = 100_000

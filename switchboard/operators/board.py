@@ -26,12 +26,14 @@ def _on_call_rows(ex: Extract, as_of) -> DataFrame:
     accounts = ex.user_directory.select(F.col("id").alias("user_id"), "rrhh_id", "Usuario", "extension")
     return (ex.agents_on_call.join(accounts, "user_id", "left")
             .join(ex.person_directory, F.col("rrhh_id") == F.col("id_candidates"), "left")
-            .withColumn("Estado", F.lit(ON_CALL))
-            .withColumn("Tiempo", time_on_call(elapsed_seconds(F.col("start"), as_of))))
+            .withColumns({"Estado": F.lit(ON_CALL),
+                          "Tiempo": time_on_call(elapsed_seconds(F.col("start"), as_of))}))
 
 
-def _pause_time(fecha_inicio_pausa, as_of):
-    return time_in_state(elapsed_seconds(text_timestamp(fecha_inicio_pausa), as_of))
+def _pause_constants(as_of) -> dict:
+    """The columns a pause row adds: no skill, no phone, and the time since the pause began."""
+    started = text_timestamp(F.col("fecha_inicio_pausa"))
+    return {"Skill": F.lit(""), "Telefono": F.lit("-"), "Tiempo": time_in_state(elapsed_seconds(started, as_of))}
 
 
 def available_accounts(ex: Extract) -> DataFrame:
@@ -40,16 +42,14 @@ def available_accounts(ex: Extract) -> DataFrame:
     idle_since = ex.last_activity.withColumnRenamed("user_id", "id")
     return (ex.agents_connected.join(on_call_ids, "id", "left_anti")
             .join(idle_since, "id", "left")
-            .withColumn("idle_from", F.coalesce(F.col("start"), F.col("updated_at_users"))))
+            .select("*", F.coalesce(F.col("start"), F.col("updated_at_users")).alias("idle_from")))
 
 
 def _available_rows(accounts: DataFrame, memberships: DataFrame, people: DataFrame, as_of) -> DataFrame:
     return (accounts.join(memberships, F.col("id") == F.col("user_id_operation"), "left")
             .join(people, F.col("rrhh_id") == F.col("id_candidates"), "left")
-            .withColumn("Skill", F.lit(""))
-            .withColumn("Estado", F.lit(AVAILABLE))
-            .withColumn("Telefono", F.lit("-"))
-            .withColumn("Tiempo", time_in_state(elapsed_seconds(F.col("idle_from"), as_of))))
+            .withColumns({"Skill": F.lit(""), "Estado": F.lit(AVAILABLE), "Telefono": F.lit("-"),
+                          "Tiempo": time_in_state(elapsed_seconds(F.col("idle_from"), as_of))}))
 
 
 def detail_on_call(ex: Extract, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -71,9 +71,7 @@ def detail_paused(ex: Extract, as_of=DEFAULT_AS_OF) -> DataFrame:
     paused, accounts = ex.agents_paused, ex.user_directory
     return (paused.join(accounts, paused["Cedula"].eqNullSafe(accounts["Cedula_usersv2"]), "left")
             .join(ex.user_operations, F.col("id").eqNullSafe(F.col("user_id_operation")), "left")
-            .withColumn("Skill", F.lit(""))
-            .withColumn("Telefono", F.lit("-"))
-            .withColumn("Tiempo", _pause_time(F.col("fecha_inicio_pausa"), as_of))
+            .withColumns(_pause_constants(as_of))
             .select(*BOARD_COLUMNS))
 
 
@@ -115,9 +113,7 @@ def board_from(ex: Extract, as_of=DEFAULT_AS_OF, excluded_documents: Iterable[st
     pause_rows = (pause_best.join(account_best, pause_best["Cedula"].eqNullSafe(account_best["Cedula_usersv2"]),
                                   "left")
                   .join(membership_best, F.col("id").eqNullSafe(F.col("user_id_operation")), "left")
-                  .withColumn("Skill", F.lit(""))
-                  .withColumn("Telefono", F.lit("-"))
-                  .withColumn("Tiempo", _pause_time(F.col("fecha_inicio_pausa"), as_of)))
+                  .withColumns(_pause_constants(as_of)))
 
     available = _available_rows(available_accounts(ex), membership_best, ex.person_directory, as_of)
     available_best = keep_first(available, ["Cedula"], ["-id", "Campana"])

@@ -25,7 +25,7 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame
     share of the rows still moves only one row per task.
     """
     w = Window.partitionBy(*keys).orderBy(*[_order(o) for o in order])
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return df.select("*", F.row_number().over(w).alias("_rn")).where(F.col("_rn") == 1).drop("_rn")
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], by: Column, top: int, name: str = "rank") -> DataFrame:

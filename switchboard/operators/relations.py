@@ -5,6 +5,11 @@ name accounts, people, operations and campaigns.
 Each function is a pure DataFrame transformation of the raw source tables.  The
 ``*_SQL`` constants beside them state the same result in DuckDB SQL over the raw
 tables and serve as independent checks.
+
+Joins to lookup tables (campaigns, operations, shift types) carry no broadcast
+hint: Spark broadcasts a side only when its estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks the
+measured size at run time, falling back to a shuffle join beyond it.
 """
 
 from __future__ import annotations
@@ -16,7 +21,6 @@ from switchboard.config import (DEFAULT_AS_OF, HANDED_OVER_STATE, PLACEHOLDER_HO
                                 WORKING_SHIFT_LABEL, WORKING_SHIFT_TYPE_ID)
 from switchboard.functions.clock import date_hour_text, instant, on_day, text_timestamp
 from switchboard.functions.text import is_non_blank, label_is, person_name
-from switchboard.operators.lookups import bounded_broadcast
 
 
 # --- directories -----------------------------------------------------------------
@@ -73,7 +77,7 @@ FROM candidates
 
 def user_operations(operation_user: DataFrame, operations: DataFrame) -> DataFrame:
     """Each membership row (repeats and NULL accounts kept) with its operation's name."""
-    ops = bounded_broadcast(operations.select(F.col("id").alias("operation_id"), F.col("name").alias("Campana")))
+    ops = operations.select(F.col("id").alias("operation_id"), F.col("name").alias("Campana"))
     return (operation_user.join(ops, "operation_id", "left")
             .select(F.col("user_id").alias("user_id_operation"), "Campana"))
 
@@ -98,7 +102,7 @@ def call_dimensions(campaigns: DataFrame, operations: DataFrame) -> DataFrame:
     dims = (campaigns.select(F.col("id").alias("campaign_id"), F.col("name").alias("Skill"), "operation_id")
             .join(ops, "operation_id", "left")
             .select("campaign_id", "Skill", "Campana"))
-    return bounded_broadcast(dims)
+    return dims
 
 
 # --- live relations --------------------------------------------------------------
@@ -182,9 +186,8 @@ SELECT user_id, max("end") AS start FROM rows GROUP BY user_id
 def paused_records(ciu: DataFrame, schedule_types: DataFrame, schedule: DataFrame, candidates: DataFrame,
                    as_of=DEFAULT_AS_OF) -> DataFrame:
     """``agents_paused`` plus the clock record's ``created_at``, which orders pauses on the board."""
-    types = bounded_broadcast(
-        schedule_types.where(~label_is(F.col("name"), WORKING_SHIFT_LABEL))
-        .select(F.col("id").alias("schedule_type_id"), F.col("name").alias("Estado")))
+    types = (schedule_types.where(~label_is(F.col("name"), WORKING_SHIFT_LABEL))
+             .select(F.col("id").alias("schedule_type_id"), F.col("name").alias("Estado")))
     shifts = schedule.select(F.col("id").alias("schedule_id"), F.col("user_id").alias("person_id"))
     people = candidates.select(F.col("id").alias("person_id"), F.col("id").alias("id_candidates"),
                                person_name().alias("Nombre"), F.col("id_number").alias("Cedula"))

@@ -19,14 +19,12 @@ from switchboard.functions.clock import date_hour_timestamp, floor_to_minutes, i
 from switchboard.functions.durations import elapsed_seconds, seconds_between
 from switchboard.functions.text import label_is, person_name
 from switchboard.operators import relations as R
-from switchboard.operators.lookups import bounded_broadcast
 
 _HOUR_RE = "'([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'"
 
 
 def _types(schedule_types: DataFrame) -> DataFrame:
-    return bounded_broadcast(schedule_types.select(F.col("id").alias("schedule_type_id"),
-                                                   F.col("name").alias("type_name")))
+    return schedule_types.select(F.col("id").alias("schedule_type_id"), F.col("name").alias("type_name"))
 
 
 def _is_open() -> Column:

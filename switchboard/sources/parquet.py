@@ -20,6 +20,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     df = spark.read.parquet(table_path(root, name))
     check_schema(name, df.schema)
+    if df.columns == SCHEMAS[name].fieldNames():
+        return df
     return df.select(*SCHEMAS[name].fieldNames())
 
 
