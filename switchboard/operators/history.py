@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from switchboard.functions.clock import instant
 from switchboard.operators.board import status_board
-from switchboard.session import shared_dir
+from switchboard.session import stage
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("Cedula", T.StringType()), T.StructField("Estado", T.StringType()),
@@ -70,9 +70,8 @@ def board_history(spark: SparkSession, t, instants: Iterable[str], excluded_docu
     calls and pauses are open is judged per day; the time only moves ``Tiempo``).
     So one board is computed per day and merged at that day's first instant;
     the later snapshots of the same day would leave the history unchanged.  The
-    history is checkpointed in the shared folder after every merge.
+    history is written to the shared folder after every merge.
     """
-    shared_dir(spark)
     history = empty_history(spark)
     seen_days = set()
     for at in sorted(instants, key=dt.datetime.fromisoformat):
@@ -81,7 +80,7 @@ def board_history(spark: SparkSession, t, instants: Iterable[str], excluded_docu
             continue
         seen_days.add(day)
         states = status_board(t, at, excluded_documents).select("Cedula", "Estado")
-        history = merge_snapshot(history, states, at).checkpoint()
+        history = stage(merge_snapshot(history, states, at), "history")
     return history
 
 

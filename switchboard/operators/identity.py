@@ -5,7 +5,7 @@ groups are the connected components of those links, followed transitively.
 Components are found with the alternating large-star / small-star algorithm
 (Kiveris et al., "Connected Components in Map Reduce and Beyond", SoCC 2014),
 which needs a logarithmic number of rounds of joins and aggregations, and cuts
-the lineage after every round with a reliable checkpoint.
+the lineage after every round by writing the edges to the shared folder.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchboard.session import shared_dir
+from switchboard.session import stage
 
 ACCOUNT, PERSON = "account", "person"
 
@@ -46,13 +46,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(node, component)`` for every node of ``edges`` (columns ``u``, ``v``, long).
 
     ``component`` is the smallest node id of the node's component.  Each round's
-    edge set is checkpointed in the shared folder, so a lost executor costs at
-    most one round and the plan never grows with the number of rounds.
+    edge set is written to the shared folder, so a lost executor costs at most
+    one round and the plan never grows with the number of rounds.
     """
-    shared_dir(edges.sparkSession)
-    current = _normalized(edges).checkpoint()
+    current = stage(_normalized(edges), "components")
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+        nxt = stage(_small_star(_large_star(current)), "components")
         unchanged = (nxt.count() == current.count()
                      and nxt.join(current, ["u", "v"], "left_anti").isEmpty())
         current = nxt

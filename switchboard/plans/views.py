@@ -10,6 +10,7 @@ from switchboard.config import DEFAULT_AS_OF
 from switchboard.operators import board as B
 from switchboard.operators import history as H
 from switchboard.operators import identity as I
+from switchboard.operators import timeline as TL
 from switchboard.operators import views as V
 from switchboard.sources.parquet import load_tables
 
@@ -50,3 +51,11 @@ def board_history_merge(spark: SparkSession, root: str, instants: Iterable[str]
     """Board spells over the day's quarter-hour snapshots (08:00 to 18:00 by default)."""
     instants = instants or H.quarter_hours("2024-01-15 08:00:00", DEFAULT_AS_OF)
     return H.board_history(spark, load_tables(spark, root), instants)
+
+
+def agent_state_intervals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return TL.agent_state_intervals(load_tables(spark, root), as_of)
+
+
+def occupancy_daily(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return TL.occupancy_daily(load_tables(spark, root), as_of)

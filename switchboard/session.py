@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: adaptive execution (runtime re-planning, skew-join
@@ -46,3 +48,15 @@ def shared_dir(spark: SparkSession) -> str:
 def state_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder."""
     return "/".join([shared_dir(spark), *parts])
+
+
+def stage(df, label: str = "stage"):
+    """Write ``df`` as Parquet to a new folder below the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, but in the columnar format, so the
+    write and the re-read are cheap; the folder is kept for the rest of the run.
+    """
+    spark = df.sparkSession
+    path = state_dir(spark, "staged", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

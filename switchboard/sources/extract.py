@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from switchboard.config import DEFAULT_AS_OF
 from switchboard.operators import relations as R
-from switchboard.session import shared_dir
+from switchboard.session import stage
 
 # The relations in the order a refresh reads them: five from telephony, two from workforce/HR.
 RELATION_NAMES = ("agents_connected", "agents_on_call", "user_directory", "last_activity",
@@ -41,9 +41,8 @@ class Extract:
         return getattr(self, name)
 
     def materialize(self) -> "Extract":
-        """Write every relation to the shared folder (reliable checkpoints) and read it back from there."""
-        shared_dir(self.agents_connected.sparkSession)
-        return Extract(**{f.name: getattr(self, f.name).checkpoint() for f in fields(self)})
+        """Write every relation to the shared folder and read it back from there."""
+        return Extract(**{f.name: stage(getattr(self, f.name), f.name) for f in fields(self)})
 
     def row_counts(self) -> DataFrame:
         """One row per relation: its name and number of rows (repeats included)."""
