@@ -59,4 +59,4 @@ def stage(df, label: str = "stage"):
     spark = df.sparkSession
     path = state_dir(spark, "staged", f"{label}-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

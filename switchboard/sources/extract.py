@@ -8,6 +8,7 @@ so it is neither re-read from changing sources nor lost with an executor.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 from functools import reduce
 
@@ -41,8 +42,15 @@ class Extract:
         return getattr(self, name)
 
     def materialize(self) -> "Extract":
-        """Write every relation to the shared folder and read it back from there."""
-        return Extract(**{f.name: stage(getattr(self, f.name), f.name) for f in fields(self)})
+        """Write every relation to the shared folder and read it back from there.
+
+        The seven writes are independent Spark jobs and are submitted together,
+        so the scheduler runs them side by side.
+        """
+        names = [f.name for f in fields(self)]
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            staged = pool.map(lambda name: stage(getattr(self, name), name), names)
+            return Extract(**dict(zip(names, staged)))
 
     def row_counts(self) -> DataFrame:
         """One row per relation: its name and number of rows (repeats included)."""
