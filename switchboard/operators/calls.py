@@ -65,11 +65,18 @@ LEFT JOIN operations o ON cp.operation_id = o.id
 
 
 def calls_per_interval(calls: DataFrame, minutes: int = 15) -> DataFrame:
-    """Call arrivals per campaign and ``minutes``-long wall-clock interval."""
-    return (calls.groupBy("campaign_id", floor_to_minutes(F.col("start"), minutes).alias("interval_start"))
-            .agg(F.count(F.lit(1)).alias("calls"),
-                 F.count_if(F.col("end").isNull()).alias("open_calls"),
-                 F.count_distinct("user_id").alias("distinct_accounts")))
+    """Call arrivals per campaign and ``minutes``-long wall-clock interval.
+
+    Counted in two aggregations, first per account within the interval and then
+    per interval, both reduced on the map side; this avoids the row expansion
+    Spark uses for a distinct count next to plain counts.
+    """
+    per_account = (calls.groupBy("campaign_id", floor_to_minutes(F.col("start"), minutes).alias("interval_start"),
+                                 "user_id")
+                   .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("end").isNull()).alias("n_open")))
+    return (per_account.groupBy("campaign_id", "interval_start")
+            .agg(F.sum("n").alias("calls"), F.sum("n_open").alias("open_calls"),
+                 F.count("user_id").alias("distinct_accounts")))
 
 
 CALLS_PER_INTERVAL_SQL = """
@@ -241,12 +248,12 @@ FROM r LEFT JOIN campaigns cp ON r.campaign_id = cp.id
 
 def repeat_callers(calls: DataFrame) -> DataFrame:
     """Phone numbers (exactly as stored) on two or more calls in a day."""
-    return (calls.where(F.col("phone_number").isNotNull())
-            .groupBy("phone_number", day_of(F.col("start")).alias("day"))
-            .agg(F.count(F.lit(1)).alias("calls"),
-                 F.count_distinct("campaign_id").alias("campaigns"),
-                 F.min("start").alias("first_start"),
-                 F.max("start").alias("last_start"))
+    per_campaign = (calls.where(F.col("phone_number").isNotNull())
+                    .groupBy("phone_number", day_of(F.col("start")).alias("day"), "campaign_id")
+                    .agg(F.count(F.lit(1)).alias("n"), F.min("start").alias("a"), F.max("start").alias("b")))
+    return (per_campaign.groupBy("phone_number", "day")
+            .agg(F.sum("n").alias("calls"), F.count("campaign_id").alias("campaigns"),
+                 F.min("a").alias("first_start"), F.max("b").alias("last_start"))
             .where(F.col("calls") >= 2))
 
 

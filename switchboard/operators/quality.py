@@ -60,28 +60,34 @@ SELECT call_id, user_id, 'missing_account', copies FROM f WHERE no_user
 """
 
 
-def _reference_counts(ref: DataFrame, column: str, target: DataFrame, key: str, name: str) -> DataFrame:
-    per_value = ref.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    keys = target.select(F.col(key).alias("v")).distinct().withColumn("_hit", F.lit(True))
-    dangling = F.col("v").isNotNull() & F.col("_hit").isNull()
-    return (per_value.join(keys, "v", "left")
-            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
-                 F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_rows"),
-                 F.coalesce(F.sum(F.when(dangling, F.col("n"))), F.lit(0)).cast("long").alias("dangling_rows"),
-                 F.count_if(dangling).alias("dangling_values"))
-            .select(F.lit(name).alias("reference"), "*"))
-
-
 def dangling_references(t) -> DataFrame:
     """One row per reference between source tables: rows, NULL rows, rows and values pointing nowhere.
 
-    Each referring column is first reduced to its distinct values with their row
-    counts (a map-side partial aggregation), so only distinct values meet the
-    target's keys.
+    Each referring table is scanned once: its reference columns are stacked
+    into ``(reference, target, value)`` rows and reduced to distinct values with
+    row counts (a map-side partial aggregation).  One join against the tagged
+    keys of all targets then finds the values that point nowhere.
     """
-    parts = [_reference_counts(t[table], column, t[target], key, f"{table}.{column}")
-             for table, column, target, key in REFERENCES]
-    return reduce(DataFrame.unionByName, parts)
+    by_table: dict[str, list] = {}
+    for table, column, target, key in REFERENCES:
+        by_table.setdefault(table, []).append((column, target))
+    stacked = [t[table].select(F.explode(F.array(*[
+        F.struct(F.lit(f"{table}.{column}").alias("reference"), F.lit(target).alias("target"),
+                 F.col(column).cast("long").alias("v")) for column, target in refs])).alias("r")).select("r.*")
+        for table, refs in by_table.items()]
+    per_value = (reduce(DataFrame.unionByName, stacked)
+                 .groupBy("reference", "target", "v").agg(F.count(F.lit(1)).alias("n")))
+    targets = {(target, key) for _, _, target, key in REFERENCES}
+    keys = reduce(DataFrame.unionByName, [
+        t[target].select(F.lit(target).alias("target"), F.col(key).cast("long").alias("v"))
+        for target, key in sorted(targets)]).where(F.col("v").isNotNull()).distinct().withColumn("_hit", F.lit(True))
+    dangling = F.col("v").isNotNull() & F.col("_hit").isNull()
+    return (per_value.join(keys, ["target", "v"], "left")
+            .groupBy("reference")
+            .agg(F.sum("n").cast("long").alias("rows"),
+                 F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_rows"),
+                 F.coalesce(F.sum(F.when(dangling, F.col("n"))), F.lit(0)).cast("long").alias("dangling_rows"),
+                 F.count_if(dangling).alias("dangling_values")))
 
 
 DANGLING_REFERENCES_SQL = "\nUNION ALL\n".join(

@@ -163,11 +163,12 @@ def operation_membership_summary(operation_user: DataFrame, operations: DataFram
     """Per operation id: membership rows, distinct accounts, and how many of them are connected now."""
     connected = R.agents_connected(usersv2).select(F.col("id").alias("user_id"), F.lit(True).alias("_connected"))
     names = operations.select(F.col("id").alias("operation_id"), F.col("name").alias("Campana"))
-    counts = (operation_user.join(connected, "user_id", "left")
-              .groupBy("operation_id")
-              .agg(F.count(F.lit(1)).alias("memberships"),
-                   F.count_distinct("user_id").alias("accounts"),
-                   F.count_distinct(F.when(F.col("_connected"), F.col("user_id"))).alias("connected_accounts")))
+    per_account = (operation_user.groupBy("operation_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+                   .join(connected, "user_id", "left"))
+    counts = (per_account.groupBy("operation_id")
+              .agg(F.sum("n").alias("memberships"),
+                   F.count("user_id").alias("accounts"),
+                   F.count(F.when(F.col("_connected"), F.col("user_id"))).alias("connected_accounts")))
     return counts.join(names, "operation_id", "left").select(
         "operation_id", "Campana", "memberships", "accounts", "connected_accounts")
 
