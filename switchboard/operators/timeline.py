@@ -35,7 +35,7 @@ from switchboard.config import DEFAULT_AS_OF, WORKING_SHIFT_LABEL
 from switchboard.functions.clock import floor_to_minutes, instant
 from switchboard.functions.text import label_is
 from switchboard.operators.calls import handled_calls
-from switchboard.operators.workforce import _record_times, _types, planned_shifts
+from switchboard.operators.workforce import planned_shifts, shift_types, with_record_times
 from switchboard.session import stage
 
 KINDS = ("call", "pause", "work", "shift")
@@ -116,7 +116,7 @@ def activity_intervals(t, as_of=DEFAULT_AS_OF) -> DataFrame:
              .select("person_id", F.lit("call").alias("kind"), F.lit(None).cast("string").alias("label"),
                      F.col("start").alias("a"), F.coalesce(F.col("end"), now).alias("b")))
     shifts = t.schedule.select(F.col("id").alias("schedule_id"), F.col("user_id").alias("person_id"))
-    records = (_record_times(t.ciu.distinct()).join(_types(t.schedule_types), "schedule_type_id")
+    records = (with_record_times(t.ciu.distinct()).join(shift_types(t.schedule_types), "schedule_type_id")
                .join(shifts, "schedule_id")
                .where(F.col("person_id").isNotNull() & F.col("started_at").isNotNull())
                .where(F.col("date_end").isNull() | F.col("hour_end").isNull() | F.col("ended_at").isNotNull()))

@@ -23,7 +23,8 @@ from switchboard.operators import relations as R
 _HOUR_RE = "'([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'"
 
 
-def _types(schedule_types: DataFrame) -> DataFrame:
+def shift_types(schedule_types: DataFrame) -> DataFrame:
+    """The shift-type lookup as ``(schedule_type_id, type_name)``."""
     return schedule_types.select(F.col("id").alias("schedule_type_id"), F.col("name").alias("type_name"))
 
 
@@ -31,7 +32,8 @@ def _is_open() -> Column:
     return F.col("date_end").isNull() | F.col("hour_end").isNull()
 
 
-def _record_times(df: DataFrame) -> DataFrame:
+def with_record_times(df: DataFrame) -> DataFrame:
+    """Add ``started_at`` and ``ended_at``: the date and hour columns read as timestamps."""
     return (df.withColumn("started_at", date_hour_timestamp(F.col("date_start"), F.col("hour_start")))
             .withColumn("ended_at", date_hour_timestamp(F.col("date_end"), F.col("hour_end"))))
 
@@ -41,8 +43,8 @@ def clock_record_facts(ciu: DataFrame, schedule_types: DataFrame, schedule: Data
     """Every clock record (repeats kept) with its type, shift, person, parsed times and entry delay."""
     shifts = schedule.select(F.col("id").alias("schedule_id"), F.col("user_id").alias("person_id"))
     people = candidates.select(F.col("id").alias("person_id"), F.col("id_number").alias("Cedula"))
-    return (_record_times(ciu)
-            .join(_types(schedule_types), "schedule_type_id", "left")
+    return (with_record_times(ciu)
+            .join(shift_types(schedule_types), "schedule_type_id", "left")
             .join(shifts, "schedule_id", "left")
             .join(people, "person_id", "left")
             .select("schedule_id", "schedule_type_id", "type_name",
@@ -74,10 +76,10 @@ LEFT JOIN candidates p ON s.user_id = p.id
 
 def pause_time_daily(ciu: DataFrame, schedule_types: DataFrame, schedule: DataFrame) -> DataFrame:
     """Per person, start day and pause label: completed pauses, their total and longest length."""
-    types = _types(schedule_types).where(~label_is(F.col("type_name"), WORKING_SHIFT_LABEL))
+    types = shift_types(schedule_types).where(~label_is(F.col("type_name"), WORKING_SHIFT_LABEL))
     shifts = schedule.select(F.col("id").alias("schedule_id"), F.col("user_id").alias("person_id"))
     closed = ciu.where(F.col("date_end").isNotNull() & F.col("hour_end").isNotNull()).distinct()
-    pauses = (_record_times(closed)
+    pauses = (with_record_times(closed)
               .where(F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
                      & (F.col("ended_at") >= F.col("started_at")))
               .join(types, "schedule_type_id")
@@ -167,7 +169,7 @@ def stale_open_pauses(ciu: DataFrame, schedule_types: DataFrame, schedule: DataF
     today = F.to_date(instant(as_of))
     shifts = schedule.select(F.col("id").alias("schedule_id"), F.col("user_id").alias("person_id"))
     return (ciu.where(_is_open() & (F.col("date_start") < today)).distinct()
-            .join(_types(schedule_types), "schedule_type_id", "left")
+            .join(shift_types(schedule_types), "schedule_type_id", "left")
             .join(shifts, "schedule_id", "left")
             .select("schedule_id", "schedule_type_id", "type_name", "person_id", "date_start", "hour_start",
                     "created_at", F.datediff(today, F.col("date_start")).alias("days_open")))
@@ -188,7 +190,7 @@ LEFT JOIN schedule s ON r.schedule_id = s.id
 
 def planned_shifts(schedule: DataFrame) -> DataFrame:
     """Real working shifts with a person: type 1, not a midnight placeholder, valid times."""
-    return (_record_times(schedule.where((F.col("schedule_type_id") == WORKING_SHIFT_TYPE_ID)
+    return (with_record_times(schedule.where((F.col("schedule_type_id") == WORKING_SHIFT_TYPE_ID)
                                          & F.col("user_id").isNotNull()
                                          & (F.col("hour_start") != PLACEHOLDER_HOUR)))
             .where(F.col("started_at").isNotNull() & F.col("ended_at").isNotNull())
@@ -198,9 +200,9 @@ def planned_shifts(schedule: DataFrame) -> DataFrame:
 
 def working_records(ciu: DataFrame, schedule_types: DataFrame) -> DataFrame:
     """Distinct clock records whose type is the working shift, with their parsed times."""
-    types = _types(schedule_types).where(label_is(F.col("type_name"), WORKING_SHIFT_LABEL)).select(
+    types = shift_types(schedule_types).where(label_is(F.col("type_name"), WORKING_SHIFT_LABEL)).select(
         "schedule_type_id")
-    return (_record_times(ciu.join(types, "schedule_type_id").distinct())
+    return (with_record_times(ciu.join(types, "schedule_type_id").distinct())
             .withColumn("is_open", _is_open()))
 
 
