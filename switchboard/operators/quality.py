@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchboard.functions.clock import is_valid_hour
+from switchboard.sources.parquet import Tables
 
 # Every reference between source tables: (referring table, column, target table, target key).
 REFERENCES = (
@@ -189,12 +190,17 @@ def quarantine(t) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def validate_sources(t) -> DataFrame:
+def quarantine_summary(quarantined: DataFrame) -> DataFrame:
     """Per table, column and rule: how many raw rows break it (only where some do)."""
-    return (quarantine(t).groupBy("table_name", "column_name", "problem")
+    return (quarantined.groupBy("table_name", "column_name", "problem")
             .agg(F.count(F.lit(1)).alias("bad_rows")))
 
 
+def validate_sources(t) -> DataFrame:
+    """``quarantine_summary`` of the rows of ``t`` that break a rule."""
+    return quarantine_summary(quarantine(t))
+
+
 VALIDATE_SOURCES_SQL = "\nUNION ALL\n".join(
     [f"""SELECT '{table}' AS table_name, 'id' AS column_name, 'key' AS problem, count(*) AS bad_rows
 FROM {table} WHERE id IS NULL OR id IN (SELECT id FROM {table} GROUP BY id HAVING count(*) > 1)
@@ -204,6 +210,12 @@ WHERE {column} IS NOT NULL AND NOT regexp_full_match({column}, '([01][0-9]|2[0-3
 HAVING count(*) > 0""" for table, column in HOUR_COLUMNS])
 
 
+def clean_tables(t):
+    """The source tables with every rule-breaking row removed (the rest unchanged)."""
+    return Tables(t.spark, None, {name: passing_rows(t, name) for name in (*KEYED_TABLES, "transfers",
+                                                                            "operation_user", "ciu")})
+
+
 def passing_rows(t, table: str) -> DataFrame:
     """The rows of ``table`` that keep both rules, unchanged."""
     df = t[table]

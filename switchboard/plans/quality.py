@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from switchboard.operators import quality as Q
+from switchboard.session import state_dir
 from switchboard.sources.parquet import load_tables
 
 
@@ -34,5 +37,13 @@ def duplicate_clock_records(spark: SparkSession, root: str) -> DataFrame:
     return Q.duplicate_clock_records(load_tables(spark, root).ciu)
 
 
-def validate_sources(spark: SparkSession, root: str) -> DataFrame:
-    return Q.validate_sources(load_tables(spark, root))
+def validate_sources(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Write the rule-breaking raw rows with their reasons, and count them per table, column and rule.
+
+    The quarantine goes to ``quarantine_path`` (a new folder below the shared
+    folder by default); the counts are taken from what was written.  The rows
+    that keep both rules are ``operators.quality.clean_tables``.
+    """
+    path = quarantine_path or state_dir(spark, "quarantine", uuid.uuid4().hex)
+    Q.quarantine(load_tables(spark, root)).write.mode("errorifexists").parquet(path)
+    return Q.quarantine_summary(spark.read.parquet(path))

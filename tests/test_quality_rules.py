@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from switchboard.operators.quality import passing_rows, quarantine, validate_sources
+from switchboard.operators.quality import clean_tables, passing_rows, quarantine, validate_sources
 from switchboard.sources.parquet import Tables
 from switchboard.sources.schemas import SCHEMAS, TABLES
 
@@ -26,3 +26,16 @@ def test_rules(spark):
     assert [r.id for r in passing_rows(t, "usersv2").collect()] == [2]
     assert [r.id for r in passing_rows(t, "schedule").collect()] == [2]
     assert passing_rows(t, "ciu").count() == 0
+
+    clean = clean_tables(t)
+    assert [r.id for r in clean.usersv2.collect()] == [2] and clean.ciu.count() == 0
+
+
+def test_validate_job_writes_the_quarantine(spark, data_root, tmp_path):
+    from switchboard.plans.quality import validate_sources as job
+    target = str(tmp_path / "quarantine")
+    summary = {(r.table_name, r.column_name, r.problem): r.bad_rows
+               for r in job(spark, f"{data_root}/odd", quarantine_path=target).collect()}
+    written = spark.read.parquet(target)
+    assert written.count() == sum(summary.values())
+    assert set(written.columns) == {"table_name", "column_name", "problem", "raw_row"}
