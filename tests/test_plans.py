@@ -1,6 +1,9 @@
 """Plan shape: filters and column pruning reach the scan, no Python runs per row,
 keep-first is pre-limited before the shuffle, and small lookups are broadcast."""
 
+import contextlib
+import io
+
 from switchboard.operators import relations as R
 from switchboard.operators.board import status_board
 from switchboard.operators.calls import longest_calls_now
@@ -8,7 +11,11 @@ from switchboard.sources.parquet import load_tables
 
 
 def plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_day_filter_and_pruning_reach_the_calls_scan(spark, data_root):
@@ -31,8 +38,8 @@ def test_keep_first_and_top_k_limit_before_the_shuffle(spark, data_root):
     t = load_tables(spark, f"{data_root}/sf0.01")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        board_text = status_board(t)._jdf.queryExecution().executedPlan().toString()
-        top_text = longest_calls_now(t.calls, t.campaigns)._jdf.queryExecution().executedPlan().toString()
+        board_text = plan(status_board(t))
+        top_text = plan(longest_calls_now(t.calls, t.campaigns))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in board_text and "Partial" in board_text
