@@ -45,6 +45,9 @@ def main(argv=None) -> None:
     refresh.add_argument("--every", default="30 seconds", help="trigger interval")
     refresh.add_argument("--as-of", help="fixed refresh instant (default: the clock at each tick)")
     refresh.add_argument("--exclude", nargs="*", default=[], help="documents whose pauses are not shown")
+    refresh.add_argument("--jdbc-url", help="publish to existing database tables at this JDBC URL")
+    refresh.add_argument("--jdbc-property", nargs="*", default=[], metavar="KEY=VALUE",
+                         help="JDBC connection properties (user, password, driver, ...)")
     args = parser.parse_args(argv)
 
     spark = apply_job_settings(SparkSession.builder.appName(f"switchboard-{args.command}").getOrCreate())
@@ -53,8 +56,11 @@ def main(argv=None) -> None:
         kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
         fn(spark, args.extract, **kwargs).write.mode("errorifexists").parquet(args.out)
     else:
+        jdbc = None
+        if args.jdbc_url:
+            jdbc = {"url": args.jdbc_url, "properties": dict(p.split("=", 1) for p in args.jdbc_property)}
         start_refresh(spark, args.extract, args.work, as_of=args.as_of, excluded_documents=args.exclude,
-                      trigger={"processingTime": args.every}).awaitTermination()
+                      trigger={"processingTime": args.every}, jdbc=jdbc).awaitTermination()
 
 
 if __name__ == "__main__":

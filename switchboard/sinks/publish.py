@@ -85,15 +85,29 @@ def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict | None =
     is emptied and refilled from staging.  The target's definition is never
     changed, and if anything fails the transaction is rolled back.
     """
+    publish_jdbc_tables(url, {table: df}, properties, {table: staging} if staging else None)
+
+
+def publish_jdbc_tables(url: str, results: dict, properties: dict | None = None,
+                        staging: dict | None = None) -> None:
+    """Replace several database tables together: ``{table: df}``.
+
+    Every result is first loaded into its own staging table (``<table>_staging``
+    unless named in ``staging``); then one transaction empties and refills all
+    the targets, so readers see either all the old rows or all the new ones.
+    """
+    if not results:
+        return
     props = dict(properties or {})
-    staging = staging or f"{table}_staging"
-    cols = ", ".join(f'"{c}"' for c in df.columns)
-    try:
-        (df.write.format("jdbc").options(url=url, dbtable=staging, **props)
-         .option("truncate", "true").mode("overwrite").save())
-    except Exception as exc:
-        raise PublishError(f"{table}: loading the staging table failed; previous rows kept") from exc
-    jvm = df.sparkSession.sparkContext._jvm
+    staging = {table: (staging or {}).get(table) or f"{table}_staging" for table in results}
+    for table, df in results.items():
+        try:
+            (df.write.format("jdbc").options(url=url, dbtable=staging[table], **props)
+             .option("truncate", "true").mode("overwrite").save())
+        except Exception as exc:
+            raise PublishError(f"{table}: loading the staging table failed; previous rows kept") from exc
+    spark = next(iter(results.values())).sparkSession
+    jvm = spark.sparkContext._jvm
     info = jvm.java.util.Properties()
     for key, value in props.items():
         info.setProperty(key, str(value))
@@ -101,11 +115,13 @@ def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict | None =
     try:
         conn.setAutoCommit(False)
         statement = conn.createStatement()
-        statement.executeUpdate(f"DELETE FROM {table}")
-        statement.executeUpdate(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}")
+        for table, df in results.items():
+            cols = ", ".join(f'"{c}"' for c in df.columns)
+            statement.executeUpdate(f"DELETE FROM {table}")
+            statement.executeUpdate(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging[table]}")
         conn.commit()
     except Exception as exc:
         conn.rollback()
-        raise PublishError(f"{table}: moving rows from staging failed; previous rows kept") from exc
+        raise PublishError(f"{', '.join(results)}: moving rows from staging failed; previous rows kept") from exc
     finally:
         conn.close()

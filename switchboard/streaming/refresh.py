@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from switchboard.operators.board import board_from, cards_from
-from switchboard.sinks.publish import create_table, publish_tables
+from switchboard.sinks.publish import create_table, publish_jdbc_tables, publish_tables
 from switchboard.sources.extract import extract
 from switchboard.sources.schemas import BOARD_SCHEMA, CARDS_SCHEMA, TABLES
 from switchboard.streaming.landing import land_batch, landed_tables, source_stream
@@ -32,24 +32,28 @@ def clock_as_of() -> str:
 
 
 def refresh_once(spark: SparkSession, landed_root: str, as_of: str, board_table: str, cards_table: str,
-                 published_root: str, excluded_documents: Iterable[str] = ()) -> None:
+                 published_root: str, excluded_documents: Iterable[str] = (), jdbc: dict | None = None) -> None:
     """Recompute cards and board from everything landed and publish both.
 
     The seven relations are extracted once into the shared folder and both
     outputs read that extract; both are written before either table switches.
+    With ``jdbc`` (``{"url": ..., "properties": {...}}``) the two tables are
+    database tables replaced in one transaction; otherwise catalog tables.
     """
     t = landed_tables(spark, landed_root, TABLES)
     ex = extract(t, t, as_of).materialize()
-    publish_tables(spark, {
-        board_table: (board_from(ex, as_of, excluded_documents), f"{published_root}/{board_table}"),
-        cards_table: (cards_from(ex), f"{published_root}/{cards_table}"),
-    })
+    board, cards = board_from(ex, as_of, excluded_documents), cards_from(ex)
+    if jdbc:
+        publish_jdbc_tables(jdbc["url"], {board_table: board, cards_table: cards}, jdbc.get("properties"))
+    else:
+        publish_tables(spark, {board_table: (board, f"{published_root}/{board_table}"),
+                               cards_table: (cards, f"{published_root}/{cards_table}")})
 
 
 def start_refresh(spark: SparkSession, source_root: str, work_root: str, *, as_of: str | None = None,
                   board_table: str = "tb_details", cards_table: str = "tb_cards",
                   excluded_documents: Iterable[str] = (), trigger: dict | None = None,
-                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None, jdbc: dict | None = None) -> StreamingQuery:
     """Start the refresh stream over the extract folder ``source_root``.
 
     ``work_root`` (a folder in the shared storage) keeps the stream's progress,
@@ -57,12 +61,15 @@ def start_refresh(spark: SparkSession, source_root: str, work_root: str, *, as_o
     ``work_root`` resumes where the stream stopped.  ``as_of`` fixes every
     tick's instant; by default each tick reads the clock.  ``trigger`` is passed
     to ``DataStreamWriter.trigger`` (for example ``{"processingTime": "30 seconds"}``
-    or ``{"availableNow": True}``).
+    or ``{"availableNow": True}``).  With ``jdbc`` (``{"url": ..., "properties": {...}}``)
+    the cards and board are existing database tables, replaced together in one
+    transaction per tick.
     """
     work_root = work_root.rstrip("/")
     landed, published = f"{work_root}/landed", f"{work_root}/published"
-    create_table(spark, board_table, BOARD_SCHEMA, f"{published}/{board_table}")
-    create_table(spark, cards_table, CARDS_SCHEMA, f"{published}/{cards_table}")
+    if not jdbc:
+        create_table(spark, board_table, BOARD_SCHEMA, f"{published}/{board_table}")
+        create_table(spark, cards_table, CARDS_SCHEMA, f"{published}/{cards_table}")
     excluded = list(excluded_documents)
 
     def tick(batch, epoch_id):
@@ -70,7 +77,7 @@ def start_refresh(spark: SparkSession, source_root: str, work_root: str, *, as_o
         land_batch(batch, landed, epoch_id, TABLES)
         at = as_of or clock_as_of()
         try:
-            refresh_once(spark, landed, at, board_table, cards_table, published, excluded)
+            refresh_once(spark, landed, at, board_table, cards_table, published, excluded, jdbc)
         except Exception:
             log.exception("refresh at %s (batch %s) failed; published tables left unchanged", at, epoch_id)
 

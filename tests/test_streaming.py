@@ -12,7 +12,7 @@ from switchboard.operators.calls import calls_per_interval
 from switchboard.operators.workforce import long_open_pauses
 from switchboard.session import state_dir
 from switchboard.sources.parquet import load_tables
-from switchboard.sources.schemas import TABLES
+from switchboard.sources.schemas import BOARD_SCHEMA, CARDS_SCHEMA, TABLES
 from switchboard.streaming import clock as CK
 from switchboard.streaming import counters as CT
 from switchboard.streaming import refresh as RF
@@ -136,3 +136,21 @@ def test_open_calls_by_campaign(spark, data_root, landing):
                                            as_of=AS_OF, trigger=TO_END))
     got = rows_of_spark(spark.table("open_test"))
     assert got == rows_of_sql(duck(source), CT.STREAM_OPEN_CALLS_BY_CAMPAIGN_SQL)
+
+
+def test_refresh_publishes_both_database_tables_together(spark, data_root, landing):
+    source = f"{data_root}/sf0.001"
+    url = f"jdbc:derby:memory:refresh_{uuid.uuid4().hex};create=true"
+    conn = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url)
+    board_cols = ", ".join(f'"{c}" VARCHAR(4000)' for c in BOARD_SCHEMA.fieldNames())
+    cards_cols = ", ".join(f'"{c}" BIGINT' for c in CARDS_SCHEMA.fieldNames())
+    conn.createStatement().executeUpdate(f"CREATE TABLE tb_details ({board_cols})")
+    conn.createStatement().executeUpdate(f"CREATE TABLE tb_cards ({cards_cols})")
+    conn.close()
+    for name in TABLES:
+        deliver(source, landing, name, 0, parts=1)
+    work = state_dir(spark, "test_refresh_jdbc", uuid.uuid4().hex)
+    finish(RF.start_refresh(spark, str(landing), work, as_of=AS_OF, trigger=TO_END, jdbc={"url": url}))
+    full = load_tables(spark, source)
+    assert rows(spark.read.jdbc(url, "tb_details")) == rows(status_board(full, AS_OF))
+    assert rows(spark.read.jdbc(url, "tb_cards")) == rows(status_cards(full, AS_OF))
