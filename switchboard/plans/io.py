@@ -11,21 +11,21 @@ from switchboard.session import state_dir
 from switchboard.sinks.publish import create_table, publish_table
 from switchboard.sources.extract import extract
 from switchboard.sources.parquet import load_tables
-from switchboard.sources.schemas import BOARD_SCHEMA
+from switchboard.sources.schemas import BOARD_SCHEMA, TABLES, TELEPHONY, WORKFORCE_HR
 
 
 def extract_sources(spark: SparkSession, telephony_root: str, workforce_root: str | None = None,
                     as_of=DEFAULT_AS_OF) -> DataFrame:
     """Row counts of the seven relations of one refresh, read once into the shared folder."""
-    telephony = load_tables(spark, telephony_root)
-    workforce = load_tables(spark, workforce_root or telephony_root)
+    telephony = load_tables(spark, telephony_root, *TELEPHONY)
+    workforce = load_tables(spark, workforce_root or telephony_root, *WORKFORCE_HR)
     return extract(telephony, workforce, as_of).materialize().row_counts()
 
 
 def publish_snapshot(spark: SparkSession, root: str, table: str = "tb_details", as_of=DEFAULT_AS_OF,
                      excluded_documents=()) -> DataFrame:
     """Publish the board into ``table`` (created below the shared folder if missing) and read it back."""
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, *TABLES)
     location = state_dir(spark, "published", table)
     create_table(spark, table, BOARD_SCHEMA, location)
     board = board_from(extract(t, t, as_of).materialize(), as_of, excluded_documents)

@@ -12,6 +12,7 @@ from switchboard.operators import board as B
 from switchboard.operators import relations as R
 from switchboard.sources.extract import Extract, extract
 from switchboard.sources.parquet import load_tables
+from switchboard.sources.schemas import TABLES
 
 
 def agents_connected(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +57,7 @@ def campaign_directory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _extract(spark: SparkSession, root: str, as_of) -> Extract:
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, *TABLES)
     return extract(t, t, as_of)
 
 
@@ -74,8 +75,8 @@ def detail_available(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
 
 def status_board(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                  excluded_documents: Iterable[str] = ()) -> DataFrame:
-    return B.status_board(load_tables(spark, root), as_of, excluded_documents)
+    return B.status_board(load_tables(spark, root, *TABLES), as_of, excluded_documents)
 
 
 def status_cards(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return B.status_cards(load_tables(spark, root), as_of)
+    return B.status_cards(load_tables(spark, root, *TABLES), as_of)

@@ -13,6 +13,7 @@ from switchboard.operators import identity as I
 from switchboard.operators import timeline as TL
 from switchboard.operators import views as V
 from switchboard.sources.parquet import load_tables
+from switchboard.sources.schemas import TABLES
 
 
 def agent_directory(spark: SparkSession, root: str) -> DataFrame:
@@ -21,20 +22,20 @@ def agent_directory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cards_by_operation(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return V.cards_by_operation(B.status_board(load_tables(spark, root), as_of))
+    return V.cards_by_operation(B.status_board(load_tables(spark, root, *TABLES), as_of))
 
 
 def state_transitions(spark: SparkSession, root: str, before="2024-01-15 17:45:00", after=DEFAULT_AS_OF) -> DataFrame:
-    t = load_tables(spark, root)
+    t = load_tables(spark, root, *TABLES)
     return V.state_transitions(B.status_board(t, before), B.status_board(t, after))
 
 
 def idle_ranking(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return V.idle_ranking(load_tables(spark, root), as_of)
+    return V.idle_ranking(load_tables(spark, root, *TABLES), as_of)
 
 
 def cards_board_reconciliation(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return V.cards_board_reconciliation(load_tables(spark, root), as_of)
+    return V.cards_board_reconciliation(load_tables(spark, root, *TABLES), as_of)
 
 
 def operation_membership_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +51,7 @@ def person_identity_groups(spark: SparkSession, root: str) -> DataFrame:
 def board_history_merge(spark: SparkSession, root: str, instants: Iterable[str] | None = None) -> DataFrame:
     """Board spells over the day's quarter-hour snapshots (08:00 to 18:00 by default)."""
     instants = instants or H.quarter_hours("2024-01-15 08:00:00", DEFAULT_AS_OF)
-    return H.board_history(spark, load_tables(spark, root), instants)
+    return H.board_history(spark, load_tables(spark, root, *TABLES), instants)
 
 
 def agent_state_intervals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from switchboard.sources.schemas import SCHEMAS, TABLES, check_schema
@@ -60,11 +62,21 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def preload(self, names) -> "Tables":
+        """Read and check ``names`` now, concurrently (each read is driver-side metadata work)."""
+        missing = [n for n in names if n not in self._frames]
+        if missing and self.root is not None:
+            with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+                frames = list(pool.map(lambda n: read_table(self.spark, self.root, n), missing))
+            self._frames.update(zip(missing, frames))
+        return self
+
     def with_frames(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
         merged.update(frames)
         return Tables(self.spark, self.root, merged)
 
 
-def load_tables(spark: SparkSession, root: str) -> Tables:
-    return Tables(spark, root)
+def load_tables(spark: SparkSession, root: str, *preload: str) -> Tables:
+    """The source tables of the extract folder ``root``; ``preload`` names tables to read up front."""
+    return Tables(spark, root).preload(preload)
