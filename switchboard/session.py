@@ -50,13 +50,40 @@ def state_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), *parts])
 
 
+# Folders this process wrote itself; only these may be removed by ``discard``.
+_MADE_HERE: set[str] = set()
+
+
 def stage(df, label: str = "stage"):
     """Write ``df`` as Parquet to a new folder below the shared folder and read it back.
 
     This cuts the lineage like a checkpoint, but in the columnar format, so the
-    write and the re-read are cheap; the folder is kept for the rest of the run.
+    write and the re-read are cheap.  The folder is kept until ``discard``.
     """
+    return stage_with_path(df, label)[0]
+
+
+def stage_with_path(df, label: str = "stage"):
+    """``stage``, also returning the folder written."""
     spark = df.sparkSession
     path = state_dir(spark, "staged", f"{label}-{uuid.uuid4().hex}")
+    made_here(path)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def made_here(path: str) -> str:
+    """Record that this process is about to write ``path`` itself."""
+    _MADE_HERE.add(path)
+    return path
+
+
+def discard(spark: SparkSession, paths) -> None:
+    """Delete folders that this process wrote itself; any other path is left alone."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for p in paths:
+        if p in _MADE_HERE:
+            folder = jvm.org.apache.hadoop.fs.Path(p)
+            folder.getFileSystem(conf).delete(folder, True)
+            _MADE_HERE.discard(p)

@@ -18,6 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from switchboard.session import made_here
+
 
 class PublishError(RuntimeError):
     """The new rows could not be published; the previous rows are still in place."""
@@ -39,7 +41,7 @@ def _stage(df: DataFrame, table: str, root: str) -> str:
     wrong = [f.name for f in target.fields if got.get(f.name) != f.dataType]
     if wrong or len(got) != len(target.fields):
         raise PublishError(f"{table}: result columns do not match the table definition ({wrong})")
-    location = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
+    location = made_here(f"{root.rstrip('/')}/v-{uuid.uuid4().hex}")
     try:
         df.select(*target.fieldNames()).write.mode("errorifexists").parquet(location)
     except Exception as exc:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from switchboard.config import DEFAULT_AS_OF
 from switchboard.operators import relations as R
-from switchboard.session import stage
+from switchboard.session import stage_with_path
 
 # The relations in the order a refresh reads them: five from telephony, two from workforce/HR.
 RELATION_NAMES = ("agents_connected", "agents_on_call", "user_directory", "last_activity",
@@ -33,6 +33,7 @@ class Extract:
     user_operations: DataFrame
     paused_records: DataFrame  # agents_paused plus each clock record's created_at
     person_directory: DataFrame
+    staged: tuple = ()  # folders holding the relations once materialized
 
     @property
     def agents_paused(self) -> DataFrame:
@@ -47,10 +48,11 @@ class Extract:
         The seven writes are independent Spark jobs and are submitted together,
         so the scheduler runs them side by side.
         """
-        names = [f.name for f in fields(self)]
+        names = [f.name for f in fields(self) if f.name != "staged"]
         with ThreadPoolExecutor(max_workers=len(names)) as pool:
-            staged = pool.map(lambda name: stage(getattr(self, name), name), names)
-            return Extract(**dict(zip(names, staged)))
+            staged = list(pool.map(lambda name: stage_with_path(getattr(self, name), name), names))
+        return Extract(**{name: df for name, (df, _) in zip(names, staged)},
+                       staged=tuple(path for _, path in staged))
 
     def row_counts(self) -> DataFrame:
         """One row per relation: its name and number of rows (repeats included)."""

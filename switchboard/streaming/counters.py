@@ -13,7 +13,7 @@ from switchboard.config import DEFAULT_AS_OF, DIALER_ACCOUNT_ID
 from switchboard.functions.clock import floor_to_minutes
 from switchboard.operators.relations import active_calls, call_dimensions
 from switchboard.sources.parquet import read_stream
-from switchboard.streaming.landing import reset_table, upsert
+from switchboard.streaming.landing import Versions, reset_table, upsert
 
 INTERVAL_SCHEMA = T.StructType([
     T.StructField("campaign_id", T.LongType()), T.StructField("interval_start", T.TimestampNTZType()),
@@ -47,12 +47,13 @@ def start_calls_per_interval(spark: SparkSession, source_root: str, work_root: s
                              reset: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
     work_root = work_root.rstrip("/")
     out_root = f"{work_root}/published/{table}"
+    versions = Versions(spark)
     if reset:
-        reset_table(spark, table, INTERVAL_SCHEMA, out_root)
+        versions.add(table, reset_table(spark, table, INTERVAL_SCHEMA, out_root))
     counts = interval_counts(read_stream(spark, source_root, "calls", max_files_per_trigger), minutes, lateness)
 
     def on_batch(changed, epoch_id):
-        upsert(changed, table, ["campaign_id", "interval_start"], out_root)
+        versions.add(table, upsert(changed, table, ["campaign_id", "interval_start"], out_root))
 
     return (counts.writeStream.outputMode("update").foreachBatch(on_batch)
             .option("checkpointLocation", f"{work_root}/progress")
@@ -75,13 +76,14 @@ def start_open_calls_by_campaign(spark: SparkSession, source_root: str, work_roo
                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     work_root = work_root.rstrip("/")
     out_root = f"{work_root}/published/{table}"
+    versions = Versions(spark)
     if reset:
-        reset_table(spark, table, OPEN_CALLS_SCHEMA, out_root)
+        versions.add(table, reset_table(spark, table, OPEN_CALLS_SCHEMA, out_root))
     counts = open_call_counts(read_stream(spark, source_root, "calls", max_files_per_trigger),
                               campaigns, operations, as_of)
 
     def on_batch(changed, epoch_id):
-        upsert(changed, table, ["campaign_id"], out_root)
+        versions.add(table, upsert(changed, table, ["campaign_id"], out_root))
 
     return (counts.writeStream.outputMode("update").foreachBatch(on_batch)
             .option("checkpointLocation", f"{work_root}/progress")

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchboard.session import discard
 from switchboard.sinks.publish import create_table, publish_table
 from switchboard.sources.parquet import Tables, read_stream
 from switchboard.sources.schemas import SCHEMAS
@@ -47,19 +48,39 @@ def landed_tables(spark: SparkSession, landed_root: str, names) -> Tables:
     return Tables(spark, None, frames)
 
 
-def reset_table(spark: SparkSession, table: str, schema, root: str) -> None:
+class Versions:
+    """Published folders a stream wrote, per table.
+
+    A stream publishes a new version of its tables on every micro-batch; the
+    version just replaced is kept for readers still on it, and older versions
+    this process wrote are deleted, so storage does not grow with the run.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.kept: dict[str, list] = {}
+
+    def add(self, table: str, location: str) -> None:
+        kept = self.kept.setdefault(table, [])
+        kept.append(location)
+        discard(self.spark, kept[:-2])
+        del kept[:-2]
+
+
+def reset_table(spark: SparkSession, table: str, schema, root: str) -> str:
     """Create ``table`` if needed and publish it empty, for a run that starts without progress."""
     create_table(spark, table, schema, root)
-    publish_table(spark.createDataFrame([], schema), table, root)
+    return publish_table(spark.createDataFrame([], schema), table, root)
 
 
-def upsert(updates: DataFrame, table: str, keys, root: str) -> None:
+def upsert(updates: DataFrame, table: str, keys, root: str) -> str:
     """Replace the rows of ``table`` whose key (NULL equal to NULL) appears in ``updates``, add new keys.
 
-    The merged table is published whole, so readers never see a half-applied batch.
+    The merged table is published whole, so readers never see a half-applied
+    batch.  Returns the new version's folder.
     """
     current = updates.sparkSession.table(table)
     incoming = updates.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
     match = reduce(lambda a, b: a & b, [current[k].eqNullSafe(incoming[f"_k_{k}"]) for k in keys])
     kept = current.join(incoming, match, "left_anti")
-    publish_table(kept.unionByName(updates.select(*current.columns)), table, root)
+    return publish_table(kept.unionByName(updates.select(*current.columns)), table, root)

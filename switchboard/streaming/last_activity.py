@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from switchboard.config import DEFAULT_AS_OF
 from switchboard.functions.clock import on_day
 from switchboard.sinks.publish import publish_table
-from switchboard.streaming.landing import land_batch, landed_tables, reset_table, rows_of, source_stream
+from switchboard.streaming.landing import Versions, land_batch, landed_tables, reset_table, rows_of, source_stream
 
 OUTPUT_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("start", T.TimestampNTZType())])
 NAMES = ("calls", "transfers")
@@ -50,8 +50,9 @@ def start_last_activity(spark: SparkSession, source_root: str, work_root: str, t
     """Start the stream; ``table`` (kept below ``work_root``) holds one row per account."""
     work_root = work_root.rstrip("/")
     landed, out_root = f"{work_root}/landed", f"{work_root}/published/{table}"
+    versions = Versions(spark)
     if reset:
-        reset_table(spark, table, OUTPUT_SCHEMA, out_root)
+        versions.add(table, reset_table(spark, table, OUTPUT_SCHEMA, out_root))
 
     def on_batch(batch, epoch_id):
         land_batch(batch, landed, epoch_id, NAMES)
@@ -61,7 +62,7 @@ def start_last_activity(spark: SparkSession, source_root: str, work_root: str, t
         current = spark.table(table)
         merged = (current.join(ends, "user_id", "full_outer")
                   .select("user_id", F.greatest(F.col("start"), F.col("end")).alias("start")))
-        publish_table(merged, table, out_root)
+        versions.add(table, publish_table(merged, table, out_root))
 
     return (source_stream(spark, source_root, NAMES, max_files_per_trigger).writeStream
             .foreachBatch(on_batch).option("checkpointLocation", f"{work_root}/progress")

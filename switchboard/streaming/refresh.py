@@ -19,9 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from switchboard.operators.board import board_from, cards_from
 from switchboard.sinks.publish import create_table, publish_jdbc_tables, publish_tables
+from switchboard.session import discard
 from switchboard.sources.extract import extract
 from switchboard.sources.schemas import BOARD_SCHEMA, CARDS_SCHEMA, TABLES
-from switchboard.streaming.landing import land_batch, landed_tables, source_stream
+from switchboard.streaming.landing import Versions, land_batch, landed_tables, source_stream
 
 log = logging.getLogger(__name__)
 
@@ -32,22 +33,27 @@ def clock_as_of() -> str:
 
 
 def refresh_once(spark: SparkSession, landed_root: str, as_of: str, board_table: str, cards_table: str,
-                 published_root: str, excluded_documents: Iterable[str] = (), jdbc: dict | None = None) -> None:
+                 published_root: str, excluded_documents: Iterable[str] = (), jdbc: dict | None = None) -> dict:
     """Recompute cards and board from everything landed and publish both.
 
     The seven relations are extracted once into the shared folder and both
     outputs read that extract; both are written before either table switches.
     With ``jdbc`` (``{"url": ..., "properties": {...}}``) the two tables are
     database tables replaced in one transaction; otherwise catalog tables.
+    Returns the new published folders by table (none for database tables).
+    The tick's staged extract is deleted once both outputs are written.
     """
     t = landed_tables(spark, landed_root, TABLES)
     ex = extract(t, t, as_of).materialize()
-    board, cards = board_from(ex, as_of, excluded_documents), cards_from(ex)
-    if jdbc:
-        publish_jdbc_tables(jdbc["url"], {board_table: board, cards_table: cards}, jdbc.get("properties"))
-    else:
-        publish_tables(spark, {board_table: (board, f"{published_root}/{board_table}"),
-                               cards_table: (cards, f"{published_root}/{cards_table}")})
+    try:
+        board, cards = board_from(ex, as_of, excluded_documents), cards_from(ex)
+        if jdbc:
+            publish_jdbc_tables(jdbc["url"], {board_table: board, cards_table: cards}, jdbc.get("properties"))
+            return {}
+        return publish_tables(spark, {board_table: (board, f"{published_root}/{board_table}"),
+                                      cards_table: (cards, f"{published_root}/{cards_table}")})
+    finally:
+        discard(spark, ex.staged)
 
 
 def start_refresh(spark: SparkSession, source_root: str, work_root: str, *, as_of: str | None = None,
@@ -71,15 +77,19 @@ def start_refresh(spark: SparkSession, source_root: str, work_root: str, *, as_o
         create_table(spark, board_table, BOARD_SCHEMA, f"{published}/{board_table}")
         create_table(spark, cards_table, CARDS_SCHEMA, f"{published}/{cards_table}")
     excluded = list(excluded_documents)
+    versions = Versions(spark)
 
     def tick(batch, epoch_id):
         # Landing errors propagate: the batch is replayed on restart and lands idempotently.
         land_batch(batch, landed, epoch_id, TABLES)
         at = as_of or clock_as_of()
         try:
-            refresh_once(spark, landed, at, board_table, cards_table, published, excluded, jdbc)
+            written = refresh_once(spark, landed, at, board_table, cards_table, published, excluded, jdbc)
         except Exception:
             log.exception("refresh at %s (batch %s) failed; published tables left unchanged", at, epoch_id)
+            return
+        for table, location in written.items():
+            versions.add(table, location)
 
     writer = (source_stream(spark, source_root, TABLES, max_files_per_trigger).writeStream
               .foreachBatch(tick).option("checkpointLocation", f"{work_root}/progress")

@@ -1,5 +1,6 @@
 """Streams over deliveries split in two, with a stop and restart in between."""
 
+import pathlib
 import uuid
 from collections import Counter
 
@@ -154,3 +155,17 @@ def test_refresh_publishes_both_database_tables_together(spark, data_root, landi
     full = load_tables(spark, source)
     assert rows(spark.read.jdbc(url, "tb_details")) == rows(status_board(full, AS_OF))
     assert rows(spark.read.jdbc(url, "tb_cards")) == rows(status_cards(full, AS_OF))
+
+
+def test_refresh_keeps_only_recent_versions(spark, data_root, landing):
+    source = f"{data_root}/sf0.001"
+    for part in range(3):
+        for name in TABLES:
+            deliver(source, landing, name, part, parts=3, suffix=None if part == 0 else str(part))
+    work = state_dir(spark, "test_refresh_versions", uuid.uuid4().hex)
+    # One file per table per tick: three ticks in one run.
+    finish(RF.start_refresh(spark, str(landing), work, as_of=AS_OF, board_table="tb_versions_board",
+                            cards_table="tb_versions_cards", trigger=TO_END, max_files_per_trigger=1))
+    published = [p.name for p in (pathlib.Path(work) / "published" / "tb_versions_board").iterdir()]
+    assert len([p for p in published if p.startswith("v-") and p != "v-initial"]) == 2
+    assert rows(spark.table("tb_versions_board")) == rows(status_board(load_tables(spark, source), AS_OF))
