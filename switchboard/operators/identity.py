@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchboard.session import stage
+from switchboard.session import discard, stage_with_path
 
 ACCOUNT, PERSON = "account", "person"
 
@@ -47,14 +47,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     ``component`` is the smallest node id of the node's component.  Each round's
     edge set is written to the shared folder, so a lost executor costs at most
-    one round and the plan never grows with the number of rounds.
+    one round and the plan never grows with the number of rounds; a round's
+    folder is deleted once the next round is written.
     """
-    current = stage(_normalized(edges), "components")
+    spark = edges.sparkSession
+    current, current_path = stage_with_path(_normalized(edges), "components")
     for _ in range(max_rounds):
-        nxt = stage(_small_star(_large_star(current)), "components")
+        nxt, nxt_path = stage_with_path(_small_star(_large_star(current)), "components")
         unchanged = (nxt.count() == current.count()
                      and nxt.join(current, ["u", "v"], "left_anti").isEmpty())
-        current = nxt
+        discard(spark, [current_path])
+        current, current_path = nxt, nxt_path
         if unchanged:
             break
     else:

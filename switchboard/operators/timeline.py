@@ -36,10 +36,24 @@ from switchboard.functions.clock import floor_to_minutes, instant
 from switchboard.functions.text import label_is
 from switchboard.operators.calls import handled_calls
 from switchboard.operators.workforce import planned_shifts, shift_types, with_record_times
-from switchboard.session import stage
+from switchboard.session import discard, stage_with_path
 
 KINDS = ("call", "pause", "work", "shift")
 
+
+class _Steps:
+    """Staged inputs of a chain of sweeps; each step's folder is deleted once the next is written."""
+
+    def __init__(self):
+        self.previous = None
+
+    def stage(self, df: DataFrame, label: str) -> DataFrame:
+        staged, path = stage_with_path(df, label)
+        if self.previous is not None:
+            discard(df.sparkSession, [self.previous])
+        self.previous = path
+        return staged
+
 # The shift-type lookup is small; pause kinds beyond this many are refused rather than tracked.
 MAX_PAUSE_KINDS = 64
 
@@ -47,14 +61,14 @@ MAX_PAUSE_KINDS = 64
 # --- sliced window helpers ------------------------------------------------------------
 
 def sliced_running_sums(df: DataFrame, group: Sequence[str], ts: str, values: Sequence[str],
-                        slice_minutes: int = 60, order: Sequence[str] = ()) -> DataFrame:
+                        slice_minutes: int = 60, order: Sequence[str] = (), steps: _Steps | None = None) -> DataFrame:
     """Add ``<value>_open``: the running sum of each value over the group, ordered by ``ts``.
 
     Computed within ``slice_minutes`` slices of ``ts``; each slice starts from
     the sum of all earlier slices (a prefix over per-slice totals), so rows are
     only ever ordered within one group-slice.
     """
-    sliced = stage(df.withColumn("_slice", floor_to_minutes(F.col(ts), slice_minutes)), "sweep")
+    sliced = (steps or _Steps()).stage(df.withColumn("_slice", floor_to_minutes(F.col(ts), slice_minutes)), "sweep")
     totals = sliced.groupBy(*group, "_slice").agg(*[F.sum(v).alias(v) for v in values])
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     opening = totals.select(*group, "_slice",
@@ -67,13 +81,14 @@ def sliced_running_sums(df: DataFrame, group: Sequence[str], ts: str, values: Se
                     *[(F.col(f"_run_{v}") + F.col(f"_from_{v}")).alias(f"{v}_open") for v in values]))
 
 
-def sliced_carry_last(df: DataFrame, group: Sequence[str], ts: str, values: Sequence[str]) -> DataFrame:
+def sliced_carry_last(df: DataFrame, group: Sequence[str], ts: str, values: Sequence[str],
+                      steps: _Steps | None = None) -> DataFrame:
     """Add ``<value>_last``: the last non-NULL value at or before each row, for each of ``values``.
 
     Rows must already carry ``_slice``.  Each slice starts from the last value
     of the slices before it, so rows are only ordered within one group-slice.
     """
-    df = stage(df, "sweep")
+    df = (steps or _Steps()).stage(df, "sweep")
     per_slice = df.groupBy(*group, "_slice").agg(
         *[F.max_by(v, F.when(F.col(v).isNotNull(), F.col(ts))).alias(f"_slice_{v}") for v in values])
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -86,9 +101,10 @@ def sliced_carry_last(df: DataFrame, group: Sequence[str], ts: str, values: Sequ
                                    for v in values]))
 
 
-def sliced_neighbour(df: DataFrame, group: Sequence[str], ts: str, value: str, out: str, forward: bool) -> DataFrame:
+def sliced_neighbour(df: DataFrame, group: Sequence[str], ts: str, value: str, out: str, forward: bool,
+                     steps: _Steps | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the next (``forward``) or previous row of the group in ``ts`` order."""
-    df = stage(df, "sweep")
+    df = (steps or _Steps()).stage(df, "sweep")
     local = Window.partitionBy(*group, "_slice").orderBy(ts)
     step = F.lead(value).over(local) if forward else F.lag(value).over(local)
     edge = (F.min_by(value, ts) if forward else F.max_by(value, ts)).alias("_edge")
@@ -155,14 +171,16 @@ def pause_labels(schedule_types: DataFrame) -> list[str]:
     return sorted(r.name for r in rows)
 
 
-def state_segments(intervals: DataFrame, labels: Sequence[str], slice_minutes: int = 60) -> DataFrame:
+def state_segments(intervals: DataFrame, labels: Sequence[str], slice_minutes: int = 60,
+                   steps: _Steps | None = None) -> DataFrame:
     """Elementary segments ``[at, until)`` per person and day with the open count of each kind.
 
     Pause kinds are tracked separately (one open count and one latest start per
     kind in ``labels``), so a segment inside overlapping pauses shows, among the
     kinds open, the one whose latest start is most recent.
     """
-    cut = stage(_by_day(intervals), "intervals")
+    steps = steps or _Steps()
+    cut = steps.stage(_by_day(intervals), "intervals")
     pause_cols = [f"_p{i}" for i in range(len(labels))]
     start_cols = [f"_s{i}" for i in range(len(labels))]
     is_start = F.col("_d") == 1
@@ -176,9 +194,9 @@ def state_segments(intervals: DataFrame, labels: Sequence[str], slice_minutes: i
               .alias(s) for label, s in zip(labels, start_cols)]
     points = events.groupBy("person_id", "day", "at").agg(*sums, *starts)
     group = ["person_id", "day"]
-    counted = sliced_running_sums(points, group, "at", [*KINDS, *pause_cols], slice_minutes)
-    carried = sliced_carry_last(counted, group, "at", start_cols) if labels else counted
-    bounded = sliced_neighbour(carried, group, "at", "at", "until", forward=True)
+    counted = sliced_running_sums(points, group, "at", [*KINDS, *pause_cols], slice_minutes, steps=steps)
+    carried = sliced_carry_last(counted, group, "at", start_cols, steps=steps) if labels else counted
+    bounded = sliced_neighbour(carried, group, "at", "at", "until", forward=True, steps=steps)
     latest_open = F.greatest(*[F.when(F.col(f"{p}_open") > 0, F.struct(F.col(f"{s}_last").alias("t"),
                                                                          F.lit(label).alias("k")))
                                for label, p, s in zip(labels, pause_cols, start_cols)]) if labels else None
@@ -193,16 +211,17 @@ def state_segments(intervals: DataFrame, labels: Sequence[str], slice_minutes: i
                     state.alias("state"), kind.alias("pause_kind")))
 
 
-def spells_from_segments(segments: DataFrame) -> DataFrame:
+def spells_from_segments(segments: DataFrame, steps: _Steps | None = None) -> DataFrame:
     """Merge consecutive segments with the same state and pause kind into spells."""
+    steps = steps or _Steps()
     group = ["person_id", "day"]
     keyed = segments.withColumn("_key", F.concat_ws("|", F.coalesce(F.col("state"), F.lit("-")),
                                                     F.coalesce(F.col("pause_kind"), F.lit("-"))))
-    with_prev = sliced_neighbour(keyed, group, "at", "_key", "_prev_key", forward=False)
-    with_prev_end = sliced_neighbour(with_prev, group, "at", "until", "_prev_until", forward=False)
+    with_prev = sliced_neighbour(keyed, group, "at", "_key", "_prev_key", forward=False, steps=steps)
+    with_prev_end = sliced_neighbour(with_prev, group, "at", "until", "_prev_until", forward=False, steps=steps)
     starts = with_prev_end.withColumn(
         "_new", (~F.col("_key").eqNullSafe(F.col("_prev_key")) | (F.col("_prev_until") != F.col("at"))).cast("int"))
-    numbered = sliced_running_sums(starts.drop("_slice"), group, "at", ["_new"])
+    numbered = sliced_running_sums(starts.drop("_slice"), group, "at", ["_new"], steps=steps)
     return (numbered.where(F.col("state").isNotNull())
             .groupBy(*group, F.col("_new_open").alias("spell"))
             .agg(F.first("state").alias("state"), F.first("pause_kind").alias("pause_kind"),
@@ -216,8 +235,9 @@ def spells_from_segments(segments: DataFrame) -> DataFrame:
 
 def agent_state_intervals(t, as_of=DEFAULT_AS_OF, slice_minutes: int = 60) -> DataFrame:
     """Per person and day, the spells of state (on_call, paused with its kind, available, offline)."""
-    segments = state_segments(activity_intervals(t, as_of), pause_labels(t.schedule_types), slice_minutes)
-    return spells_from_segments(segments)
+    steps = _Steps()
+    segments = state_segments(activity_intervals(t, as_of), pause_labels(t.schedule_types), slice_minutes, steps)
+    return spells_from_segments(segments, steps)
 
 
 def occupancy_daily(t, as_of=DEFAULT_AS_OF, slice_minutes: int = 60) -> DataFrame:
