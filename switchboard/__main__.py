@@ -22,11 +22,14 @@ MODULES = (live, calls, workforce, quality, views, io, streams)
 
 
 def jobs() -> dict:
-    """Every job of ``switchboard.plans`` by name."""
+    """Every job of ``switchboard.plans`` that needs only a session and an extract folder, by name."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if fn.__module__ == module.__name__ and not name.startswith("_"):
+            if fn.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            extra = list(inspect.signature(fn).parameters.values())[2:]
+            if all(p.default is not inspect.Parameter.empty for p in extra):
                 found[name] = fn
     return found
 

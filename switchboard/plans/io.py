@@ -3,9 +3,13 @@ published board snapshot."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from switchboard.config import DEFAULT_AS_OF
+from switchboard.operators import quality as Q
 from switchboard.operators.board import STATUS_BOARD_SQL, board_from
 from switchboard.session import state_dir
 from switchboard.sinks.publish import create_table, publish_table
@@ -22,6 +26,22 @@ def extract_sources(spark: SparkSession, telephony_root: str, workforce_root: st
     return extract(telephony, workforce, as_of).materialize().row_counts()
 
 
+def clean_extract(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write a copy of the extract without the rows that break the key or hour rules.
+
+    Every table goes to ``<out>/<table>.parquet`` (a folder, which every job reads
+    like the single files of an extract), so the cleaned copy can feed any job.
+    Returns the row count written per table.
+    """
+    clean = Q.clean_tables(load_tables(spark, root, *TABLES))
+    for name in TABLES:
+        clean[name].write.mode("errorifexists").parquet(f"{out.rstrip('/')}/{name}.parquet")
+    written = load_tables(spark, out, *TABLES)
+    return reduce(DataFrame.unionByName, [
+        written[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name in TABLES])
+
+
 def publish_snapshot(spark: SparkSession, root: str, table: str = "tb_details", as_of=DEFAULT_AS_OF,
                      excluded_documents=()) -> DataFrame:
     """Publish the board into ``table`` (created below the shared folder if missing) and read it back."""

@@ -39,3 +39,14 @@ def test_validate_job_writes_the_quarantine(spark, data_root, tmp_path):
     written = spark.read.parquet(target)
     assert written.count() == sum(summary.values())
     assert set(written.columns) == {"table_name", "column_name", "problem", "raw_row"}
+
+
+def test_cleaned_extract_feeds_the_jobs(spark, data_root, tmp_path):
+    from switchboard.plans.io import clean_extract
+    from switchboard.plans.live import status_board
+    from switchboard.plans.quality import validate_sources as job
+    out = str(tmp_path / "clean")
+    counts = {r.table_name: r.row_count for r in clean_extract(spark, f"{data_root}/odd", out).collect()}
+    assert set(counts) == set(TABLES)
+    assert job(spark, out, quarantine_path=str(tmp_path / "q")).count() == 0
+    assert status_board(spark, out).count() > 0
