@@ -46,6 +46,8 @@ def main(argv=None) -> None:
     refresh.add_argument("--extract", required=True, help="folder the source files arrive in")
     refresh.add_argument("--work", required=True, help="shared folder for progress, landed rows and versions")
     refresh.add_argument("--every", default="30 seconds", help="trigger interval")
+    refresh.add_argument("--once", action="store_true",
+                         help="process what has arrived, publish, and stop (for a scheduler)")
     refresh.add_argument("--as-of", help="fixed refresh instant (default: the clock at each tick)")
     refresh.add_argument("--exclude", nargs="*", default=[], help="documents whose pauses are not shown")
     refresh.add_argument("--jdbc-url", help="publish to existing database tables at this JDBC URL")
@@ -62,8 +64,12 @@ def main(argv=None) -> None:
         jdbc = None
         if args.jdbc_url:
             jdbc = {"url": args.jdbc_url, "properties": dict(p.split("=", 1) for p in args.jdbc_property)}
-        start_refresh(spark, args.extract, args.work, as_of=args.as_of, excluded_documents=args.exclude,
-                      trigger={"processingTime": args.every}, jdbc=jdbc).awaitTermination()
+        trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
+        query = start_refresh(spark, args.extract, args.work, as_of=args.as_of, excluded_documents=args.exclude,
+                              trigger=trigger, jdbc=jdbc)
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
 
 
 if __name__ == "__main__":

@@ -13,3 +13,13 @@ def test_job_writes_its_result(spark, data_root, tmp_path):
           "--as-of", "2024-01-15 18:00:00"])
     rows = spark.read.parquet(out).collect()
     assert len(rows) == 1 and rows[0].agentes_conectados >= rows[0].agentes_disponibles
+
+
+def test_refresh_once_publishes_the_board(spark, data_root, tmp_path):
+    from collections import Counter
+
+    from switchboard.plans.live import status_board
+    main(["refresh", "--extract", f"{data_root}/sf0.001", "--work", str(tmp_path / "work"), "--once",
+          "--as-of", "2024-01-15 18:00:00"])
+    published = Counter(tuple(r) for r in spark.table("tb_details").collect())
+    assert published == Counter(tuple(r) for r in status_board(spark, f"{data_root}/sf0.001").collect())
