@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from switchboard.config import AVAILABLE, CARD_PAUSE_LABELS, DEFAULT_AS_OF, ON_CALL
 from switchboard.functions.durations import elapsed_seconds, time_in_state, time_on_call
 from switchboard.functions.clock import text_timestamp
+from switchboard.operators import relations as R
 from switchboard.sources.extract import Extract, extract
 from switchboard.operators.ranking import keep_first
 from switchboard.sources.schemas import BOARD_COLUMNS
@@ -132,10 +133,14 @@ def cards_from(ex: Extract) -> DataFrame:
     The three inputs are tagged and stacked so one global aggregation counts
     them all (0 on empty inputs).
     """
+    return _cards(ex.agents_connected, ex.agents_on_call, ex.agents_paused)
+
+
+def _cards(connected: DataFrame, on_call: DataFrame, paused: DataFrame) -> DataFrame:
     none = F.lit(None).cast("string")
-    connected = ex.agents_connected.select(F.lit("connected").alias("_kind"), none.alias("Estado"))
-    on_call = ex.agents_on_call.select(F.lit("on_call").alias("_kind"), none.alias("Estado"))
-    paused = ex.agents_paused.select(F.lit("paused").alias("_kind"), "Estado")
+    connected = connected.select(F.lit("connected").alias("_kind"), none.alias("Estado"))
+    on_call = on_call.select(F.lit("on_call").alias("_kind"), none.alias("Estado"))
+    paused = paused.select(F.lit("paused").alias("_kind"), "Estado")
     kind = F.col("_kind")
     counts = connected.unionByName(on_call).unionByName(paused).agg(
         F.count_if(kind == "connected").alias("agentes_conectados"),
@@ -156,8 +161,10 @@ def status_board(t, as_of=DEFAULT_AS_OF, excluded_documents: Iterable[str] = ())
 
 
 def status_cards(t, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """``cards_from`` over the relations derived from the source tables ``t``."""
-    return cards_from(extract(t, t, as_of))
+    """``cards_from`` over the source tables ``t``, building only the three relations it counts."""
+    return _cards(R.agents_connected(t.usersv2),
+                  R.agents_on_call(t.calls, t.transfers, t.campaigns, t.operations, as_of),
+                  R.agents_paused(t.ciu, t.schedule_types, t.schedule, t.candidates, as_of))
 
 
 # --- the same results in DuckDB SQL, used as independent checks --------------------
