@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import tiktoken
 
-from switchboard.llm.words import power_table, slices, text_bytes
+from switchboard.llm.words import run_hashes, slices, text_bytes
 
 SLICE_BYTES = 8 << 20
 KNOWN_PIECES = 1_500_000  # distinct pieces that a worker remembers, about 60 MB
@@ -101,11 +101,7 @@ class Encoder:
         cut[filled] = True
         start = np.flatnonzero(cut)
         end = np.append(start[1:], n)
-        up, down = power_table(n)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((data + np.uint64(1)) * up, out=sums[1:])
-        hashes = (sums[end] - sums[start]) * down[start]
-        del sums
+        hashes = run_hashes(data, start, end)
         # The first piece of a text has no space before it and the last may end in white space:
         # those are encoded alone, the others once for each distinct piece.
         alone = ~solid[end - 1]

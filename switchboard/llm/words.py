@@ -40,7 +40,7 @@ _powers = {"up": np.ones(1, dtype=np.uint64), "down": np.ones(1, dtype=np.uint64
 def power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse."""
     if len(_powers["up"]) < n:
-        size = max(n, SLICE_BYTES + 1)
+        size = max(n, SLICE_BYTES + 2)
         for name, base in (("up", _BASE), ("down", _INVERSE)):
             steps = np.full(size, base, dtype=np.uint64)
             steps[0] = 1
@@ -48,6 +48,14 @@ def power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"][:n], _powers["down"][:n]
 
 
+def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each run of bytes ``data[start:end]``: a polynomial over its bytes, by differences of running sums."""
+    up, down = power_table(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data + np.uint64(1)) * up[:-1], out=sums[1:])
+    return mix((sums[end] - sums[start]) * down[start])
+
+
 @dataclass
 class Words:
     """All words of a slice of texts, in order."""
@@ -105,11 +113,7 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     before[offsets] = True
     start = np.flatnonzero(~space & after[:-1])
     end = np.flatnonzero(~space & before[1:]) + 1
-    up, down = power_table(n)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum((data + np.uint64(1)) * up, out=sums[1:])
-    hashed = mix((sums[end] - sums[start]) * down[start])
-    return Words(data, start, end, hashed, np.searchsorted(start, offsets))
+    return Words(data, start, end, run_hashes(data, start, end), np.searchsorted(start, offsets))
 
 
 def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
