@@ -74,8 +74,8 @@ class Levels:
 
 def _as_array(held: DataFrame) -> np.ndarray:
     """A Bloom filter as an array of its words; its size is fixed."""
-    words, rows = np.zeros(WORDS, np.uint64), held.toPandas()
-    words[rows["_word"].to_numpy(np.int64)] = rows["_set"].to_numpy(np.int64).view(np.uint64)
+    words, rows = np.zeros(WORDS, np.uint64), held.toArrow()
+    words[rows["_word"].to_numpy()] = rows["_set"].to_numpy().view(np.uint64)
     return words
 
 
