@@ -106,14 +106,17 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 levels = Levels(words, window, held)
                 at = np.flatnonzero(levels.open)
                 owner = words.row()[at]
+                again = np.ones(len(at), dtype=bool)
+                again[np.unique(join_hashes(owner.astype(np.uint64), levels.runs[at]), return_index=True)[1]] = False
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(levels.runs[at])), pa.array(ids[row + owner]), pa.array((at - words.first[owner]).astype(np.int32))],
-                    ["window", "id", "start"])
-
-    every = docs.select("id", "text").mapInArrow(windows, "window long, id long, start int")
-    first = (every.groupBy("window").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("window", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start")))
-    return every.join(first, "window").where("id > first_id OR start > first_start").select("id", "start")
+                    [pa.array(signed(levels.runs[at])), pa.array(ids[row + owner]), pa.array((at - words.first[owner]).astype(np.int32)),
+                     pa.array(again)], ["window", "id", "start", "again"])
+
+    # "again": the same window starts earlier in the same text, which the task sees by itself.
+    every = docs.select("id", "text").mapInArrow(windows, "window long, id long, start int, again boolean")
+    shared = (every.where("NOT again").groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+              .where("first < last").select("window", "first"))
+    return every.join(shared, "window", "left").where("again OR id > first").select("id", "start")
 
 
 def drop_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
