@@ -344,9 +344,12 @@ def distinct_estimate(c, lg_config_k: int = 14):
 
 
 def approx_distinct_callers(calls: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Per campaign and day: estimated distinct phone numbers and exact call count."""
+    """Per campaign and day: estimated distinct phone numbers and exact call count.
+
+    Sketches skip empty text, so every number gets a prefix and an empty one counts too.
+    """
     return (calls.groupBy("campaign_id", day_of(F.col("start")).alias("day"))
-            .agg(distinct_estimate(F.col("phone_number"), lg_config_k).alias("distinct_callers"),
+            .agg(distinct_estimate(F.concat(F.lit("+"), "phone_number"), lg_config_k).alias("distinct_callers"),
                  F.count(F.lit(1)).alias("calls")))
 
 

@@ -4,7 +4,7 @@ maintained by upserting successive board snapshots."""
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,27 +63,35 @@ def merge_snapshot(history: DataFrame, states: DataFrame, at: str) -> DataFrame:
     return closed.unionByName(merged)
 
 
-def board_history(spark: SparkSession, t, instants: Iterable[str], excluded_documents=()) -> DataFrame:
+def board_history(spark: SparkSession, states_at: Callable[[str], DataFrame], instants: Iterable[str]) -> DataFrame:
     """Merge the board at each of ``instants`` (in time order) into a spell history.
 
-    A board's states depend on its instant only through the instant's day (which
-    calls and pauses are open is judged per day; the time only moves ``Tiempo``).
-    So one board is computed per day and merged at that day's first instant;
-    the later snapshots of the same day would leave the history unchanged.  The
-    history is written to the shared folder after every merge.
+    ``states_at`` gives the ``Cedula`` and ``Estado`` of the board at an instant, as the
+    sources are then.  The history is written to the shared folder after every merge.
     """
     history = empty_history(spark)
-    seen_days = set()
     for at in sorted(instants, key=dt.datetime.fromisoformat):
-        day = dt.datetime.fromisoformat(at).date()
-        if day in seen_days:
-            continue
-        seen_days.add(day)
-        states = status_board(t, at, excluded_documents).select("Cedula", "Estado")
-        history = stage(merge_snapshot(history, states, at), "history")
+        history = stage(merge_snapshot(history, states_at(at), at), "history")
     return history
 
 
+def states_of_extract(t, excluded_documents=()) -> Callable[[str], DataFrame]:
+    """Board states over one extract, whose rows no longer change.
+
+    Its states then depend only on an instant's day (the time moves ``Tiempo`` alone),
+    so each day's board is computed once and kept in the shared folder.
+    """
+    days: dict[dt.date, DataFrame] = {}
+
+    def states_at(at: str) -> DataFrame:
+        day = dt.datetime.fromisoformat(at).date()
+        if day not in days:
+            days[day] = stage(status_board(t, at, excluded_documents).select("Cedula", "Estado"), "states")
+        return days[day]
+
+    return states_at
+
+
 def quarter_hours(first: str, last: str, minutes: int = 15) -> list[str]:
     """Snapshot instants every ``minutes`` from ``first`` to ``last`` inclusive, as text."""
     a, b = dt.datetime.fromisoformat(first), dt.datetime.fromisoformat(last)

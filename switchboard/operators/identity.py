@@ -42,7 +42,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalized(spokes.unionByName(smallest.select("u", F.col("m").alias("v"))))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges`` (columns ``u``, ``v``, long).
 
     ``component`` is the smallest node id of the node's component.  Each round's
@@ -52,16 +52,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     spark = edges.sparkSession
     current, current_path = stage_with_path(_normalized(edges), "components")
-    for _ in range(max_rounds):
+    unchanged = False
+    while not unchanged:
         nxt, nxt_path = stage_with_path(_small_star(_large_star(current)), "components")
         unchanged = (nxt.count() == current.count()
                      and nxt.join(current, ["u", "v"], "left_anti").isEmpty())
         discard(spark, [current_path])
         current, current_path = nxt, nxt_path
-        if unchanged:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return (_undirected(current).groupBy("u")
             .agg(F.least(F.min("v"), F.col("u")).alias("component"))
             .withColumnRenamed("u", "node"))

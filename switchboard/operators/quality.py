@@ -83,12 +83,15 @@ def dangling_references(t) -> DataFrame:
         t[target].select(F.lit(target).alias("target"), F.col(key).cast("long").alias("v"))
         for target, key in sorted(targets)]).where(F.col("v").isNotNull()).distinct().withColumn("_hit", F.lit(True))
     dangling = F.col("v").isNotNull() & F.col("_hit").isNull()
-    return (per_value.join(keys, ["target", "v"], "left")
+    found = (per_value.join(keys, ["target", "v"], "left")
             .groupBy("reference")
             .agg(F.sum("n").cast("long").alias("rows"),
                  F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_rows"),
                  F.coalesce(F.sum(F.when(dangling, F.col("n"))), F.lit(0)).cast("long").alias("dangling_rows"),
                  F.count_if(dangling).alias("dangling_values")))
+    # References of an empty table have no rows to group, but are reported as well.
+    names = t.calls.sparkSession.createDataFrame([(f"{table}.{column}",) for table, column, _, _ in REFERENCES], "reference string")
+    return names.join(found, "reference", "left").na.fill(0)
 
 
 DANGLING_REFERENCES_SQL = "\nUNION ALL\n".join(
@@ -172,6 +175,11 @@ def _hour_violation(column: str):
     return F.col(column).isNotNull() & ~is_valid_hour(F.col(column))
 
 
+def _raw_row(df: DataFrame) -> F.Column:
+    """The row as JSON, with its NULL fields and microseconds."""
+    return F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+
+
 def quarantine(t) -> DataFrame:
     """Rows breaking the key or hour rule: the raw row as JSON plus table, column and problem.
 
@@ -181,12 +189,12 @@ def quarantine(t) -> DataFrame:
     for table in KEYED_TABLES:
         bad = _key_violations(t[table])
         parts.append(bad.select(F.lit(table).alias("table_name"), F.lit("id").alias("column_name"),
-                                F.lit("key").alias("problem"), F.to_json(F.struct(*t[table].columns)).alias("raw_row")))
+                                F.lit("key").alias("problem"), _raw_row(t[table]).alias("raw_row")))
     for table, column in HOUR_COLUMNS:
         df = t[table]
         parts.append(df.where(_hour_violation(column)).select(
             F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            F.lit("hour_format").alias("problem"), F.to_json(F.struct(*df.columns)).alias("raw_row")))
+            F.lit("hour_format").alias("problem"), _raw_row(df).alias("raw_row")))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -54,8 +54,6 @@ class _Steps:
         self.previous = path
         return staged
 
-# The shift-type lookup is small; pause kinds beyond this many are refused rather than tracked.
-MAX_PAUSE_KINDS = 64
 
 
 # --- sliced window helpers ------------------------------------------------------------
@@ -119,6 +117,11 @@ def sliced_neighbour(df: DataFrame, group: Sequence[str], ts: str, value: str, o
 
 # --- intervals ------------------------------------------------------------------------
 
+def _day_end(start: F.Column) -> F.Column:
+    """Where a call or clock record that was never closed ends: at midnight, when the live board drops it too."""
+    return F.to_date(start).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
+
+
 def activity_intervals(t, as_of=DEFAULT_AS_OF) -> DataFrame:
     """``(person_id, kind, label, a, b)``: every activity interval, cut at ``as_of``.
 
@@ -130,7 +133,7 @@ def activity_intervals(t, as_of=DEFAULT_AS_OF) -> DataFrame:
         F.col("id").alias("user_id"), F.col("rrhh_id").alias("person_id"))
     calls = (handled_calls(t.calls, t.transfers).join(accounts, "user_id")
              .select("person_id", F.lit("call").alias("kind"), F.lit(None).cast("string").alias("label"),
-                     F.col("start").alias("a"), F.coalesce(F.col("end"), now).alias("b")))
+                     F.col("start").alias("a"), F.coalesce(F.col("end"), _day_end(F.col("start"))).alias("b")))
     shifts = t.schedule.select(F.col("id").alias("schedule_id"), F.col("user_id").alias("person_id"))
     records = (with_record_times(t.ciu.distinct()).join(shift_types(t.schedule_types), "schedule_type_id")
                .join(shifts, "schedule_id")
@@ -140,7 +143,7 @@ def activity_intervals(t, as_of=DEFAULT_AS_OF) -> DataFrame:
     clocked = records.select(
         "person_id", F.when(working, F.lit("work")).otherwise(F.lit("pause")).alias("kind"),
         F.when(~working, F.col("type_name")).alias("label"),
-        F.col("started_at").alias("a"), F.coalesce(F.col("ended_at"), now).alias("b"))
+        F.col("started_at").alias("a"), F.coalesce(F.col("ended_at"), _day_end(F.col("started_at"))).alias("b"))
     planned = planned_shifts(t.schedule).select(
         "person_id", F.lit("shift").alias("kind"), F.lit(None).cast("string").alias("label"),
         F.col("started_at").alias("a"), F.col("ended_at").alias("b"))
@@ -165,9 +168,7 @@ def _by_day(intervals: DataFrame) -> DataFrame:
 def pause_labels(schedule_types: DataFrame) -> list[str]:
     """The distinct pause kinds (shift types other than the working shift), from the small lookup."""
     rows = (schedule_types.where(~label_is(F.col("name"), WORKING_SHIFT_LABEL))
-            .select("name").distinct().limit(MAX_PAUSE_KINDS + 1).collect())
-    if len(rows) > MAX_PAUSE_KINDS:
-        raise ValueError(f"more than {MAX_PAUSE_KINDS} pause kinds in the shift-type lookup")
+            .select("name").distinct().collect())
     return sorted(r.name for r in rows)
 
 
@@ -197,9 +198,9 @@ def state_segments(intervals: DataFrame, labels: Sequence[str], slice_minutes: i
     counted = sliced_running_sums(points, group, "at", [*KINDS, *pause_cols], slice_minutes, steps=steps)
     carried = sliced_carry_last(counted, group, "at", start_cols, steps=steps) if labels else counted
     bounded = sliced_neighbour(carried, group, "at", "at", "until", forward=True, steps=steps)
-    latest_open = F.greatest(*[F.when(F.col(f"{p}_open") > 0, F.struct(F.col(f"{s}_last").alias("t"),
+    latest_open = F.array_max(F.array(*[F.when(F.col(f"{p}_open") > 0, F.struct(F.col(f"{s}_last").alias("t"),
                                                                          F.lit(label).alias("k")))
-                               for label, p, s in zip(labels, pause_cols, start_cols)]) if labels else None
+                               for label, p, s in zip(labels, pause_cols, start_cols)])) if labels else None
     state = (F.when(F.col("call_open") > 0, F.lit("on_call"))
              .when(F.col("pause_open") > 0, F.lit("paused"))
              .when(F.col("work_open") > 0, F.lit("available"))

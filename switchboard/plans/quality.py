@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from switchboard.operators import quality as Q
 from switchboard.session import state_dir
 from switchboard.sources.parquet import load_tables
+from switchboard.sources.schemas import TABLES
 
 
 def orphan_transfers(spark: SparkSession, root: str) -> DataFrame:
@@ -37,13 +38,19 @@ def duplicate_clock_records(spark: SparkSession, root: str) -> DataFrame:
     return Q.duplicate_clock_records(load_tables(spark, root).ciu)
 
 
-def validate_sources(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+def validate_sources(spark: SparkSession, root: str, quarantine_path: str | None = None,
+                     passed_path: str | None = None) -> DataFrame:
     """Write the rule-breaking raw rows with their reasons, and count them per table, column and rule.
 
+    The rows that keep both rules are written as well, one folder for each
+    table below ``passed_path`` (by default beside the quarantine).
+
     The quarantine goes to ``quarantine_path`` (a new folder below the shared
-    folder by default); the counts are taken from what was written.  The rows
-    that keep both rules are ``operators.quality.clean_tables``.
+    folder by default); the counts are taken from what was written.
     """
     path = quarantine_path or state_dir(spark, "quarantine", uuid.uuid4().hex)
-    Q.quarantine(load_tables(spark, root)).write.mode("errorifexists").parquet(path)
+    tables = load_tables(spark, root)
+    Q.quarantine(tables).write.mode("errorifexists").parquet(path)
+    for name in TABLES:
+        Q.passing_rows(tables, name).write.mode("errorifexists").parquet(f"{passed_path or path + '-passed'}/{name}.parquet")
     return Q.quarantine_summary(spark.read.parquet(path))

@@ -49,9 +49,9 @@ def person_identity_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def board_history_merge(spark: SparkSession, root: str, instants: Iterable[str] | None = None) -> DataFrame:
-    """Board spells over the day's quarter-hour snapshots (08:00 to 18:00 by default)."""
-    instants = instants or H.quarter_hours("2024-01-15 08:00:00", DEFAULT_AS_OF)
-    return H.board_history(spark, load_tables(spark, root, *TABLES), instants)
+    """Board spells over snapshots every four hours of the week before the extract was taken, by default."""
+    instants = instants or H.quarter_hours("2024-01-09 02:00:00", DEFAULT_AS_OF, minutes=240)
+    return H.board_history(spark, H.states_of_extract(load_tables(spark, root, *TABLES)), instants)
 
 
 def agent_state_intervals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -30,16 +30,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream one source table's files as they land in ``root``.
 
-    An extract folder holds the tables' Parquet files side by side: ``calls.parquet``
-    and any later deliveries named ``calls.<anything>.parquet``.  The stream lists
-    the folder and keeps only that table's files.  The declared schema is
-    enforced up front, as a streaming file source requires.
+    An extract folder holds ``calls.parquet`` and any later deliveries named
+    ``calls.<anything>.parquet``, each a file or, as Spark writes it, a folder of part
+    files; a stream follows both, and files that are added to such folders.  The
+    declared schema is enforced up front, as a streaming file source requires.
+    A table without any file is an error, as its stream would wait in silence.
     """
-    pattern = f"{{{name}.parquet,{name}.*.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", pattern)
+    pattern = f"{root.rstrip('/')}/{{{name}.parquet,{name}.*.parquet}}"
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+    if not found:
+        raise FileNotFoundError(f"no Parquet data for table {name} in {root}")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(pattern)
 
 
 class Tables:

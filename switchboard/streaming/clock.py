@@ -59,7 +59,7 @@ def pause_alerts(ciu: DataFrame, schedule_types: DataFrame, schedule: DataFrame,
                  as_of=DEFAULT_AS_OF) -> DataFrame:
     """Streaming alerts: open pauses of ``as_of``'s day past their limit, each alert once."""
     paused = paused_records(ciu, schedule_types, schedule, candidates, as_of).drop("created_at")
-    return overrunning_pauses(paused, as_of).dropDuplicates(ALERT_COLUMNS)
+    return overrunning_pauses(paused.dropDuplicates(paused.columns), as_of)
 
 
 def start_pause_alerts(spark: SparkSession, source_root: str, work_root: str, schedule_types: DataFrame,

@@ -60,11 +60,9 @@ def start_calls_per_interval(spark: SparkSession, source_root: str, work_root: s
             .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
 
 
-def open_call_counts(calls: DataFrame, campaigns: DataFrame, operations: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Streaming count of today's open calls per campaign, joined to the (static) campaign lookups."""
-    return (active_calls(calls, as_of)
-            .join(call_dimensions(campaigns, operations), "campaign_id", "left")
-            .groupBy("campaign_id", "Skill", "Campana")
+def open_call_counts(calls: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Streaming count of today's open calls per campaign id; names, which may change, are added when publishing."""
+    return (active_calls(calls, as_of).groupBy("campaign_id")
             .agg(F.count(F.lit(1)).alias("open_calls"),
                  F.count_if(F.col("user_id") == DIALER_ACCOUNT_ID).alias("dialer_calls"),
                  F.min("start").alias("oldest_start")))
@@ -79,11 +77,11 @@ def start_open_calls_by_campaign(spark: SparkSession, source_root: str, work_roo
     versions = Versions(spark)
     if reset:
         versions.add(table, reset_table(spark, table, OPEN_CALLS_SCHEMA, out_root))
-    counts = open_call_counts(read_stream(spark, source_root, "calls", max_files_per_trigger),
-                              campaigns, operations, as_of)
+    counts = open_call_counts(read_stream(spark, source_root, "calls", max_files_per_trigger), as_of)
 
     def on_batch(changed, epoch_id):
-        versions.add(table, upsert(changed, table, ["campaign_id"], out_root))
+        named = changed.join(call_dimensions(campaigns, operations), "campaign_id", "left")
+        versions.add(table, upsert(named, table, ["campaign_id"], out_root))
 
     return (counts.writeStream.outputMode("update").foreachBatch(on_batch)
             .option("checkpointLocation", f"{work_root}/progress")

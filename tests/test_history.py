@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from switchboard.operators.history import board_history, empty_history, merge_snapshot, quarter_hours
+from switchboard.operators.history import board_history, empty_history, merge_snapshot, quarter_hours, states_of_extract
+from switchboard.operators.views import state_transitions
 from switchboard.sources.parquet import load_tables
 
 
@@ -39,10 +40,25 @@ def test_reapplying_a_merged_snapshot_changes_nothing(spark):
     assert spells(older) == spells(h2)
 
 
+def test_every_snapshot_of_a_day_is_merged(spark):
+    boards = {"2024-01-15 08:00:00": [("A", "Disponible"), ("B", "Break")], "2024-01-15 12:00:00": [("A", "Break")]}
+    h = board_history(spark, lambda at: snap(spark, boards[at]), boards)
+    assert spells(h) == {("A", "Disponible", "2024-01-15 08:00:00", "2024-01-15 12:00:00"),
+                         ("B", "Break", "2024-01-15 08:00:00", "2024-01-15 12:00:00"),
+                         ("A", "Break", "2024-01-15 12:00:00", None)}
+
+
+def test_transitions_list_changed_new_and_vanished_people(spark):
+    before = snap(spark, [("A", "Disponible"), ("B", "Break"), ("C", "Break")])
+    after = snap(spark, [("A", "Break"), ("C", "Break"), ("D", "Disponible")])
+    assert {tuple(r) for r in state_transitions(before, after).collect()} == {
+        ("A", "Disponible", "Break"), ("B", "Break", None), ("D", None, "Disponible")}
+
+
 def test_history_over_two_days_spells_never_overlap(spark, data_root):
     t = load_tables(spark, f"{data_root}/sf0.001")
     instants = ["2024-01-14 17:00:00", "2024-01-14 18:00:00", "2024-01-15 17:00:00", "2024-01-15 18:00:00"]
-    rows = board_history(spark, t, instants).collect()
+    rows = board_history(spark, states_of_extract(t), instants).collect()
     by_person = {}
     for r in rows:
         by_person.setdefault(r.Cedula, []).append(r)
