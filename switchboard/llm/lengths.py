@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from switchboard.llm.tables import read_corpus
 from switchboard.llm.tokens import encoder
+from switchboard.session import stage
 
 VOCABULARY = "byte_bpe_50k.json"
 BAND = 1024
@@ -67,5 +68,5 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 
 def document_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents for every context limit, by the vocabulary in ``TOKENIZER_DIR``."""
-    return context_limits(length_histogram(read_corpus(spark, folder, "documents", "text"),
-                                           os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)))
+    histogram = length_histogram(read_corpus(spark, folder, "documents", "text"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return context_limits(stage(histogram, "lengths"))  # read several times, encoded once
