@@ -13,9 +13,9 @@ either set used differ, and there are at most ``k`` of those. Skipping single el
 common phrase from bringing unlike documents together.
 
 Sets that are equal are one node from the start, so copies cost nothing. Sets sharing a signature
-are compared pairwise if they are at most ``PAIRWISE``; in larger groups, which near copies of one
-text make, all are compared with the first and the last, and the groups of the many signatures
-have different ones. Every candidate is checked on the sets themselves.
+are compared pairwise if they are at most ``PAIRWISE``. In larger groups, which near copies of one
+text make, all are compared with the first and the last; this joins most of them, and
+``crowds`` compares those that it leaves apart. Every candidate is checked on the sets themselves.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.llm.bloom import bloom_filter, with_membership
+from switchboard.llm.crowds import links_in_crowds
 from switchboard.llm.tables import read_corpus
 from switchboard.llm.words import mix, signed, slices, window_hashes, words_of
 from switchboard.operators.identity import connected_components
@@ -104,8 +105,8 @@ def _sets(docs: DataFrame, words: int, percent: int, lower: bool) -> DataFrame:
     return docs.mapInArrow(describe, "id long, size long, node long, signatures array<long>")
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Distinct pairs ``u < v`` of nodes to compare."""
+def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs ``u < v`` of nodes to compare, and for each node in a large group the group's first node, as ``u, v``."""
     rows = sets.select(F.explode("signatures").alias("signature"), "node")
     shared = (rows.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .where("low < high").select("signature"))
@@ -113,17 +114,19 @@ def _candidates(sets: DataFrame) -> DataFrame:
     met = stage(met, "signatures")
     groups = met.groupBy("signature").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
     members = met.join(groups.where("n > 1"), "signature")
-    ends = members.where(F.col("n") > PAIRWISE).select("node", F.explode(F.array("low", "high")).alias("end"))
+    large = stage(members.where(F.col("n") > PAIRWISE).select("node", "low", "high").distinct(), "large-groups")
+    ends = large.select("node", F.explode(F.array("low", "high")).alias("end"))
     few = (members.where(F.col("n") <= PAIRWISE).groupBy("signature").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
            .select("nodes").distinct()
            .select(F.explode(F.expr("flatten(transform(nodes, (u, i) -> transform(slice(nodes, i + 2, size(nodes)), v -> struct(u, v))))")).alias("p"))
            .select("p.u", "p.v"))
-    return few.unionByName(ends.select(F.least("node", "end").alias("u"), F.greatest("node", "end").alias("v"))
-                           .where("u < v")).distinct()
+    pairs = few.unionByName(ends.select(F.least("node", "end").alias("u"), F.greatest("node", "end").alias("v"))
+                            .where("u < v")).distinct()
+    return stage(pairs, "pairs"), large.select(F.col("node").alias("u"), F.col("low").alias("v"))
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int, lower: bool) -> DataFrame:
-    """The pairs whose sets really are similar."""
+def _elements(nodes: DataFrame, docs: DataFrame, words: int, lower: bool) -> DataFrame:
+    """``node, elements``: the sets of ``nodes``, and of some others, as bytes."""
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,6 +141,13 @@ def _similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int, lower:
                     node, own = [], []
             yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(own, pa.binary())], ["node", "elements"])
 
+    return (with_membership(docs.select("text").mapInArrow(whole, "node long, elements binary"), "node", bloom_filter(nodes), "maybe")
+            .where("maybe").groupBy("node").agg(F.first("elements").alias("elements")))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets really are similar."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -149,15 +159,21 @@ def _similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int, lower:
                 keep.append(100 * common >= percent * (len(both) - common))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
-    nodes = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-    needed = (with_membership(docs.select("text").mapInArrow(whole, "node long, elements binary"), "node", bloom_filter(nodes), "maybe")
-              .where("maybe").groupBy("node").agg(F.first("elements").alias("elements")))
-    sets = stage(needed, "shingles")
     return (pairs.join(sets.select(F.col("node").alias("u"), F.col("elements").alias("a")), "u")
             .join(sets.select(F.col("node").alias("v"), F.col("elements").alias("b")), "v")
             .select("u", "v", "a", "b").mapInArrow(compare, "u long, v long"))
 
 
+def _groups(pairs: DataFrame, crowded: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
+    """``node, group`` for each node that was compared; ``group`` is one of the nodes that links lead to."""
+    joined = connected_components(_similar(pairs, elements, percent)).withColumnRenamed("component", "group")
+    known = stage(elements.select("node").join(joined, "node", "left").select("node", F.coalesce("group", "node").alias("group")), "groups")
+    crowds = connected_components(crowded).withColumnRenamed("component", "crowd")
+    links = links_in_crowds(crowds.join(known, "node").join(elements, "node"), percent)
+    merged = connected_components(links).select(F.col("node").alias("group"), "component")
+    return known.join(merged, "group", "left").select("node", F.coalesce("component", "group").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, lower: bool = True,
                     key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each document.
@@ -169,14 +185,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, lower: b
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sets = stage(_sets(rows, words, percent, lower), "sets")
-    pairs = stage(_candidates(sets), "pairs")
-    links = stage(_similar(pairs, rows, words, percent, lower), "links")
-    first = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("first"))
-    ends = (links.join(first.select(F.col("node").alias("u"), F.col("first").alias("a")), "u")
-            .join(first.select(F.col("node").alias("v"), F.col("first").alias("b")), "v")
-            .select(F.col("a").alias("u"), F.col("b").alias("v")))
-    merged = first.join(connected_components(ends).withColumnRenamed("node", "first"), "first", "left").select(
-        "node", F.coalesce("component", "first").alias("component"))
+    pairs, crowded = _candidates(sets)
+    compared = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    groups = _groups(pairs, crowded, stage(_elements(compared, rows, words, lower), "shingles"), percent)
+    first = (sets.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("first")).join(groups, "node", "left")
+             .select("node", "first", F.coalesce("group", "node").alias("group")))
+    merged = stage(first, "nodes")
+    merged = (merged.join(merged.groupBy("group").agg(F.min("first").alias("component")), "group").select("node", "component"))
     return sets.select("id", "size", "node").join(merged, "node", "left").select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 

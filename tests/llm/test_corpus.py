@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 
 import pyarrow as pa
@@ -59,6 +60,28 @@ def test_near_duplicates(corpus, texts):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_duplicates_in_a_crowd_around_the_limit(spark):
+    # Many edits of one text: some similar to each other, some to none, all sharing signatures.
+    pick = random.Random(5)
+    rows = []
+    for i in range(300):
+        w = [f"w{k}" for k in range(90)]
+        for k in pick.sample(range(90), pick.randint(1, 5)):
+            w[k] = f"edit{i}x{k}"
+        rows.append((i, " ".join(w)))
+    sets = [{tuple(t.split()[k:k + 4]) for k in range(87)} for _, t in rows]
+    group = list(range(300))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 10 < len(set(group)) < 290
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs, words=4, percent=85).collect()}
+    assert found == dict(enumerate(group))
+
+
 def test_repeated_passages(corpus, texts):
     seen, want = set(), {}
     for i, t in sorted(texts.items()):
