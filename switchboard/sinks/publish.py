@@ -49,6 +49,11 @@ def _stage(df: DataFrame, table: str, root: str) -> str:
     return location
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return rows.first()["data_type"]
+
+
 def _switch(spark: SparkSession, table: str, location: str) -> None:
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
     spark.catalog.refreshTable(table)
@@ -69,15 +74,29 @@ def publish_table(df: DataFrame, table: str, root: str) -> str:
 def publish_tables(spark: SparkSession, results: dict) -> dict:
     """Publish several results together: ``{table: (df, root)}``.
 
-    Every result is written before any table is switched, so a failure while
-    computing or writing any of them leaves all the tables as they were.
+    Every result is written before any table is switched, and if a switch fails
+    the tables switched before it get their previous rows back, so a failure
+    leaves all the tables as they were.
     """
     staged = {table: _stage(df, table, root) for table, (df, root) in results.items()}
-    for table, location in staged.items():
-        _switch(spark, table, location)
+    before = {table: _location(spark, table) for table in staged}
+    switched = []
+    try:
+        for table, location in staged.items():
+            switched.append(table)
+            _switch(spark, table, location)
+    except Exception as exc:
+        for table in switched:
+            _switch(spark, table, before[table])
+        raise PublishError(f"{', '.join(staged)}: switching to the new rows failed; previous rows kept") from exc
     return staged
 
 
+def quoted(spark: SparkSession, url: str, name: str) -> str:
+    """A column name in the quotes of the database behind ``url``, as Spark's own JDBC writes use them."""
+    return spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(name)
+
+
 def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
                  staging: str | None = None) -> None:
     """Replace the rows of database ``table`` with ``df`` atomically for readers.
@@ -118,7 +137,7 @@ def publish_jdbc_tables(url: str, results: dict, properties: dict | None = None,
         conn.setAutoCommit(False)
         statement = conn.createStatement()
         for table, df in results.items():
-            cols = ", ".join(f'"{c}"' for c in df.columns)
+            cols = ", ".join(quoted(spark, url, c) for c in df.columns)
             statement.executeUpdate(f"DELETE FROM {table}")
             statement.executeUpdate(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging[table]}")
         conn.commit()

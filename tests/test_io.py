@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from switchboard.operators.board import status_board
 from switchboard.plans import io
-from switchboard.sinks.publish import PublishError, create_table, publish_jdbc, publish_table
+from switchboard.sinks import publish
+from switchboard.sinks.publish import PublishError, create_table, publish_jdbc, publish_table, publish_tables, quoted
 from switchboard.sources.extract import extract
 from switchboard.sources.jdbc import JdbcTables, scan_source_query
 from switchboard.sources.parquet import Tables, load_tables, read_table
@@ -80,6 +81,31 @@ def test_publish_replaces_keeps_definition_and_survives_failure(spark, data_root
     assert rows(spark.table(table)) == rows(odd)
 
 
+def test_a_failed_switch_leaves_all_tables_as_they_were(spark, monkeypatch):
+    root = state_dir(spark, "test_switch", uuid.uuid4().hex)
+    names = [f"pair_{uuid.uuid4().hex[:8]}" for _ in range(2)]
+    for name in names:
+        create_table(spark, name, spark.range(0).schema, f"{root}/{name}")
+    publish_tables(spark, {name: (spark.range(1), f"{root}/{name}") for name in names})
+    real, calls = publish._switch, []
+
+    def failing_second(session, table, location):
+        calls.append(table)
+        if len(calls) == 2:
+            raise RuntimeError("made-up failure for the test")
+        real(session, table, location)
+
+    monkeypatch.setattr(publish, "_switch", failing_second)
+    with pytest.raises(PublishError):
+        publish_tables(spark, {name: (spark.range(5), f"{root}/{name}") for name in names})
+    assert [spark.table(name).count() for name in names] == [1, 1]
+
+
+def test_column_names_are_quoted_for_the_database(spark):
+    assert quoted(spark, "jdbc:mysql://host/db", "Tiempo") == "`Tiempo`"
+    assert quoted(spark, "jdbc:derby:memory:x", "Tiempo") == '"Tiempo"'
+
+
 def test_publish_over_jdbc(spark, derby):
     url, parquet = derby
     conn = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url)
