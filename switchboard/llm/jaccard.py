@@ -36,6 +36,7 @@ from switchboard.session import stage
 
 PAIRWISE = 16
 LEAST_IN_PART = 2
+CROWD = 0x5DEECE66D1234567  # sets the names of nodes in crowds apart
 
 
 def shingle_sets(texts: pa.Array, words: int, lower: bool) -> Iterator[np.ndarray]:
@@ -166,10 +167,16 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _groups(pairs: DataFrame, crowded: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
     """``node, group`` for each node that was compared; ``group`` is one of the nodes that links lead to."""
-    joined = connected_components(_similar(pairs, elements, percent)).withColumnRenamed("component", "group")
-    known = stage(elements.select("node").join(joined, "node", "left").select("node", F.coalesce("group", "node").alias("group")), "groups")
-    crowds = connected_components(crowded).withColumnRenamed("component", "crowd")
-    links = links_in_crowds(crowds.join(known, "node").join(elements, "node"), percent)
+    # Groups by links and crowds by shared signatures are found in one run, crowds under other names of their nodes.
+    alias = "{0} ^ " + str(CROWD)
+    joined = connected_components(_similar(pairs, elements, percent).unionByName(
+        crowded.selectExpr(alias.format("u") + " AS u", alias.format("v") + " AS v")))
+    nodes = elements.select("node")
+    known = stage(nodes.join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("group")), "groups")
+    crowds = joined.select(F.expr(alias.format("node")).alias("node"), F.col("component").alias("crowd"))
+    crowds = stage(crowds.join(known, "node"), "crowds")
+    sets = with_membership(elements, "node", bloom_filter(crowds.select("node")), "maybe").where("maybe").drop("maybe")
+    links = links_in_crowds(crowds.join(sets, "node"), percent)
     merged = connected_components(links).select(F.col("node").alias("group"), "component")
     return known.join(merged, "group", "left").select("node", F.coalesce("component", "group").alias("group"))
 
