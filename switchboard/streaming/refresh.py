@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Iterable
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -27,9 +28,10 @@ from switchboard.streaming.landing import Versions, land_batch, landed_tables, s
 log = logging.getLogger(__name__)
 
 
-def clock_as_of() -> str:
-    """The driver's local wall-clock time, as the refresh instant."""
-    return dt.datetime.now().replace(microsecond=0).isoformat(sep=" ")
+def clock_as_of(time_zone: str | None = None) -> str:
+    """The wall-clock time in ``time_zone`` (by default the driver's own), as the refresh instant."""
+    now = dt.datetime.now(ZoneInfo(time_zone) if time_zone else None)
+    return now.replace(microsecond=0, tzinfo=None).isoformat(sep=" ")
 
 
 def refresh_once(spark: SparkSession, landed_root: str, as_of: str, board_table: str, cards_table: str,
@@ -59,13 +61,15 @@ def refresh_once(spark: SparkSession, landed_root: str, as_of: str, board_table:
 def start_refresh(spark: SparkSession, source_root: str, work_root: str, *, as_of: str | None = None,
                   board_table: str = "tb_details", cards_table: str = "tb_cards",
                   excluded_documents: Iterable[str] = (), trigger: dict | None = None,
-                  max_files_per_trigger: int | None = None, jdbc: dict | None = None) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None, jdbc: dict | None = None,
+                  time_zone: str | None = None) -> StreamingQuery:
     """Start the refresh stream over the extract folder ``source_root``.
 
     ``work_root`` (a folder in the shared storage) keeps the stream's progress,
     the landed rows and the published versions; restarting with the same
     ``work_root`` resumes where the stream stopped.  ``as_of`` fixes every
-    tick's instant; by default each tick reads the clock.  ``trigger`` is passed
+    tick's instant; by default each tick reads the clock in ``time_zone``, which
+    should be the zone of the sources' local times.  ``trigger`` is passed
     to ``DataStreamWriter.trigger`` (for example ``{"processingTime": "30 seconds"}``
     or ``{"availableNow": True}``).  With ``jdbc`` (``{"url": ..., "properties": {...}}``)
     the cards and board are existing database tables, replaced together in one
@@ -82,7 +86,7 @@ def start_refresh(spark: SparkSession, source_root: str, work_root: str, *, as_o
     def tick(batch, epoch_id):
         # Landing errors propagate: the batch is replayed on restart and lands idempotently.
         land_batch(batch, landed, epoch_id, TABLES)
-        at = as_of or clock_as_of()
+        at = as_of or clock_as_of(time_zone)
         try:
             written = refresh_once(spark, landed, at, board_table, cards_table, published, excluded, jdbc)
         except Exception:

@@ -1,5 +1,6 @@
 """Streams over deliveries split in two, with a stop and restart in between."""
 
+import datetime as dt
 import pathlib
 import uuid
 from collections import Counter
@@ -157,6 +158,11 @@ def test_refresh_publishes_both_database_tables_together(spark, data_root, landi
     assert rows(spark.read.jdbc(url, "tb_cards")) == rows(status_cards(full, AS_OF))
 
 
+def test_the_refresh_instant_follows_the_time_zone_of_the_sources():
+    utc, bogota = (dt.datetime.fromisoformat(RF.clock_as_of(z)) for z in ("UTC", "America/Bogota"))
+    assert abs(utc - bogota - dt.timedelta(hours=5)) <= dt.timedelta(seconds=2)
+
+
 def test_refresh_keeps_only_recent_versions(spark, data_root, landing):
     source = f"{data_root}/sf0.001"
     for part in range(3):
