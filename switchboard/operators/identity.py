@@ -42,6 +42,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalized(spokes.unionByName(smallest.select("u", F.col("m").alias("v"))))
 
 
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every node is either the end of links or has one link, to a smaller node without any of its own."""
+    roles = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up")),
+                                           F.struct(F.col("v").alias("node"), F.lit(0).alias("up")))).alias("end"))
+    return roles.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.count(F.lit(1)).alias("n")).where("up > 0 AND n > 1").count() == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges`` (columns ``u``, ``v``, long).
 
@@ -52,11 +59,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     current, current_path = stage_with_path(_normalized(edges), "components")
-    unchanged = False
-    while not unchanged:
+    while not _is_settled(current):
         nxt, nxt_path = stage_with_path(_small_star(_large_star(current)), "components")
-        unchanged = (nxt.count() == current.count()
-                     and nxt.join(current, ["u", "v"], "left_anti").isEmpty())
         discard(spark, [current_path])
         current, current_path = nxt, nxt_path
     return (_undirected(current).groupBy("u")
