@@ -126,8 +126,8 @@ def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stage(pairs, "pairs"), large.select(F.col("node").alias("u"), F.col("low").alias("v"))
 
 
-def _elements(nodes: DataFrame, docs: DataFrame, words: int, lower: bool) -> DataFrame:
-    """``node, elements``: the sets of ``nodes``, and of some others, as bytes."""
+def _elements(nodes: DataFrame, sets: DataFrame, docs: DataFrame, words: int, lower: bool) -> DataFrame:
+    """``node, elements``: the sets of ``nodes``, and of some others, as bytes. One text of each node is read for them."""
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,8 +142,9 @@ def _elements(nodes: DataFrame, docs: DataFrame, words: int, lower: bool) -> Dat
                     node, own = [], []
             yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(own, pa.binary())], ["node", "elements"])
 
-    return (with_membership(docs.select("text").mapInArrow(whole, "node long, elements binary"), "node", bloom_filter(nodes), "maybe")
-            .where("maybe").groupBy("node").agg(F.first("elements").alias("elements")))
+    read = sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id")).select(F.xxhash64("id"))
+    texts = with_membership(docs.withColumn("hash", F.xxhash64("id")), "hash", bloom_filter(read), "maybe").where("maybe").select("text")
+    return texts.mapInArrow(whole, "node long, elements binary").groupBy("node").agg(F.first("elements").alias("elements"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -194,7 +195,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, lower: b
     sets = stage(_sets(rows, words, percent, lower), "sets")
     pairs, crowded = _candidates(sets)
     compared = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-    groups = _groups(pairs, crowded, stage(_elements(compared, rows, words, lower), "shingles"), percent)
+    groups = _groups(pairs, crowded, stage(_elements(compared, sets, rows, words, lower), "shingles"), percent)
     first = (sets.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("first")).join(groups, "node", "left")
              .select("node", "first", F.coalesce("group", "node").alias("group")))
     merged = stage(first, "nodes")
