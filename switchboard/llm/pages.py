@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchboard.llm.tables import read_corpus
+from switchboard.session import stage
 
 # Markup: comments, elements whose content is no text, and tags.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"""
@@ -132,10 +133,26 @@ def text_in(page: str, slot: str | None) -> str:
     return "\n\n".join(inside or [text for _, text in blocks])
 
 
-def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
+def _with_slots(rows: DataFrame, largest: int) -> DataFrame:
+    """``id, url, html, slot`` for every page.
+
+    Pages of the ``largest`` hosts get their slot where they lie, from a broadcast of that many rows,
+    so no task receives all pages of a large host. Only pages of smaller hosts are shuffled.
+    """
+    slots = stage(main_slots(rows), "slots")
+    sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    large = stage(sizes.orderBy(F.desc("n"), "host").limit(largest).select("host").join(slots, "host", "left"), "large-hosts")
+    there = rows.join(F.broadcast(large), "host")
+    others = rows.join(F.broadcast(large.select("host")), "host", "left_anti").join(slots, "host", "left")
+    columns = ["id", "url", "html", "slot"]
+    return there.select(*columns).unionByName(others.select(*columns))
+
+
+def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html", largest: int = 1000) -> DataFrame:
     """``page_id, url, text``: the main text of every page, its blocks joined by an empty line.
 
-    A null or empty page has an empty text. Pages without an address share one template.
+    A null or empty page has an empty text. Pages without an address share one template. Pages of
+    the ``largest`` hosts are not shuffled; the result doesn't depend on it.
     """
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"(?i)^[a-z][a-z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col(key).cast("long").alias("id"), F.col(url).alias("url"), host.alias("host"), F.col(page).alias("html"))
@@ -145,8 +162,7 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
             texts = [text_in(p.as_py() or "", s.as_py()) for p, s in zip(batch.column(2), batch.column(3), strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return (rows.join(main_slots(rows), "host", "left").select("id", "url", "html", "slot")
-            .mapInArrow(extract, "page_id long, url string, text string"))
+    return _with_slots(rows, largest).mapInArrow(extract, "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -160,6 +160,14 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert found == {1: "Title & more\n\nOne two\n\nThree", 2: "Title & more\n\nOne two\n\nFour", 3: "", 4: ""}
 
 
+def test_main_text_is_the_same_for_large_and_small_hosts(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/pages.parquet")
+    expected = sorted(map(tuple, pages.main_text(rows, largest=0).collect()))
+    assert len(expected) == rows.count() and any(text for _, _, text in expected)
+    for largest in (1, 1000):
+        assert sorted(map(tuple, pages.main_text(rows, largest=largest).collect())) == expected
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality IS NOT NULL")
