@@ -37,6 +37,14 @@ def test_board_over_jdbc_equals_board_over_parquet(spark, derby):
     assert rows(status_board(jdbc)) == rows(status_board(parquet))
 
 
+def test_tables_without_an_id_are_split_on_their_key(spark, derby):
+    url, parquet = derby
+    jdbc = JdbcTables(spark, url, num_partitions=3)
+    for name in ("transfers", "ciu", "operation_user"):
+        assert jdbc[name].rdd.getNumPartitions() == 3
+        assert rows(jdbc[name]) == rows(parquet[name])
+
+
 def test_scan_source_query_splits_and_prunes(spark, derby):
     url, parquet = derby
     df = scan_source_query(spark, url, 'SELECT "id", "user_id" FROM calls WHERE "end" IS NULL',
