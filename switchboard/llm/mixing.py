@@ -91,10 +91,10 @@ def mix(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source: str =
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source: str = "source") -> DataFrame:
-    """``docs`` with all columns and rows, sorted into the mixed order across the partitions that are written."""
-    order = mix(docs, weights, key, source).select("id", "position")
+    """``docs`` with all columns and rows in the mixed order, which ``mixed_position`` keeps for later steps."""
+    order = mix(docs, weights, key, source).select("id", F.col("position").alias("mixed_position"))
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(key).alias("id"))
-    return rows.join(order, "id").orderBy("position", "id").select("doc.*")
+    return rows.join(order, "id").orderBy("mixed_position", "id").select("doc.*", "mixed_position")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,6 +109,24 @@ def test_packing_cuts_only_long_documents_and_leaves_no_gaps(corpus, texts):
         assert at <= 256
 
 
+def test_sequences_follow_the_mixed_order(spark):
+    pick = random.Random(3)
+    rows = [(i, "word " * pick.randint(1, 60), "ab"[i % 4 == 0]) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.in_mixed_order(docs, mixing.flattened_weights(docs)).cache()
+    place = {r.doc_id: k for k, r in enumerate(mixed.orderBy("mixed_position").collect())}
+    packed = packing.pack_documents(mixed, VOCABULARY, size=64, order="mixed_position", group_pieces=200).collect()
+    assert {r.doc_id for r in packed} == set(place)
+    groups, sequences = {}, {}
+    for r in packed:
+        groups.setdefault(r.sequence_id >> 32, []).append(place[r.doc_id])
+        sequences.setdefault(r.sequence_id, []).append((-r.length, place[r.doc_id]))
+    ordered = [groups[g] for g in sorted(groups)]
+    assert len(ordered) >= 8 and all(max(a) < min(b) for a, b in zip(ordered, ordered[1:], strict=False))
+    longest = [min(sequences[s])[1] for s in sorted(sequences)]
+    assert longest == sorted(longest)
+
+
 def test_length_histogram_answers_limits(corpus, texts, reference):
     sizes = [len(reference[0].encode(t, add_special_tokens=False).ids) for t in texts.values()]
     for r in lengths.context_limits(lengths.length_histogram(corpus, VOCABULARY)).collect():
