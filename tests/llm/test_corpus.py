@@ -137,7 +137,7 @@ def test_length_histogram_answers_limits(corpus, texts, reference):
 def test_mixing_stays_within_one_block_of_the_weights(spark):
     docs = spark.createDataFrame([(i, "abc"[min(2, i % 6)]) for i in range(3000)], "doc_id long, source string")
     weights = spark.createDataFrame([("a", 0.5), ("b", 0.3), ("c", 0.2)], "source string, weight double")
-    rows = mixing.mix(docs, weights, block=5, period=10).collect()
+    rows = mixing.mix(docs, weights, block=5).collect()
     assert len({r.position for r in rows}) == 3000
     slots = {r.slot: r.source for r in rows}
     count = {"a": 0, "b": 0, "c": 0}
@@ -146,6 +146,25 @@ def test_mixing_stays_within_one_block_of_the_weights(spark):
         assert all(abs(count[s] - w * (slot + 1)) < 1 for s, w in (("a", 0.5), ("b", 0.3), ("c", 0.2)))
 
 
+def test_mixing_keeps_to_the_given_weights_with_many_small_sources(spark):
+    sizes = [4000] + [3] * 1500
+    docs = spark.createDataFrame([(i * 10_000 + k, i) for i, n in enumerate(sizes) for k in range(n)], "doc_id long, source long")
+    weights = {r.source: r.weight for r in mixing.flattened_weights(docs).collect()}
+    rows = mixing.mix(docs, mixing.flattened_weights(docs), block=1).collect()
+    assert len({r.position for r in rows}) == len(docs.collect()) == len(rows)
+    total = sum(weights.values())
+    for r in rows:  # before its slot a source has had r.block blocks, after it one more
+        share = weights[r.source] / total
+        assert abs(r.block - share * r.slot) < 1 + 1e-9 and abs(r.block + 1 - share * (r.slot + 1)) < 1 + 1e-9
+
+
+def test_mixing_keeps_rows_without_a_key_and_repeated_ones(spark):
+    rows = [(None, "a", "x"), (None, "b", "x"), (1, "c", None), (1, "c", None), (2, "d", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.in_mixed_order(docs, mixing.flattened_weights(docs)).collect()
+    assert sorted(map(str, ((r.doc_id, r.text, r.source) for r in found))) == sorted(map(str, rows))
+
+
 def test_fingerprints_ignore_the_order_of_paragraphs():
     some = pa.array(["a b c\nd e\n", "\nd e\na b c", "a b c\nd e", None, ""])
     identity, likeness = fingerprints.fingerprints(some)
