@@ -1,19 +1,26 @@
 """Main text of web pages, found by the template that the pages of a site share.
 
-Pages of one host are written by one template. Each structural element of a page (a container such
-as ``article`` or ``div class="ad"``, by its path from the root) is a token. Tokens that occur
-equally often on each page of the host have equal occurrence vectors and form an equivalence class;
-the class that occurs exactly once on every page is the skeleton of the template, and classes
-inside it fill its slots. The main slot is found by walking down the skeleton from the root, into
-a part as long as it still holds most of the text that is not navigation, notices, adverts or the
-like. Each page's text is then taken from that slot.
+Pages of one host are written by one template. Its tokens are the structural elements of a page (a
+container such as ``article`` or ``div class="post"``, by its path from the root) and blocks of text.
+
+* Text that recurs on most pages of a host belongs to the template, whatever its container is called.
+* Class names that stand on few pages of a host say something about the page, so paths leave them out.
+* Elements that occur equally often on each page have equal occurrence vectors and form an equivalence
+  class. Classes whose elements stand once on each of their pages are valid. They nest: the class of
+  all pages is the skeleton, and those of fewer pages, such as one kind of article, lie within it.
+
+The slot of a class is its deepest element that holds most of the text of its pages. A page's text is
+taken from the innermost slot it has, without template text and without parts that are marked as
+navigation, notices, adverts or the like.
 
 Occurrence vectors are compared by a hash over pages, and text is summed, so a host's pages are
-reduced before they are shuffled and never meet in one task. What is left of a host is one path.
+reduced before they are shuffled and never meet in one task. What is left of a host are a few paths,
+names and hashes of texts.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import defaultdict
@@ -34,118 +41,181 @@ CONTAINERS = {"html", "body", "main", "article", "section", "div", "nav", "aside
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "pre", "blockquote", "figure",
                        "figcaption", "hr", "address", "head"}
 ASIDE_TAGS = {"nav", "aside", "footer", "form", "head", "button"}
-# Words of class names, ids and roles that mark parts beside the article.
+NEVER_ASIDE = {"html", "body", "main", "article"}
+# Class names, ids and roles that mark parts beside the article.
 ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie", "cookies",
                "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share",
                "sidebar", "social", "sponsored", "subscribe", "widget"}
-MOST = 0.8  # share of the text that a part must hold for the walk to enter it
-
-
-def _aside(tag: str, names: str, path: str) -> bool:
-    if tag in ASIDE_TAGS or tag == "header" and "article" not in path:
-        return True
-    return any(w in ASIDE_NAMES for w in re.split(r"[^a-z]+", names.lower()))
+MOST = 0.8           # share of the text that a part must hold to be a slot
+TEMPLATE_PAGES = 5   # pages a host must have before text that recurs on more than half of them is its template's
+LEAST_SHARE = 10     # names and classes count if they stand on at least one in so many pages of a host
+
+
+class Page:
+    """The containers of a page and its blocks of text, both in order. Container 0 is the page itself."""
+
+    def __init__(self, page: str):
+        self.parent, self.tag, self.names = [0], [""], [[]]
+        self.blocks: list[tuple[int, str]] = []
+        stack, pieces, at = [0], [], 0
+        for m in MARKUP.finditer(page):
+            pieces.append(page[at:m.start()])
+            at = m.end()
+            tag = (m[3] or "").lower()
+            if tag == "br":
+                pieces.append(" ")
+            if tag not in BLOCKS:
+                continue
+            self._close(stack[-1], pieces)
+            if tag not in CONTAINERS and tag != "head":
+                continue
+            if m[2]:
+                for k in range(len(stack) - 1, 0, -1):
+                    if self.tag[stack[k]] == tag:
+                        del stack[k:]
+                        break
+            elif not m[4].endswith("/"):
+                self.parent.append(stack[-1])
+                self.tag.append(tag)
+                self.names.append(" ".join(next(filter(None, n), "") for n in NAMES.findall(m[4])).split())
+                stack.append(len(self.tag) - 1)
+        pieces.append(page[at:])
+        self._close(stack[-1], pieces)
+
+    def _close(self, container: int, pieces: list[str]) -> None:
+        if text := " ".join(html.unescape("".join(pieces)).split()):
+            self.blocks.append((container, text))
+        pieces.clear()
 
+    def sizes(self, blocks: list[tuple[int, str]]) -> list[int]:
+        """Characters of ``blocks`` within each container."""
+        size = [0] * len(self.tag)
+        for i, text in blocks:
+            size[i] += len(text)
+        for i in range(len(size) - 1, 0, -1):
+            size[self.parent[i]] += size[i]
+        return size
+
+    def article_blocks(self) -> list[tuple[int, str]]:
+        """Blocks outside the containers that are marked as being beside the article.
+
+        A name or a form around most of the page's text marks nothing.
+        """
+        size, aside, in_article = self.sizes(self.blocks), [False], [False]
+        for i in range(1, len(self.tag)):
+            tag, above = self.tag[i], self.parent[i]
+            marked = (tag in ASIDE_TAGS or tag == "header" and not in_article[above]
+                      or any(n.lower() in ASIDE_NAMES for n in self.names[i]))
+            if tag in NEVER_ASIDE or tag not in ("head", "nav", "footer") and size[i] >= MOST * size[0]:
+                marked = False
+            aside.append(aside[above] or marked)
+            in_article.append(in_article[above] or tag == "article")
+        return [(i, text) for i, text in self.blocks if not aside[i]]
+
+    def paths(self, names: set[int]) -> list[str]:
+        """The path of each container, with those of its names that are in ``names``."""
+        out = [""]
+        for i in range(1, len(self.tag)):
+            own = [] if self.tag[i] in ("html", "body") else [n for n in self.names[i] if digest(n) in names]
+            out.append(f"{out[self.parent[i]]}/{self.tag[i]}" + "".join(f".{n}" for n in own))
+        return out
+
+
+def digest(text: str) -> int:
+    """A 64-bit hash that is the same in every process."""
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
+def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [[]] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+
+
+def _with_hosts(rows: DataFrame, hosts: DataFrame, large: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their host in ``hosts``.
+
+    Rows of ``large`` hosts get them where they lie, from a broadcast, so no task receives all rows
+    of a large host. Only rows of smaller hosts are shuffled.
+    """
+    there = rows.join(F.broadcast(large.select("host").join(hosts, "host", "left")), "host")
+    others = rows.join(F.broadcast(large.select("host")), "host", "left_anti").join(hosts, "host", "left")
+    return there.unionByName(others)
 
-def blocks_of(page: str) -> Iterator[tuple[str, bool, str]]:
-    """``(path, aside, text)``: the blocks of text of a page in order, and an empty text where a container opens.
 
-    ``path`` names the open containers; ``aside`` tells that one of them does not belong to an article.
-    """
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
-    pieces: list[str] = []
-    at = 0
+def template_tokens(pages: DataFrame, sizes: DataFrame, large: DataFrame) -> DataFrame:
+    """``host, names, texts``: hashes of the names and of the blocks of text that belong to each host's template."""
 
-    def close() -> Iterator[tuple[str, bool, str]]:
-        text = " ".join(html.unescape("".join(pieces)).split())
-        pieces.clear()
-        if text:
-            yield stack[-1][1], stack[-1][2], text
-
-    for m in MARKUP.finditer(page):
-        pieces.append(page[at:m.start()])
-        at = m.end()
-        tag = (m[3] or "").lower()
-        if tag == "br":
-            pieces.append(" ")
-        if tag not in BLOCKS:
-            continue
-        yield from close()
-        if tag not in CONTAINERS and tag != "head":
-            continue
-        if m[2]:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    break
-        elif not m[4].endswith("/"):
-            names = " ".join(next(filter(None, n), "") for n in NAMES.findall(m[4]))
-            path = f"{stack[-1][1]}/{tag}" + "".join(f".{n}" for n in names.split())
-            stack.append((tag, path, stack[-1][2] or _aside(tag, names, stack[-1][1])))
-            yield path, stack[-1][2], ""
-    pieces.append(page[at:])
-    yield from close()
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: dict[tuple[str, bool, int], int] = defaultdict(int)
+            for host, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                page = Page(text or "")
+                for name in {n for own in page.names for n in own}:
+                    seen[host, True, digest(name)] += 1
+                for block in {t for _, t in page.blocks}:
+                    seen[host, False, digest(block)] += 1
+            yield _batch([(*k, n) for k, n in seen.items()], ["host", "named", "token", "pages"],
+                         [pa.string(), pa.bool_(), pa.int64(), pa.int64()])
+
+    tokens = (pages.select("host", "html").mapInArrow(describe, "host string, named boolean, token long, pages long")
+              .groupBy("host", "named", "token").agg(F.sum("pages").alias("pages")).where(f"named OR pages > {TEMPLATE_PAGES // 2}"))
+    return (_with_hosts(tokens, sizes, large)
+            .where(f"IF(named, pages * {LEAST_SHARE} >= n, n >= {TEMPLATE_PAGES} AND pages * 2 > n)")
+            .groupBy("host").agg(F.collect_list(F.expr("IF(named, token, NULL)")).alias("names"),
+                                 F.collect_list(F.expr("IF(named, NULL, token)")).alias("texts")))
 
 
 def main_slots(pages: DataFrame) -> DataFrame:
-    """``host, slot``: the path of the main slot in the template of each host. ``pages`` has ``id, host, html``."""
+    """``host, slots``: paths of the main slots in the template of each host. ``pages`` has ``id, host, html, names, texts``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Per host and path: a hash of the occurrence vector so far, pages, occurrences and characters of text.
-            seen: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
-            for key, host, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            # Per host and path: a hash of the occurrence vector so far, pages, occurrences, characters of text in it and on its pages.
+            seen: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0, 0])
+            known: dict[str, tuple[set[int], set[int]]] = {}
+            for i, (key, host, text) in enumerate(zip(*(c.to_pylist() for c in batch.columns[:3]), strict=True)):
+                if host not in known:
+                    known[host] = set(batch.column(3)[i].as_py() or ()), set(batch.column(4)[i].as_py() or ())
+                names, texts = known[host]
+                page = Page(text or "")
+                own = page.sizes([b for b in page.article_blocks() if digest(b[1]) not in texts])
                 count, size = defaultdict(int), defaultdict(int)
-                for path, aside, text in blocks_of(page or ""):
-                    if not text:
-                        count[path] += 1
-                    elif not aside:
-                        while path:
-                            size[path] += len(text)
-                            path = path.rpartition("/")[0]
+                for path, n in zip(page.paths(names), own, strict=True):
+                    count[path] += 1
+                    size[path] += n
                 for path, n in count.items():
                     row = seen[host, path]
                     row[0] ^= hash((key, n)) & 0x7FFFFFFFFFFFFFFF
-                    row[1], row[2], row[3] = row[1] + 1, row[2] + n, row[3] + size[path]
-            rows = [(*k, *v) for k, v in seen.items()]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)],
-                                                 ["host", "path", "vector", "pages", "occurrences", "size"])
-
-    tokens = (pages.select("id", "host", "html").mapInArrow(describe, "host string, path string, vector long, pages long, occurrences long, size long")
-              .groupBy("host", "path").agg(F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"),
-                                           F.sum("occurrences").alias("occurrences"), F.sum("size").alias("size")))
-    # The skeleton: the class of elements that stand once on each page on which the largest such class stands.
-    classes = Window.partitionBy("host", "vector")
-    once = tokens.where("pages = occurrences").withColumn("members", F.count(F.lit(1)).over(classes))
-    ranked = once.groupBy("host").agg(F.max(F.struct("pages", "members", "vector")).alias("top"), F.max("size").alias("whole"))
-    skeleton = once.join(ranked, "host").where("vector = top.vector AND size > 0")
-    # Walking down while a part keeps most of the text ends at the deepest such part.
-    return (skeleton.where(F.col("size") >= MOST * F.col("whole")).groupBy("host")
-            .agg(F.max(F.struct(F.expr("size(split(path, '/'))").alias("depth"), "path")).alias("best"))
-            .select("host", F.col("best.path").alias("slot")))
-
-
-def text_in(page: str, slot: str | None) -> str:
-    """The article of a page: its blocks within ``slot``, or all that are not aside if the page lacks that part."""
-    blocks = [(path, text) for path, aside, text in blocks_of(page) if text and not aside]
-    inside = [text for path, text in blocks if slot and f"{path}/".startswith(f"{slot}/")]
-    return "\n\n".join(inside or [text for _, text in blocks])
-
-
-def _with_slots(rows: DataFrame, largest: int) -> DataFrame:
-    """``id, url, html, slot`` for every page.
-
-    Pages of the ``largest`` hosts get their slot where they lie, from a broadcast of that many rows,
-    so no task receives all pages of a large host. Only pages of smaller hosts are shuffled.
+                    for k, more in enumerate((1, n, size[path], own[0]), 1):
+                        row[k] += more
+            yield _batch([(*k, *v) for k, v in seen.items()], ["host", "path", "vector", "pages", "occurrences", "size", "whole"],
+                         [pa.string(), pa.string(), *[pa.int64()] * 5])
+
+    sums = ("pages", "occurrences", "size", "whole")
+    tokens = (pages.select("id", "host", "html", "names", "texts")
+              .mapInArrow(describe, "host string, path string, vector long, " + ", ".join(f"{c} long" for c in sums))
+              .groupBy("host", "path").agg(F.bit_xor("vector").alias("vector"), *(F.sum(c).alias(c) for c in sums)))
+    fit = tokens.where(f"pages = occurrences AND size > 0 AND size >= {MOST} * whole")
+    # The page itself has the empty path, so the most pages of any path are all pages with text of their own.
+    return (fit.join(fit.groupBy("host").agg(F.max("pages").alias("n")), "host").where(f"pages * {LEAST_SHARE} >= n")
+            .groupBy("host", "vector").agg(F.max(F.struct(F.expr("size(split(path, '/'))").alias("depth"), "path")).alias("best"))
+            .groupBy("host").agg(F.collect_set("best.path").alias("slots")))
+
+
+def text_in(text: str, slots: set[str], names: set[int], texts: set[int]) -> str:
+    """The article of a page: its blocks within the innermost of ``slots`` that it has, without the template's ``texts``.
+
+    If that leaves nothing, the template's texts count too, and then what lies outside the slot.
     """
-    slots = stage(main_slots(rows), "slots")
-    sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
-    large = stage(sizes.orderBy(F.desc("n"), "host").limit(largest).select("host").join(slots, "host", "left"), "large-hosts")
-    there = rows.join(F.broadcast(large), "host")
-    others = rows.join(F.broadcast(large.select("host")), "host", "left_anti").join(slots, "host", "left")
-    columns = ["id", "url", "html", "slot"]
-    return there.select(*columns).unionByName(others.select(*columns))
+    page = Page(text)
+    blocks = page.article_blocks()
+    paths = page.paths(names)
+    slot = max((p for p in paths if p in slots), key=lambda p: p.count("/"), default="")
+    inside = [(i, t) for i, t in blocks if f"{paths[i]}/".startswith(f"{slot}/")]
+    for some in (inside, blocks):
+        if own := [t for _, t in some if digest(t) not in texts] or [t for _, t in some]:
+            return "\n\n".join(own)
+    return ""
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html", largest: int = 1000) -> DataFrame:
@@ -159,10 +229,21 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text_in(p.as_py() or "", s.as_py()) for p, s in zip(batch.column(2), batch.column(3), strict=True)]
+            known: dict[str, list[set]] = {}
+            texts = []
+            for i, (host, p) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3), strict=True)):
+                if host not in known:
+                    known[host] = [set(batch.column(k)[i].as_py() or ()) for k in (4, 5, 6)]
+                texts.append(text_in(p.as_py() or "", *known[host]))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return _with_slots(rows, largest).mapInArrow(extract, "page_id long, url string, text string")
+    sizes = stage(rows.groupBy("host").agg(F.count(F.lit(1)).alias("n")), "hosts")
+    large = stage(sizes.orderBy(F.desc("n"), "host").limit(largest).select("host"), "large-hosts")
+    tokens = stage(template_tokens(rows, sizes, large), "template-tokens")
+    slots = main_slots(_with_hosts(rows, tokens, large))
+    templates = stage(tokens.join(slots, "host", "full"), "templates")
+    return (_with_hosts(rows, templates, large).select("id", "url", "host", "html", "slots", "names", "texts")
+            .mapInArrow(extract, "page_id long, url string, text string"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

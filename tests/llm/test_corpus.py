@@ -197,6 +197,25 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert found == {1: "Title & more\n\nOne two\n\nThree", 2: "Title & more\n\nOne two\n\nFour", 3: "", 4: ""}
 
 
+def texts_of(spark, some):
+    rows = [(i, f"http://a.example/{i}", page) for i, page in enumerate(some)]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_main_text_keeps_articles_whose_containers_have_telling_names(spark):
+    some = ["<body class='has-sidebar'><p>One two three</p></body>", "<main class='with-nav'><p>Four five six</p></main>",
+            "<body><article class='category-social social'><p>Seven eight</p></article></body>",
+            "<body><form class='widget'><div><p>Nine ten eleven</p></div></form></body>"]
+    assert texts_of(spark, some) == ["One two three", "Four five six", "Seven eight", "Nine ten eleven"]
+
+
+def test_main_text_leaves_out_what_the_template_repeats(spark):
+    page = ("<html><body class='postid-{0}'><div class='c1' id='entry-{0}'><p>Story {0} " + "goes on and on " * 20 + "</p>"
+            "<div class='c7'>Sign up for our letter</div></div><div class='c2'>Latest: item {0}</div></body></html>")
+    assert texts_of(spark, [page.format(i) for i in range(12)]) == [f"Story {i} " + " ".join(["goes on and on"] * 20) for i in range(12)]
+
+
 def test_main_text_is_the_same_for_large_and_small_hosts(spark, data_root):
     rows = spark.read.parquet(f"{data_root}/sf0.001/pages.parquet")
     expected = sorted(map(tuple, pages.main_text(rows, largest=0).collect()))
