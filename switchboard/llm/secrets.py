@@ -5,13 +5,14 @@ key id and long hexadecimal runs. Others only show by what they are assigned to,
 source code and configuration files are read as pairs of a name and a literal: ``name = "x"``,
 ``name: x``, ``"name" => 'x'``, ``name := x``. A name may also be given another name; literals are
 followed through such constants to every name that they reach. A literal counts as a secret if one
-of those names is sensitive and the literal looks random enough for how telling the name is.
+of those names is sensitive and the literal looks random enough, for its length, for that name.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -31,38 +32,59 @@ KINDS = ("assign", "access", "hex", "named")
 STATEMENT = re.compile(r"""([A-Za-z_][\w.-]*)["']?[\x20\t]*(?::=|=>|[:=])[\x20\t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;(){}\[\]]+))""", re.A)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+", re.A)
 
-# How telling the words of a name are; with 1 any literal that is not a plain word will do.
-SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "secret": 1.0, "credential": 0.8, "credentials": 0.8,
-             "token": 0.7, "apikey": 0.8, "auth": 0.5, "key": 0.4, "signature": 0.4}
-LEAST_SCORE = 2.2
+# How random, from 0 to 1, a literal must look to be a secret, by the words of the name that it reaches. After
+# "password" whatever is not made of words will do; a "key" is often an identifier or a number.
+LEAST_RANDOM = {**dict.fromkeys(("password", "passwd", "passphrase", "pwd", "secret"), 0.45),
+                **dict.fromkeys(("credential", "credentials", "token", "apikey", "auth"), 0.55),
+                **dict.fromkeys(("key", "signature"), 0.65)}
+# Letters that read like a word: with vowels, and hardly ever four consonants in a row.
+SPOKEN = re.compile(r"(?=.*[aeiou])(?!.*(?!ngth|ghts)[^aeiouy]{4})", re.I)
 
 
-def sensitivity(name: str) -> float:
-    """How likely what is assigned to ``name`` is a secret, 0 to 1."""
-    return max((SENSITIVE.get(w.lower(), 0.0) for w in WORD.findall(name)), default=0.0)
+def least_random(name: str) -> float | None:
+    """How random a literal must look to be a secret if it is assigned to ``name``; none if the name is not sensitive."""
+    return min((LEAST_RANDOM[w] for x in WORD.findall(name) if (w := x.lower()) in LEAST_RANDOM), default=None)
 
 
 def randomness(literal: str) -> float:
-    """Bits of entropy per character, less for literals of one kind of character, none for short ones or with spaces."""
+    """Entropy as a share of the most that the literal's length and characters allow, less for what reads like words.
+
+    0 for literals of less than 8 characters or with spaces. Digits alone count half.
+    """
     if len(literal) < 8 or " " in literal:
         return 0.0
-    counts = Counter(literal)
-    bits = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts.values())
-    kinds = sum(bool(re.search(p, literal)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
-    return bits * (0.4 if kinds == 1 else 1.0)
+    alphabet = 16 if re.fullmatch("[0-9a-f]+|[0-9A-F]+", literal) else sum(
+        n for p, n in (("[a-z]", 26), ("[A-Z]", 26), ("[0-9]", 10), ("[^A-Za-z0-9]", 2)) if re.search(p, literal))
+    bits = -sum(n / len(literal) * math.log2(n / len(literal)) for n in Counter(literal).values())
+    words = WORD.findall(literal)
+    spoken = sum(len(w) for w in words if len(w) >= 4 and w.isalpha() and SPOKEN.match(w) and (w[1:].islower() or literal.isupper()))
+    spoken += sum(map(len, re.findall(r"(?<![A-Za-z0-9])(?:[A-Za-z]?[a-z]{1,2}|[A-Z]{2,})(?![A-Za-z0-9])", literal)))
+    if spoken < (0.35 if len(literal) < 20 else 0.5) * len(literal):  # random letters form a short word now and then
+        spoken = 0
+    else:                             # short words and signs between words belong to them, as in getUserById
+        spoken = sum(len(w) for w in words if w.isalpha() and (len(w) < 4 or SPOKEN.match(w))) + len(re.findall("[^A-Za-z0-9]", literal))
+    return bits / math.log2(min(len(literal), alphabet)) * (1 - spoken / len(literal)) * (1.0 if re.search("[A-Za-z]", literal) else 0.5)
 
 
 def named_literals(text: str) -> list[tuple[int, int]]:
-    """Spans of literals that reach a sensitive name."""
-    place: dict[str, tuple[int, int]] = {}
+    """Spans of literals that reach a sensitive name, also through constants, wherever in the text these are defined."""
+    pairs = [(m[1], m.span(2 if m[2] else 3 if m[3] else 4), m[4]) for m in STATEMENT.finditer(text)]
+    if not any(least_random(name) for name, _, _ in pairs):
+        return []
+    defined: dict[str, list[int]] = {}
+    for i, (name, _, _) in enumerate(pairs):
+        defined.setdefault(name, []).append(i)
+    reached: dict[int, tuple[int, int]] = {}
     found = set()
-    for m in STATEMENT.finditer(text):
-        name, group = m[1], 2 if m[2] else 3 if m[3] else 4
-        span = m.span(group)
-        if group == 4 and m[4] in place:  # a constant defined before
-            span = place[m[4]]
-        place[name] = span
-        if (weight := sensitivity(name)) and weight * randomness(text[slice(*span)]) >= LEAST_SCORE:
+    for i, (name, _, _) in enumerate(pairs):
+        way, at = {}, i
+        while at not in reached and at not in way:
+            way[at] = True
+            if places := defined.get(pairs[at][2]):  # the last definition before this place, or else the first after it
+                at = places[max(0, bisect_left(places, at) - 1)]
+        span = reached.get(at, pairs[at][1])
+        reached.update(dict.fromkeys(way, span))
+        if (least := least_random(name)) and randomness(text[slice(*span)]) >= least:
             found.add(span)
     return sorted(found)
 

@@ -197,6 +197,27 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert found == {1: "Title & more\n\nOne two\n\nThree", 2: "Title & more\n\nOne two\n\nFour", 3: "", 4: ""}
 
 
+def test_secrets_by_the_kind_of_name():
+    # Keys and passwords made up for the test.
+    pick = random.Random(11)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    for name in ("private_key", "encryption_key", "access_key", "signature", "auth", "pwd"):
+        for size in (24, 32, 44, 88):
+            some = ["".join(pick.choices(letters, k=size)) for _ in range(200)]
+            assert sum(bool(secrets.named_literals(f'{name} = "{x}"')) for x in some) >= 196, (name, size)
+    assert secrets.named_literals('pwd = "qzkxvjwmpfyt"')
+    for plain in ("user_account_id", "getUserById", "application/json", "required", "Content-Type", "config.yaml", "user_id_map",
+                  "com.example.app.Main", "2024-01-15", "1234567890", "self.next_token", "os.environ", "primaryKeyName"):
+        assert not secrets.named_literals(f'cache_key = "{plain}"'), plain
+        assert not secrets.named_literals(f"sort_key: {plain}"), plain
+
+
+def test_secrets_follow_constants_defined_later():
+    # A password made up for the test.
+    text = 'password = first\nfirst = second\nsecond = "q7Xw92LmPz4RtB8v"\na = b\nb = a'
+    assert [text[a:b] for a, b in secrets.named_literals(text)] == ["q7Xw92LmPz4RtB8v"]
+
+
 def texts_of(spark, some):
     rows = [(i, f"http://a.example/{i}", page) for i, page in enumerate(some)]
     found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
