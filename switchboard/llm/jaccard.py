@@ -10,7 +10,9 @@ similar size share a band.
 A set gives signatures for its first ``k + 1`` parts that hold at least two of its elements. This
 still finds every similar pair: before the first such part on which both agree, the parts that
 either set used differ, and there are at most ``k`` of those. Skipping single elements keeps a
-common phrase from bringing unlike documents together.
+common phrase from bringing unlike documents together. A small set may fill no more than ``k`` parts,
+and all of them may differ from those of a similar set. It also gives its first ``k + 1`` elements in
+hash order as signatures: of two similar sets that do, the first common element is among them in both.
 
 Sets that are equal are one node from the start, so copies cost nothing. Sets sharing a signature
 are compared pairwise if they are at most ``PAIRWISE``. In larger groups, which near copies of one
@@ -36,6 +38,7 @@ from switchboard.session import stage
 
 PAIRWISE = 16
 LEAST_IN_PART = 2
+ELEMENT = 0x3C6EF372FE94F82B  # sets signatures of single elements apart from those of parts
 CROWD = 0x5DEECE66D1234567  # sets the names of nodes in crowds apart
 
 
@@ -74,16 +77,19 @@ class Signatures:
         need = self.differences(len(elements)) + 1
         if need == 1:  # only an equal set is similar
             return np.zeros(0, np.uint64)
-        out = []
+        out, small = [], False
         for band, parts in self.bands(len(elements)):
             edges = (np.arange(1, parts, dtype=np.float64) * (2.0 ** 64 / parts)).astype(np.uint64)
             at = np.concatenate([[0], np.searchsorted(elements, edges), [len(elements)]])
             held = np.diff(at)
+            small |= np.count_nonzero(held) < need
             least = LEAST_IN_PART if np.count_nonzero(held >= LEAST_IN_PART) >= need else 1
             part = np.flatnonzero(held >= LEAST_IN_PART)[:need]
             if least == 1:  # too few elements to be choosy
                 part = np.flatnonzero(held)
             out.append(mix(sums[at[part + 1]] - sums[at[part]] + np.uint64(band << 32) + part.astype(np.uint64)))
+        if small:
+            out.append(mix(elements[:need] ^ np.uint64(ELEMENT)))
         return np.concatenate(out)
 
 

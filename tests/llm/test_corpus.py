@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from switchboard.llm import exact_dedup, fingerprints, jaccard, lengths, mixing, packing, pages, quality, repeats, secrets
 from switchboard.llm.tokens import Encoder
+from switchboard.llm.words import mix
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), packing.VOCABULARY)
 
@@ -82,6 +84,18 @@ def test_near_duplicates_in_a_crowd_around_the_limit(spark):
     assert found == dict(enumerate(group))
 
 
+def test_similar_small_sets_always_share_a_signature():
+    pick = np.random.default_rng(7)
+
+    def signatures(elements):
+        return set(found.of(elements, np.append(np.uint64(0), np.cumsum(mix(elements), dtype=np.uint64))).tolist())
+
+    found = jaccard.Signatures(80)
+    for _ in range(8000):
+        some = pick.integers(0, 1 << 64, 5, np.uint64)
+        assert signatures(np.sort(some)) & signatures(np.sort(some[:4]))
+
+
 def test_repeated_passages(corpus, texts):
     seen, want = set(), {}
     for i, t in sorted(texts.items()):
