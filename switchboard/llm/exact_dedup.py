@@ -8,7 +8,7 @@ through; the others are grouped by their SHA-256. False positives only cost a sh
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchboard.llm.bloom import bloom_filter, with_membership
@@ -50,13 +50,16 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
 
 def drop_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row for each text, the one with the largest ``key``, and all its columns."""
+    """``docs`` with one row for each text, the one with the largest ``key``, and all its columns.
+
+    A row without a key stays only if no other row with its text has one.
+    """
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(key).alias("id"),
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
     marked = mark_possible_copies(rows)
     suspects = marked.where("_maybe").withColumn("sha", F.sha2("text", 256)).drop("text")
-    stays = suspects.groupBy("sha").agg(F.max("id").alias("id")).select("id")
-    kept = suspects.join(stays, "id", "left_semi").select("doc")
+    largest = Window.partitionBy("sha").orderBy(F.desc_nulls_last("id"))
+    kept = suspects.withColumn("place", F.row_number().over(largest)).where("place = 1").select("doc")
     return marked.where("NOT _maybe").select("doc").unionByName(kept).select("doc.*")
 
 

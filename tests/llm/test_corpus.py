@@ -46,6 +46,12 @@ def test_exact_copies(corpus, texts):
     assert left.columns == corpus.columns and {r.doc_id for r in left.collect()} == {i for i in texts if rows[i].kept}
 
 
+def test_one_row_of_each_text_stays_without_or_with_repeated_keys(spark):
+    rows = [(None, "a"), (None, "a"), (1, "b"), (1, "b"), (None, "b"), (2, "c"), (None, "d")]
+    left = exact_dedup.drop_exact_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in left) == [("a", None), ("b", 1), ("c", 2), ("d", None)]
+
+
 def test_near_duplicates(corpus, texts):
     def shingles(t, n=4):
         w = words(t.translate({c: c + 32 for c in range(65, 91)}))
