@@ -6,7 +6,7 @@ deleted by adding or subtracting its vector, without reading the rest of the doc
 
 A vector has two parts. ``IDENTITY`` lanes modulo 2**64 are hashed from the paragraph as a whole:
 equal texts have equal sums, and different paragraphs practically never do. ``LIKENESS`` lanes
-modulo 2**16 count the paragraph's runs of three words, each as plus or minus one in one lane, so
+modulo 2**32 count the paragraph's runs of three words, each as plus or minus one in one lane, so
 the cosine of two sums estimates how much of their wording two documents share.
 """
 
@@ -34,7 +34,7 @@ _LANES = mix(np.arange(1, IDENTITY + 1, dtype=np.uint64))
 def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The identity and likeness lanes of each text; a null text counts as empty."""
     identity = np.zeros((len(texts), IDENTITY), np.uint64)
-    likeness = np.zeros((len(texts), LIKENESS), np.uint16)
+    likeness = np.zeros((len(texts), LIKENESS), np.uint32)
     for row, stop in slices(texts):
         part = texts.slice(row, stop - row)
         data, offsets = text_bytes(part)
@@ -66,13 +66,13 @@ def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lane = words.row() * LIKENESS + (run % np.uint64(LIKENESS)).astype(np.int64)
         sign = 1.0 - 2.0 * ((run >> np.uint64(40)) & np.uint64(1))
         counted = np.bincount(lane, weights=sign, minlength=len(part) * LIKENESS)
-        likeness[row:stop] = counted.astype(np.int64).astype(np.uint16).reshape(-1, LIKENESS)
+        likeness[row:stop] = counted.astype(np.int64).astype(np.uint32).reshape(-1, LIKENESS)
     return identity, likeness
 
 
 def likeness_of(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Estimated share of wording, 0 to 1, of the likeness lanes in each row of ``a`` and ``b``. Two empty texts are alike."""
-    x, y = a.astype(np.int16).astype(np.float64), b.astype(np.int16).astype(np.float64)
+    x, y = a.astype(np.int32).astype(np.float64), b.astype(np.int32).astype(np.float64)
     size = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
     found = np.divide((x * y).sum(axis=1), size, out=np.zeros(len(x)), where=size > 0)
     return np.where((a == b).all(axis=1), 1.0, np.clip(found, 0.0, 1.0))
@@ -80,7 +80,7 @@ def likeness_of(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def as_text(identity: np.ndarray, likeness: np.ndarray) -> list[str]:
     """Fingerprints as base64 of their lanes, little-endian."""
-    raw = np.concatenate([identity.astype("<u8").view(np.uint8), likeness.astype("<u2").view(np.uint8)], axis=1)
+    raw = np.concatenate([identity.astype("<u8").view(np.uint8), likeness.astype("<u4").view(np.uint8)], axis=1)
     return [base64.b64encode(r.tobytes()).decode() for r in raw]
 
 

@@ -193,6 +193,12 @@ def test_fingerprints_ignore_the_order_of_paragraphs():
     assert fingerprints.likeness_of(likeness[:1], likeness[1:2]) == 1.0
 
 
+def test_likeness_of_very_repetitive_texts():
+    line = "the same line\n"
+    likeness = fingerprints.fingerprints(pa.array([line * 40_000, line * 30_000 + "another end of it\n" * 10_000]))[1]
+    assert fingerprints.likeness_of(likeness[:1], likeness[1:])[0] > 0.8
+
+
 def test_edits_take_from_the_next_document(corpus, texts):
     order = sorted(texts)
     for r in fingerprints.edited_fingerprints(corpus).collect():
