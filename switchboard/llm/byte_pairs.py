@@ -32,8 +32,8 @@ from switchboard.llm.tables import read_corpus
 from switchboard.llm.words import run_hashes, slices, text_bytes
 
 RANKS = "byte_bpe_50k.tiktoken"
-SLICE_BYTES = 1 << 20
-KNOWN_PIECES = 1_000_000  # distinct pieces that a worker remembers, about 150 MB
+SLICE_BYTES = 1 << 18
+KNOWN_PIECES = 400_000    # distinct pieces that a worker remembers, about 60 MB
 SHORT_PIECE = 16          # bytes up to which pieces are merged side by side, as rows of one table
 
 # Symbols. A letter is ENDS if it makes a contraction with the apostrophe before it (n's, I'm) and JOINS if it does
@@ -69,13 +69,13 @@ _NEXT, _BEGINS = _automaton()
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
     """The symbol of every code point regardless of its neighbours, by the Unicode tables of the tokenizer library."""
-    points = np.delete(np.arange(0x110000, dtype="<u4"), np.s_[0xD800:0xE000])
-    everything = points.tobytes().decode("utf-32-le")
     classes = np.full(0x110000, SIGN, np.uint8)
+    points = np.delete(np.arange(0x110000, dtype="<u4"), np.s_[0xD800:0xE000])
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (BLANK, r"\s+")):
         finder = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
-        found = finder.decode_bytes(finder.encode_ordinary(everything)).decode("utf-8")
-        classes[np.frombuffer(found.encode("utf-32-le"), "<u4")] = kind
+        for some in np.array_split(points, 64):
+            found = finder.decode_bytes(finder.encode_ordinary(some.tobytes().decode("utf-32-le"))).decode("utf-8")
+            classes[np.frombuffer(found.encode("utf-32-le"), "<u4")] = kind
     classes[[ord(c) for c in "stmd"]] = ENDS
     classes[ord("'")] = APOSTROPHE
     return classes

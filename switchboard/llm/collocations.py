@@ -26,6 +26,7 @@ from switchboard.llm.words import mix, run_hashes, signed, slices, text_bytes, w
 from switchboard.session import stage
 
 UNKNOWN = "und"
+SLICE_BYTES = 1 << 18
 FILTER_WORDS = 1 << 21    # 64-bit words of the largest filter, 16 MB; a fuller one only rules out less
 
 _KIND = np.zeros(256, np.uint8)                       # 1 ends a word, 2 a piece
@@ -48,7 +49,7 @@ def _filter_over(phrases: DataFrame, size: int) -> np.ndarray:
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, stop in slices(batch.column(0)):
+            for row, stop in slices(batch.column(0), SLICE_BYTES):
                 place, bits = _bits(Phrases(batch.column(0).slice(row, stop - row), size).hashes, words)
                 yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(signed(bits))], ["place", "bits"])
 
@@ -107,7 +108,7 @@ def _counts(docs: DataFrame, size: int, held: np.ndarray | None) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, stop in slices(batch.column(1)):
+            for row, stop in slices(batch.column(1), SLICE_BYTES):
                 langs = batch.column(0).slice(row, stop - row).dictionary_encode()
                 phrases = Phrases(batch.column(1).slice(row, stop - row), size)
                 if shared.value is not None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,18 +35,26 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_powers = {"up": np.ones(1, dtype=np.uint64), "down": np.ones(1, dtype=np.uint64)}
+def _powers(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, dtype=np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+@lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_BASE, SLICE_BYTES + 2), _powers(_INVERSE, SLICE_BYTES + 2)
 
 
 def power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the hash base and of its inverse."""
-    if len(_powers["up"]) < n:
-        size = max(n, SLICE_BYTES + 2)
-        for name, base in (("up", _BASE), ("down", _INVERSE)):
-            steps = np.full(size, base, dtype=np.uint64)
-            steps[0] = 1
-            _powers[name] = np.cumprod(steps, dtype=np.uint64)
-    return _powers["up"][:n], _powers["down"][:n]
+    """The first ``n`` powers of the hash base and of its inverse.
+
+    Those for a slice of usual size, 16 MB, stay in memory; longer ones, for a single long text, don't.
+    """
+    if n > SLICE_BYTES + 2:
+        return _powers(_BASE, n), _powers(_INVERSE, n)
+    up, down = _usual_powers()
+    return up[:n], down[:n]
 
 
 def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
