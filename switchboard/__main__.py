@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from switchboard.plans import calls, io, live, quality, streams, views, workforce
 from switchboard.session import apply_job_settings
-from switchboard.streaming.refresh import start_refresh
+from switchboard.streaming.refresh import refresh_to_end, start_refresh
 
 MODULES = (live, calls, workforce, quality, views, io, streams)
 
@@ -64,9 +64,11 @@ def main(argv=None) -> None:
         jdbc = None
         if args.jdbc_url:
             jdbc = {"url": args.jdbc_url, "properties": dict(p.split("=", 1) for p in args.jdbc_property)}
-        trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
-        query = start_refresh(spark, args.extract, args.work, as_of=args.as_of, excluded_documents=args.exclude,
-                              trigger=trigger, jdbc=jdbc)
+        options = {"as_of": args.as_of, "excluded_documents": args.exclude, "jdbc": jdbc}
+        if args.once:
+            refresh_to_end(spark, args.extract, args.work, **options)
+            return
+        query = start_refresh(spark, args.extract, args.work, trigger={"processingTime": args.every}, **options)
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()

@@ -30,3 +30,6 @@ DEFAULT_PAUSE_LIMIT_SECONDS = 1800
 
 # The automatic dialer account, which owns a large share of all calls.
 DIALER_ACCOUNT_ID = 1
+
+# The change feeds are stamped by the servers' clock, which is so many hours ahead of the sources' local time.
+SERVER_CLOCK_AHEAD_HOURS = 5

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from switchboard.config import SERVER_CLOCK_AHEAD_HOURS
+
 # A valid hour of day as stored in the workforce tables: exactly HH:MM:SS.
 HOUR_TEXT_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
@@ -16,6 +18,11 @@ def instant(value) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def server_to_local(ts: Column) -> Column:
+    """A change feed's server time as the sources' local time."""
+    return ts - F.make_dt_interval(F.lit(0), F.lit(SERVER_CLOCK_AHEAD_HOURS))
+
+
 def day_of(ts: Column) -> Column:
     return F.to_date(ts)
 

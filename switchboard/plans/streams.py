@@ -17,8 +17,10 @@ from switchboard.session import state_dir
 from switchboard.sources.parquet import load_tables
 from switchboard.streaming import clock as CK
 from switchboard.streaming import counters as CT
+from switchboard.streaming.copies import call_copy, start_call_sync
+from switchboard.streaming.inputs import ChangeFeeds
 from switchboard.streaming.last_activity import start_last_activity
-from switchboard.streaming.refresh import start_refresh
+from switchboard.streaming.refresh import refresh_to_end
 
 RUN_TO_END = {"availableNow": True}
 
@@ -36,11 +38,25 @@ def _finish(query) -> None:
 def stream_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, board_table: str = "tb_details",
                    cards_table: str = "tb_cards") -> DataFrame:
     """The board as published by the refresh stream's last tick over every source row."""
-    _finish(start_refresh(spark, root, _run_folder(spark, "refresh"), as_of=as_of, board_table=board_table,
-                          cards_table=cards_table, trigger=RUN_TO_END))
+    refresh_to_end(spark, root, _run_folder(spark, "refresh"), as_of=as_of, board_table=board_table, cards_table=cards_table)
     return spark.table(board_table)
 
 
+def stream_board_sync(spark: SparkSession, root: str, as_of="2024-01-16 18:00:00", board_table: str = "tb_details_synced",
+                      cards_table: str = "tb_cards_synced") -> DataFrame:
+    """The board after every change of the sources, as published by the last tick over the change feeds."""
+    work = _run_folder(spark, "board_sync")
+    refresh_to_end(spark, ChangeFeeds(spark, root, work), work, as_of=as_of, board_table=board_table, cards_table=cards_table)
+    return spark.table(board_table)
+
+
+def stream_call_sync(spark: SparkSession, root: str) -> DataFrame:
+    """The calls as they stand after every change, each with the time of its latest change."""
+    work = _run_folder(spark, "call_sync")
+    _finish(start_call_sync(spark, root, work, trigger=RUN_TO_END))
+    return call_copy(spark, work).rows()
+
+
 def stream_last_activity(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                          table: str = "last_activity_live") -> DataFrame:
     _finish(start_last_activity(spark, root, _run_folder(spark, "last_activity"), table, as_of=as_of,

@@ -37,6 +37,21 @@ SCHEMAS = {
 
 TABLES = TELEPHONY + WORKFORCE_HR
 
+
+def _changes(*columns):
+    return T.StructType([T.StructField("change_id", _L), T.StructField("changed_at", _TS), *columns])
+
+
+# Change feeds: one row for each change, holding the changed row as it stands after it.
+_DELETED, _RECORD = T.StructField("deleted", T.BooleanType()), T.StructField("record_id", _L)
+CHANGE_FEEDS = {
+    "account_changes": _changes(_DELETED, *SCHEMAS["usersv2"].fields),
+    "call_changes": _changes(_DELETED, *SCHEMAS["calls"].fields),
+    "transfer_changes": _changes(*SCHEMAS["transfers"].fields),
+    "clock_changes": _changes(_DELETED, _RECORD, *SCHEMAS["ciu"].fields),
+}
+SCHEMAS |= CHANGE_FEEDS
+
 BOARD_COLUMNS = ("Cedula", "Nombre", "Usuario", "Campana", "Skill",
                  "extension", "Estado", "Telefono", "Tiempo")
 BOARD_SCHEMA = _struct(*[(c, _S) for c in BOARD_COLUMNS])

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from switchboard.session import discard
+from switchboard.session import discard, made_here
 from switchboard.sinks.publish import create_table, publish_table
 from switchboard.sources.parquet import Tables, read_stream
 from switchboard.sources.schemas import SCHEMAS
@@ -30,21 +32,52 @@ def rows_of(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
-def land_batch(batch: DataFrame, landed_root: str, epoch_id: int, names) -> None:
-    """Append a micro-batch's rows to each table's landed folder.
+def batch_folder(root: str, epoch_id: int) -> str:
+    """A new folder below ``root`` for what a micro-batch writes."""
+    return made_here(f"{root.rstrip('/')}/batch-{epoch_id:012d}-{uuid.uuid4().hex}")
+
+
+def written_parts(spark: SparkSession, root: str, column: str) -> dict[int, dict[str, str]]:
+    """``{epoch: {value of column: folder}}`` for the micro-batches below ``root`` that were written to their end.
 
-    Each batch goes to its own ``batch=<epoch>`` folder, overwritten if the
-    batch is replayed after a failure, so landing is idempotent.
+    Each batch is written to a folder of its own, partitioned by ``column``. What a failed attempt left behind
+    doesn't count, and of a batch written twice the first folder does.
     """
-    for name in names:
-        (rows_of(batch, name).write.mode("overwrite")
-         .parquet(f"{landed_root.rstrip('/')}/{name}/batch={epoch_id}"))
+    jvm = spark.sparkContext._jvm
+    files = jvm.org.apache.hadoop.fs.Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def found(pattern: str) -> list[str]:
+        return sorted(str(s.getPath().toString()) for s in files.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{pattern}")) or ())
+
+    whole: dict[int, str] = {}
+    for marker in found("batch-*/_SUCCESS"):
+        folder = marker.rsplit("/", 1)[0]
+        whole.setdefault(int(folder.rsplit("/", 1)[1].split("-")[1]), folder)
+    parts: dict[int, dict[str, str]] = {epoch: {} for epoch in whole}
+    for path in found(f"batch-*/{column}=*"):
+        folder, part = path.rsplit("/", 1)
+        epoch = int(folder.rsplit("/", 1)[1].split("-")[1])
+        if whole.get(epoch) == folder:
+            parts[epoch][part.split("=", 1)[1]] = path
+    return parts
+
+
+def land_batch(batch: DataFrame, landed_root: str, epoch_id: int, names) -> None:
+    """Keep a micro-batch's rows, written once and partitioned by table. A batch that comes again changes nothing."""
+    table = F.coalesce(*[F.when(F.col(name).isNotNull(), F.lit(name)) for name in names])
+    rows = batch.select(*names, table.alias("source")).where("source IS NOT NULL")
+    if epoch_id not in written_parts(batch.sparkSession, landed_root, "source") and not rows.isEmpty():
+        rows.write.partitionBy("source").parquet(batch_folder(landed_root, epoch_id))
 
 
 def landed_tables(spark: SparkSession, landed_root: str, names) -> Tables:
     """All rows landed so far, per table, under the declared schemas."""
-    frames = {name: spark.read.schema(SCHEMAS[name]).parquet(f"{landed_root.rstrip('/')}/{name}")
-              .select(*SCHEMAS[name].fieldNames()) for name in names}
+    parts = written_parts(spark, landed_root, "source")
+    frames = {}
+    for name in names:
+        paths = [tables[name] for _, tables in sorted(parts.items()) if name in tables]
+        frames[name] = (spark.read.schema(T.StructType([T.StructField(name, SCHEMAS[name])])).parquet(*paths).select(f"{name}.*")
+                        if paths else spark.createDataFrame([], SCHEMAS[name]))
     return Tables(spark, None, frames)
 
 
