@@ -105,3 +105,32 @@ def person_identity_groups(usersv2: DataFrame, candidates: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("group_size"))
     return labelled.join(groups, "component").select(
         "member_kind", "member_id", "group_account_id", "group_person_id", "group_size")
+
+
+def account_link_repair(usersv2: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For accounts whose HR key is missing or points at nobody, the person with the same document, if there is just one.
+
+    Documents are compared by their digits alone. ``matches`` counts the records that match; several leave the account
+    undecided.
+    """
+    def digits(document: str):
+        return F.regexp_replace(document, "[^0-9]", "")
+
+    people = (candidates.select(digits("id_number").alias("_digits"), "id").where("_digits != ''")
+              .groupBy("_digits").agg(F.count(F.lit(1)).alias("found"), F.min("id").alias("person")))
+    # Accounts without digits match nothing; their own id keeps them from meeting in one task.
+    own = F.coalesce(F.nullif(digits("document"), F.lit("")), F.concat(F.lit("account "), F.col("id").cast("string")))
+    return (usersv2.join(candidates.select(F.col("id").alias("rrhh_id")), "rrhh_id", "left_anti").withColumn("_digits", own)
+            .join(people, "_digits", "left")
+            .select("id", "rrhh_id", "document", F.coalesce("found", F.lit(0)).alias("matches"), F.when(F.col("found") == 1, F.col("person")).alias("person_id")))
+
+
+ACCOUNT_LINK_REPAIR_SQL = """
+WITH people AS (
+  SELECT regexp_replace(id_number, '[^0-9]', '', 'g') AS digits, count(*) AS found, min(id) AS person
+  FROM candidates GROUP BY 1 HAVING digits <> ''
+)
+SELECT u.id, u.rrhh_id, u.document, coalesce(found, 0) AS matches, CASE WHEN found = 1 THEN person END AS person_id
+FROM usersv2 u LEFT JOIN people ON regexp_replace(u.document, '[^0-9]', '', 'g') = digits
+WHERE u.rrhh_id IS NULL OR u.rrhh_id NOT IN (SELECT id FROM candidates)
+"""

@@ -16,12 +16,8 @@ Time covered by none of them is not part of any spell.  Intervals are cut at
 midnight so every spell belongs to one day, open intervals run until ``as_of``,
 and nothing after ``as_of`` is counted.
 
-Running sums, carried values and "next/previous change point" are all
-computed per time slice, with each slice's opening values taken from a small
-prefix computation over slice summaries.  So no person-day, however busy, is
-ever ordered inside a single task.  Each of those steps reads its input twice
-(the rows and the slice summaries), so the input is first written to the
-shared folder: the plan stays linear and a lost executor costs one step.
+All of a person's day is put in order at once: intervals are dealt out by person and day in one shuffle,
+which every later step keeps. A day of one person is all that a task has to sort together.
 """
 
 from __future__ import annotations
@@ -35,84 +31,10 @@ from switchboard.config import DEFAULT_AS_OF, WORKING_SHIFT_LABEL
 from switchboard.functions.clock import floor_to_minutes, instant
 from switchboard.functions.text import label_is
 from switchboard.operators.calls import handled_calls
-from switchboard.operators.workforce import planned_shifts, shift_types, with_record_times
-from switchboard.session import discard, stage_with_path
+from switchboard.operators.workforce import completed_pauses, planned_shifts, shift_types, with_record_times
 
 KINDS = ("call", "pause", "work", "shift")
-
-
-class _Steps:
-    """Staged inputs of a chain of sweeps; each step's folder is deleted once the next is written."""
-
-    def __init__(self):
-        self.previous = None
-
-    def stage(self, df: DataFrame, label: str) -> DataFrame:
-        staged, path = stage_with_path(df, label)
-        if self.previous is not None:
-            discard(df.sparkSession, [self.previous])
-        self.previous = path
-        return staged
-
-
-
-# --- sliced window helpers ------------------------------------------------------------
-
-def sliced_running_sums(df: DataFrame, group: Sequence[str], ts: str, values: Sequence[str],
-                        slice_minutes: int = 60, order: Sequence[str] = (), steps: _Steps | None = None) -> DataFrame:
-    """Add ``<value>_open``: the running sum of each value over the group, ordered by ``ts``.
-
-    Computed within ``slice_minutes`` slices of ``ts``; each slice starts from
-    the sum of all earlier slices (a prefix over per-slice totals), so rows are
-    only ever ordered within one group-slice.
-    """
-    sliced = (steps or _Steps()).stage(df.withColumn("_slice", floor_to_minutes(F.col(ts), slice_minutes)), "sweep")
-    totals = sliced.groupBy(*group, "_slice").agg(*[F.sum(v).alias(v) for v in values])
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    opening = totals.select(*group, "_slice",
-                            *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_from_{v}") for v in values])
-    local = (Window.partitionBy(*group, "_slice").orderBy(ts, *order)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = sliced.select("*", *[F.sum(v).over(local).alias(f"_run_{v}") for v in values])
-    return (running.join(opening, [*group, "_slice"])
-            .select(*df.columns, "_slice",
-                    *[(F.col(f"_run_{v}") + F.col(f"_from_{v}")).alias(f"{v}_open") for v in values]))
-
-
-def sliced_carry_last(df: DataFrame, group: Sequence[str], ts: str, values: Sequence[str],
-                      steps: _Steps | None = None) -> DataFrame:
-    """Add ``<value>_last``: the last non-NULL value at or before each row, for each of ``values``.
-
-    Rows must already carry ``_slice``.  Each slice starts from the last value
-    of the slices before it, so rows are only ordered within one group-slice.
-    """
-    df = (steps or _Steps()).stage(df, "sweep")
-    per_slice = df.groupBy(*group, "_slice").agg(
-        *[F.max_by(v, F.when(F.col(v).isNotNull(), F.col(ts))).alias(f"_slice_{v}") for v in values])
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    opening = per_slice.select(*group, "_slice", *[F.last(f"_slice_{v}", ignorenulls=True).over(earlier)
-                                                  .alias(f"_carried_{v}") for v in values])
-    local = Window.partitionBy(*group, "_slice").orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (df.select("*", *[F.last(v, ignorenulls=True).over(local).alias(f"_local_{v}") for v in values])
-            .join(opening, [*group, "_slice"])
-            .select(*df.columns, *[F.coalesce(F.col(f"_local_{v}"), F.col(f"_carried_{v}")).alias(f"{v}_last")
-                                   for v in values]))
-
-
-def sliced_neighbour(df: DataFrame, group: Sequence[str], ts: str, value: str, out: str, forward: bool,
-                     steps: _Steps | None = None) -> DataFrame:
-    """Add ``out``: ``value`` of the next (``forward``) or previous row of the group in ``ts`` order."""
-    df = (steps or _Steps()).stage(df, "sweep")
-    local = Window.partitionBy(*group, "_slice").orderBy(ts)
-    step = F.lead(value).over(local) if forward else F.lag(value).over(local)
-    edge = (F.min_by(value, ts) if forward else F.max_by(value, ts)).alias("_edge")
-    slices = df.groupBy(*group, "_slice").agg(edge)
-    across = Window.partitionBy(*group).orderBy("_slice")
-    neighbour_slice = slices.select(*group, "_slice", (F.lead("_edge") if forward else F.lag("_edge"))
-                                    .over(across).alias("_across"))
-    return (df.select("*", step.alias("_within")).join(neighbour_slice, [*group, "_slice"])
-            .withColumn(out, F.coalesce(F.col("_within"), F.col("_across")))
-            .drop("_within", "_across"))
+_DAY = ("person_id", "day")
 
 
 # --- intervals ------------------------------------------------------------------------
@@ -122,6 +44,14 @@ def _day_end(start: F.Column) -> F.Column:
     return F.to_date(start).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
 
 
+def person_calls(t) -> DataFrame:
+    """``person_id, call_id, a, b``: the calls that put each person on a call, through any of their accounts."""
+    accounts = t.usersv2.where(F.col("rrhh_id").isNotNull()).select(
+        F.col("id").alias("user_id"), F.col("rrhh_id").alias("person_id"))
+    return handled_calls(t.calls, t.transfers).join(accounts, "user_id").select(
+        "person_id", "call_id", F.col("start").alias("a"), F.coalesce(F.col("end"), _day_end(F.col("start"))).alias("b"))
+
+
 def activity_intervals(t, as_of=DEFAULT_AS_OF) -> DataFrame:
     """``(person_id, kind, label, a, b)``: every activity interval, cut at ``as_of``.
 
@@ -129,11 +59,7 @@ def activity_intervals(t, as_of=DEFAULT_AS_OF) -> DataFrame:
     clock records and shifts through the shift's person.
     """
     now = instant(as_of)
-    accounts = t.usersv2.where(F.col("rrhh_id").isNotNull()).select(
-        F.col("id").alias("user_id"), F.col("rrhh_id").alias("person_id"))
-    calls = (handled_calls(t.calls, t.transfers).join(accounts, "user_id")
-             .select("person_id", F.lit("call").alias("kind"), F.lit(None).cast("string").alias("label"),
-                     F.col("start").alias("a"), F.coalesce(F.col("end"), _day_end(F.col("start"))).alias("b")))
+    calls = person_calls(t).select("person_id", F.lit("call").alias("kind"), F.lit(None).cast("string").alias("label"), "a", "b")
     shifts = t.schedule.select(F.col("id").alias("schedule_id"), F.col("user_id").alias("person_id"))
     records = (with_record_times(t.ciu.distinct()).join(shift_types(t.schedule_types), "schedule_type_id")
                .join(shifts, "schedule_id")
@@ -172,32 +98,29 @@ def pause_labels(schedule_types: DataFrame) -> list[str]:
     return sorted(r.name for r in rows)
 
 
-def state_segments(intervals: DataFrame, labels: Sequence[str], slice_minutes: int = 60,
-                   steps: _Steps | None = None) -> DataFrame:
+def state_segments(intervals: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Elementary segments ``[at, until)`` per person and day with the open count of each kind.
 
     Pause kinds are tracked separately (one open count and one latest start per
     kind in ``labels``), so a segment inside overlapping pauses shows, among the
     kinds open, the one whose latest start is most recent.
     """
-    steps = steps or _Steps()
-    cut = steps.stage(_by_day(intervals), "intervals")
     pause_cols = [f"_p{i}" for i in range(len(labels))]
     start_cols = [f"_s{i}" for i in range(len(labels))]
     is_start = F.col("_d") == 1
-    events = (cut.select("person_id", "day", "kind", "label", F.col("a").alias("at"), F.lit(1).alias("_d"))
-              .unionByName(cut.select("person_id", "day", "kind", "label", F.col("b").alias("at"),
-                                      F.lit(-1).alias("_d"))))
+    events = (_by_day(intervals).repartition(*_DAY)
+              .select(*_DAY, "kind", "label", F.explode(F.array(
+                  F.struct(F.col("a").alias("at"), F.lit(1).alias("_d")), F.struct(F.col("b").alias("at"), F.lit(-1).alias("_d")))).alias("e"))
+              .select(*_DAY, "kind", "label", "e.*"))
     sums = [F.sum(F.when(F.col("kind") == k, F.col("_d")).otherwise(F.lit(0))).alias(k) for k in KINDS]
     sums += [F.sum(F.when((F.col("kind") == "pause") & (F.col("label") == label), F.col("_d"))
                    .otherwise(F.lit(0))).alias(p) for label, p in zip(labels, pause_cols)]
     starts = [F.max(F.when((F.col("kind") == "pause") & (F.col("label") == label) & is_start, F.col("at")))
               .alias(s) for label, s in zip(labels, start_cols)]
-    points = events.groupBy("person_id", "day", "at").agg(*sums, *starts)
-    group = ["person_id", "day"]
-    counted = sliced_running_sums(points, group, "at", [*KINDS, *pause_cols], slice_minutes, steps=steps)
-    carried = sliced_carry_last(counted, group, "at", start_cols, steps=steps) if labels else counted
-    bounded = sliced_neighbour(carried, group, "at", "at", "until", forward=True, steps=steps)
+    in_order = Window.partitionBy(*_DAY).orderBy("at")
+    bounded = events.groupBy(*_DAY, "at").agg(*sums, *starts).select(
+        *_DAY, "at", F.lead("at").over(in_order).alias("until"), *[F.sum(c).over(in_order).alias(f"{c}_open") for c in (*KINDS, *pause_cols)],
+        *[F.last(c, ignorenulls=True).over(in_order).alias(f"{c}_last") for c in start_cols])
     latest_open = F.array_max(F.array(*[F.when(F.col(f"{p}_open") > 0, F.struct(F.col(f"{s}_last").alias("t"),
                                                                          F.lit(label).alias("k")))
                                for label, p, s in zip(labels, pause_cols, start_cols)])) if labels else None
@@ -208,21 +131,16 @@ def state_segments(intervals: DataFrame, labels: Sequence[str], slice_minutes: i
     kind = (F.when((F.col("call_open") == 0) & (F.col("pause_open") > 0), latest_open.getField("k"))
             if labels else F.lit(None).cast("string"))
     return (bounded.where(F.col("until").isNotNull())
-            .select("person_id", "day", "at", "until", "_slice", *[f"{k}_open" for k in KINDS],
+            .select("person_id", "day", "at", "until", *[f"{k}_open" for k in KINDS],
                     state.alias("state"), kind.alias("pause_kind")))
 
 
-def spells_from_segments(segments: DataFrame, steps: _Steps | None = None) -> DataFrame:
+def spells_from_segments(segments: DataFrame) -> DataFrame:
     """Merge consecutive segments with the same state and pause kind into spells."""
-    steps = steps or _Steps()
-    group = ["person_id", "day"]
-    keyed = segments.withColumn("_key", F.concat_ws("|", F.coalesce(F.col("state"), F.lit("-")),
-                                                    F.coalesce(F.col("pause_kind"), F.lit("-"))))
-    with_prev = sliced_neighbour(keyed, group, "at", "_key", "_prev_key", forward=False, steps=steps)
-    with_prev_end = sliced_neighbour(with_prev, group, "at", "until", "_prev_until", forward=False, steps=steps)
-    starts = with_prev_end.withColumn(
-        "_new", (~F.col("_key").eqNullSafe(F.col("_prev_key")) | (F.col("_prev_until") != F.col("at"))).cast("int"))
-    numbered = sliced_running_sums(starts.drop("_slice"), group, "at", ["_new"], steps=steps)
+    group, in_order = list(_DAY), Window.partitionBy(*_DAY).orderBy("at")
+    goes_on = (F.col("state").eqNullSafe(F.lag("state").over(in_order)) & F.col("pause_kind").eqNullSafe(F.lag("pause_kind").over(in_order))
+               & F.col("at").eqNullSafe(F.lag("until").over(in_order)))
+    numbered = segments.withColumn("_new", (~goes_on).cast("int")).withColumn("_new_open", F.sum("_new").over(in_order))
     return (numbered.where(F.col("state").isNotNull())
             .groupBy(*group, F.col("_new_open").alias("spell"))
             .agg(F.first("state").alias("state"), F.first("pause_kind").alias("pause_kind"),
@@ -234,20 +152,18 @@ def spells_from_segments(segments: DataFrame, steps: _Steps | None = None) -> Da
                     (F.col("_us") / F.lit(1_000_000.0)).alias("seconds")))
 
 
-def agent_state_intervals(t, as_of=DEFAULT_AS_OF, slice_minutes: int = 60) -> DataFrame:
+def agent_state_intervals(t, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per person and day, the spells of state (on_call, paused with its kind, available, offline)."""
-    steps = _Steps()
-    segments = state_segments(activity_intervals(t, as_of), pause_labels(t.schedule_types), slice_minutes, steps)
-    return spells_from_segments(segments, steps)
+    return spells_from_segments(state_segments(activity_intervals(t, as_of), pause_labels(t.schedule_types)))
 
 
-def occupancy_daily(t, as_of=DEFAULT_AS_OF, slice_minutes: int = 60) -> DataFrame:
+def occupancy_daily(t, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per person and day: clocked time, pauses within it, talk time within it, and occupancy.
 
     Occupancy is talk time while clocked in divided by clocked time less pauses
     (pauses overlapping a call count as talk); NULL when that is not positive.
     """
-    segments = state_segments(activity_intervals(t, as_of), pause_labels(t.schedule_types), slice_minutes)
+    segments = state_segments(activity_intervals(t, as_of), pause_labels(t.schedule_types))
     length = F.timestamp_diff("MICROSECOND", F.col("at"), F.col("until")) / F.lit(1_000_000.0)
     clocked = F.col("work_open") > 0
 
@@ -262,3 +178,55 @@ def occupancy_daily(t, as_of=DEFAULT_AS_OF, slice_minutes: int = 60) -> DataFram
     return (daily.where(F.col("clocked_seconds") > 0)
             .select("person_id", "day", "clocked_seconds", "pause_seconds", "talk_seconds",
                     F.when(net > 0, F.col("talk_seconds") / net).alias("occupancy")))
+
+
+# --- reports on the timelines ---------------------------------------------------------
+
+def staffing_outlook(t, as_of=DEFAULT_AS_OF, minutes: int = 15, days: int = 7) -> DataFrame:
+    """For each interval of the day after ``as_of``: people planned, and how many are usually on a call or paused then.
+
+    The usual numbers are means over the ``days`` days before that of ``as_of``. A spell is shared out over the intervals
+    it crosses, so they count people by the time they spend. ``spare`` is what remains of those planned.
+    """
+    today = F.to_date(instant(as_of))
+    step, first = F.expr(f"INTERVAL {minutes} MINUTES"), F.date_add(today, 1).cast("timestamp_ntz")
+    slots = t.usersv2.sparkSession.range(24 * 60 // minutes).select(
+        F.col("id").alias("slot"), (first + F.make_dt_interval(mins=F.col("id").cast("int") * minutes)).alias("interval_start"))
+
+    def slot(at: Column) -> Column:
+        return F.floor((F.hour(at) * 60 + F.minute(at)) / minutes)
+
+    last = first + F.expr("INTERVAL 1 DAY") - step
+    shifts = planned_shifts(t.schedule).where((F.col("started_at") <= last) & (F.col("ended_at") >= first) & (F.col("ended_at") >= F.col("started_at")))
+    planned = (shifts.select("person_id", F.explode(F.sequence(
+        floor_to_minutes(F.greatest("started_at", first), minutes), F.least("ended_at", last), step)).alias("at"), "started_at")
+        .where(F.col("at") >= F.col("started_at")).select("person_id", slot(F.col("at")).alias("slot")).distinct()
+        .groupBy("slot").agg(F.count(F.lit(1)).alias("planned")))
+    spells = agent_state_intervals(t, as_of).where(F.col("state").isin("on_call", "paused") & (F.col("day") < today) & (F.col("day") >= F.date_sub(today, days)))
+    parts = spells.select("state", "spell_start", "spell_end", F.explode(F.sequence(
+        floor_to_minutes(F.col("spell_start"), minutes), F.col("spell_end") - F.expr("INTERVAL 1 MICROSECOND"), step)).alias("at"))
+    length = F.timestamp_diff("MICROSECOND", F.greatest("at", "spell_start"), F.least(F.col("at") + step, "spell_end"))
+    usual = parts.groupBy(slot(F.col("at")).alias("slot")).agg(
+        *[(F.sum(F.when(F.col("state") == state, length).otherwise(0)) / (days * minutes * 60 * 1_000_000.0)).alias(state) for state in ("on_call", "paused")])
+    return (slots.join(planned, "slot", "left").join(usual, "slot", "left").na.fill(0)
+            .select("interval_start", "planned", "on_call", "paused", (F.col("planned") - F.col("on_call") - F.col("paused")).alias("spare")))
+
+
+def pause_call_overlaps(t, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Pauses during which their person was on a call, with the number of calls and the time within them.
+
+    Calls at the same time count once in ``call_seconds``. Pauses and calls meet by person and day.
+    """
+    def by_day(rows: DataFrame, a: str, b: str) -> DataFrame:
+        return rows.withColumn("day", F.explode(F.sequence(F.to_date(a), F.to_date(b))))
+
+    pause = ["person_id", "schedule_id", "schedule_type_id", "pause_type", "created_at", "started_at", "ended_at"]
+    pauses = completed_pauses(t.ciu, t.schedule_types, t.schedule).withColumnRenamed("type_name", "pause_type").select(*pause)
+    calls = person_calls(t).withColumn("b", F.least("b", instant(as_of))).where("b > a")
+    shared = (by_day(pauses, "started_at", "ended_at").join(by_day(calls, "a", "b"), list(_DAY))
+              .where("a < ended_at AND b > started_at AND ended_at > started_at")
+              .select(*pause, "call_id", F.greatest("a", "started_at").alias("a"), F.least("b", "ended_at").alias("b")).distinct())
+    earlier = Window.partitionBy(*pause).orderBy("a", "b").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = F.greatest(F.col("a"), F.coalesce(F.max("b").over(earlier), F.col("a")))     # not yet covered by other calls
+    return (shared.withColumn("us", F.greatest(F.timestamp_diff("MICROSECOND", fresh, F.col("b")), F.lit(0)))
+            .groupBy(*pause).agg(F.size(F.collect_set("call_id")).cast("long").alias("calls"), (F.sum("us") / 1_000_000.0).alias("call_seconds")))

@@ -74,18 +74,23 @@ LEFT JOIN candidates p ON s.user_id = p.id
 """
 
 
-def pause_time_daily(ciu: DataFrame, schedule_types: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Per person, start day and pause label: completed pauses, their total and longest length."""
+def completed_pauses(ciu: DataFrame, schedule_types: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Closed pause records with valid times, each once, with their person and the label of their kind."""
     types = shift_types(schedule_types).where(~label_is(F.col("type_name"), WORKING_SHIFT_LABEL))
     shifts = schedule.select(F.col("id").alias("schedule_id"), F.col("user_id").alias("person_id"))
     closed = ciu.where(F.col("date_end").isNotNull() & F.col("hour_end").isNotNull()).distinct()
-    pauses = (with_record_times(closed)
-              .where(F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
-                     & (F.col("ended_at") >= F.col("started_at")))
-              .join(types, "schedule_type_id")
-              .join(shifts, "schedule_id")
-              .where(F.col("person_id").isNotNull())
-              .withColumn("seconds", F.timestamp_diff("SECOND", F.col("started_at"), F.col("ended_at"))))
+    return (with_record_times(closed)
+            .where(F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
+                   & (F.col("ended_at") >= F.col("started_at")))
+            .join(types, "schedule_type_id")
+            .join(shifts, "schedule_id")
+            .where(F.col("person_id").isNotNull()))
+
+
+def pause_time_daily(ciu: DataFrame, schedule_types: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Per person, start day and pause label: completed pauses, their total and longest length."""
+    pauses = completed_pauses(ciu, schedule_types, schedule).withColumn(
+        "seconds", F.timestamp_diff("SECOND", F.col("started_at"), F.col("ended_at")))
     return (pauses.groupBy("person_id", F.col("date_start").alias("day"), F.col("type_name").alias("pause_type"))
             .agg(F.count(F.lit(1)).alias("pauses"),
                  F.sum("seconds").cast("long").alias("pause_seconds"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from switchboard.config import DEFAULT_AS_OF
+from switchboard.operators import callers as K
 from switchboard.operators import calls as C
 from switchboard.sources.parquet import load_tables
 
@@ -75,3 +76,11 @@ def approx_active_agents_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def call_volume_forecast(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return C.call_volume_forecast(load_tables(spark, root).calls, as_of)
+
+
+def contact_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return K.contact_episodes(load_tables(spark, root).calls)
+
+
+def first_contact_resolution(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return K.first_contact_resolution(load_tables(spark, root).calls, as_of)

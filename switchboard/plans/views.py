@@ -10,9 +10,10 @@ from switchboard.config import DEFAULT_AS_OF
 from switchboard.operators import board as B
 from switchboard.operators import history as H
 from switchboard.operators import identity as I
+from switchboard.operators import logins as L
 from switchboard.operators import timeline as TL
 from switchboard.operators import views as V
-from switchboard.sources.parquet import load_tables
+from switchboard.sources.parquet import load_tables, read_table
 from switchboard.sources.schemas import TABLES
 
 
@@ -60,3 +61,22 @@ def agent_state_intervals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
 
 def occupancy_daily(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return TL.occupancy_daily(load_tables(spark, root), as_of)
+
+
+def staffing_outlook(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return TL.staffing_outlook(load_tables(spark, root), as_of)
+
+
+def pause_call_overlaps(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return TL.pause_call_overlaps(load_tables(spark, root), as_of)
+
+
+def account_link_repair(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return I.account_link_repair(t.usersv2, t.candidates)
+
+
+def login_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Log-in spells of the day after the extract was taken, from the change feeds beside it."""
+    t = load_tables(spark, root)
+    return L.login_sessions(t.usersv2, read_table(spark, root, "account_changes"), t.calls, read_table(spark, root, "call_changes"))

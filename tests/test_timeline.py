@@ -51,13 +51,12 @@ def brute_force_spells(intervals):
     return spells
 
 
-@pytest.mark.parametrize("slice_minutes", [5, 60])
-def test_spells_match_a_direct_sweep(spark, data_root, slice_minutes):
-    t = load_tables(spark, f"{data_root}/sf0.001")
+@pytest.mark.parametrize("extract", ["sf0.001", "odd"])
+def test_spells_match_a_direct_sweep(spark, data_root, extract):
+    t = load_tables(spark, f"{data_root}/{extract}")
     intervals = activity_intervals(t, AS_OF)
     got = {(r.person_id, r.day, r.state, r.pause_kind, r.spell_start, r.spell_end)
-           for r in spells_from_segments(state_segments(intervals, pause_labels(t.schedule_types),
-                                                        slice_minutes)).collect()}
+           for r in spells_from_segments(state_segments(intervals, pause_labels(t.schedule_types))).collect()}
     want = brute_force_spells(intervals.collect())
     assert got == want
 
