@@ -230,3 +230,33 @@ def pause_call_overlaps(t, as_of=DEFAULT_AS_OF) -> DataFrame:
     fresh = F.greatest(F.col("a"), F.coalesce(F.max("b").over(earlier), F.col("a")))     # not yet covered by other calls
     return (shared.withColumn("us", F.greatest(F.timestamp_diff("MICROSECOND", fresh, F.col("b")), F.lit(0)))
             .groupBy(*pause).agg(F.size(F.collect_set("call_id")).cast("long").alias("calls"), (F.sum("us") / 1_000_000.0).alias("call_seconds")))
+
+
+_HOUR_RE = "'([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'"
+
+PAUSE_CALL_OVERLAPS_SQL = f"""
+WITH records AS (
+  SELECT DISTINCT * FROM ciu WHERE regexp_full_match(hour_start, {_HOUR_RE}) AND regexp_full_match(hour_end, {_HOUR_RE})
+), pauses AS (
+  SELECT s.user_id AS person_id, r.schedule_id, r.schedule_type_id, st.name AS pause_type, r.created_at,
+         r.date_start + CAST(r.hour_start AS TIME) AS started_at, r.date_end + CAST(r.hour_end AS TIME) AS ended_at
+  FROM records r JOIN schedule_types st ON r.schedule_type_id = st.id JOIN schedule s ON r.schedule_id = s.id
+  WHERE lower(strip_accents(st.name)) <> 'jornada laboral' AND s.user_id IS NOT NULL
+), handled AS (
+  SELECT id, user_id, start, "end" FROM calls
+  UNION SELECT c.id, t.user_id, c.start, c."end" FROM transfers t JOIN calls c ON t.call_id = c.id
+), talks AS (
+  SELECT DISTINCT u.rrhh_id AS person_id, h.id, h.start AS a,
+         least(coalesce(h."end", CAST(h.start AS DATE) + INTERVAL 1 DAY), TIMESTAMP '2024-01-15 18:00:00') AS b
+  FROM handled h JOIN usersv2 u ON h.user_id = u.id
+), shared AS (
+  SELECT p.*, t.id, greatest(t.a, started_at) AS a, least(t.b, ended_at) AS b
+  FROM pauses p JOIN talks t ON p.person_id = t.person_id AND t.a < ended_at AND t.b > started_at AND t.b > t.a AND ended_at > started_at
+), fresh AS (
+  SELECT *, greatest(a, coalesce(max(b) OVER (PARTITION BY schedule_id, schedule_type_id, created_at, started_at, ended_at
+                                              ORDER BY a, b, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), a)) AS since FROM shared
+)
+SELECT person_id, schedule_id, schedule_type_id, pause_type, created_at, started_at, ended_at, count(DISTINCT id) AS calls,
+       sum(greatest(0, datediff('microsecond', since, b))) / 1e6 AS call_seconds
+FROM fresh GROUP BY ALL
+"""

@@ -3,7 +3,7 @@ small extract full of NULLs, repeated rows and repeated keys."""
 
 import pytest
 
-from switchboard.operators import board, callers, calls, identity, quality, relations, views, workforce
+from switchboard.operators import board, callers, calls, identity, quality, relations, timeline, views, workforce
 from switchboard.plans import calls as C
 from switchboard.plans import live as L
 from switchboard.plans import quality as Q
@@ -45,6 +45,7 @@ JOBS = {
     "longest_calls_now": (C.longest_calls_now, calls.LONGEST_CALLS_NOW_SQL),
     "contact_episodes": (C.contact_episodes, callers.CONTACT_EPISODES_SQL),
     "first_contact_resolution": (C.first_contact_resolution, callers.FIRST_CONTACT_RESOLUTION_SQL),
+    "pause_call_overlaps": (V.pause_call_overlaps, timeline.PAUSE_CALL_OVERLAPS_SQL),
     "account_link_repair": (V.account_link_repair, identity.ACCOUNT_LINK_REPAIR_SQL),
     "clock_record_facts": (W.clock_record_facts, workforce.CLOCK_RECORD_FACTS_SQL),
     "pause_time_daily": (W.pause_time_daily, workforce.PAUSE_TIME_DAILY_SQL),
