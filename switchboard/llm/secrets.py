@@ -1,11 +1,17 @@
 """Secrets left in texts: passwords, keys and tokens.
 
 Three patterns find what gives itself away by its form: an assignment to a telling name, an access
-key id and long hexadecimal runs. Others only show by what they are assigned to, so statements of
-source code and configuration files are read as pairs of a name and a literal: ``name = "x"``,
-``name: x``, ``"name" => 'x'``, ``name := x``. A name may also be given another name; literals are
-followed through such constants to every name that they reach. A literal counts as a secret if one
-of those names is sensitive and the literal looks random enough, for its length, for that name.
+key id and long hexadecimal runs. Others only show by what they are assigned to, so source code and
+configuration files are read as pairs of a name and a literal:
+
+* ``name = "x"``, ``name: x``, ``"name" => 'x'``, ``name := x`` and ``--name=x``,
+* with a type, ``name: str = "x"``, and by key, ``env["name"] = "x"``,
+* in XML, ``<add key="name" value="x"/>`` and ``<name>x</name>``.
+
+Literals may have a prefix, escaped or triple quotes, and parts joined by ``+``. A name may also be given
+another name; literals are followed through such constants to every name that they reach. A literal counts
+as a secret if one of those names is sensitive and the literal looks random enough, for its length, for that
+name. The time that this takes grows in proportion to the text, whatever the text is.
 """
 
 from __future__ import annotations
@@ -15,6 +21,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +35,14 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_ASSIGNED, LEAST_ACCESS = 12, 18
 KINDS = ("assign", "access", "hex", "named")
 
-# One statement: a name, perhaps quoted, an assignment sign, and a quoted literal or a bare word.
-STATEMENT = re.compile(r"""([A-Za-z_][\w.-]*)["']?[\x20\t]*(?::=|=>|[:=])[\x20\t]*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;(){}\[\]]+))""", re.A)
+# A name, perhaps quoted or in brackets and with a type, and an assignment sign. Names are taken whole, so that a long run
+# of letters is read once.
+STATEMENT = re.compile(r"""(?<![\w$.-])([\w$.-]++)["'`\]]*+[\x20\t]*+(?::[\x20\t]*+[\w.<>\[\]|?]++[\x20\t]*+(?==))?(?::=|=>|[:=])[\x20\t]*+""", re.A)
+STRING = re.compile(r"""(?:[fFrRbBuU]{1,2}(?=["']))?(?:\"{3}([\s\S]*?)\"{3}|'{3}([\s\S]*?)'{3}"""
+                    r"""|"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|`([^`\n]*+)`)""")
+JOINED = re.compile(r"\s*+\+\s*+")
+BARE = re.compile(r"""[^\s"'`,;(){}\[\]<>]++""")
+ELEMENT = re.compile(r"<([\w.:-]++)>([^<>\n]++)</", re.A)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+", re.A)
 
 # How random, from 0 to 1, a literal must look to be a secret, by the words of the name that it reaches. After
@@ -37,6 +50,7 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+", re.A)
 LEAST_RANDOM = {**dict.fromkeys(("password", "passwd", "passphrase", "pwd", "secret"), 0.45),
                 **dict.fromkeys(("credential", "credentials", "token", "apikey", "auth"), 0.55),
                 **dict.fromkeys(("key", "signature"), 0.65)}
+SENSITIVE = re.compile("|".join(LEAST_RANDOM), re.I)
 # Letters that read like a word: with vowels, and hardly ever four consonants in a row.
 SPOKEN = re.compile(r"(?=.*[aeiou])(?!.*(?!ngth|ghts)[^aeiouy]{4})", re.I)
 
@@ -66,26 +80,58 @@ def randomness(literal: str) -> float:
     return bits / math.log2(min(len(literal), alphabet)) * (1 - spoken / len(literal)) * (1.0 if re.search("[A-Za-z]", literal) else 0.5)
 
 
+@dataclass(slots=True)
+class Pair:
+    """A name and the literal or the other name that it is given."""
+
+    name: str
+    spans: list[tuple[int, int]]      # of the literal, or of its parts if it is joined from several
+    other: str | None = None          # a word without quotes, which may be a constant
+
+
+def pairs_of(text: str) -> list[Pair]:
+    """All assignments of a text in order."""
+    pairs, at, end = [], 0, 0
+    while statement := STATEMENT.search(text, at):
+        pair, at = Pair(statement[1], []), statement.end()
+        while string := STRING.match(text, at):
+            pair.spans.append(string.span(string.lastindex))
+            at = string.end()
+            if not (joined := JOINED.match(text, at)):
+                break
+            at = joined.end()
+        if not pair.spans:
+            if not (word := BARE.match(text, at)):
+                continue
+            pair.spans, pair.other, at = [word.span()], word[0], word.end()
+        if pair.name == "value" and pairs and pairs[-1].name in ("key", "name", "id") and not re.search("[>\n]", text[end:statement.start()]):
+            pair.name = text[slice(*pairs[-1].spans[0])]
+        pairs.append(pair)
+        end = at
+    elements = [Pair(m[1], [m.span(2)], m[2]) for m in ELEMENT.finditer(text)]
+    return sorted(pairs + elements, key=lambda p: p.spans[0]) if elements else pairs
+
+
 def named_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, also through constants, wherever in the text these are defined."""
-    pairs = [(m[1], m.span(2 if m[2] else 3 if m[3] else 4), m[4]) for m in STATEMENT.finditer(text)]
-    if not any(least_random(name) for name, _, _ in pairs):
+    if not SENSITIVE.search(text):
         return []
+    pairs = pairs_of(text)
     defined: dict[str, list[int]] = {}
-    for i, (name, _, _) in enumerate(pairs):
-        defined.setdefault(name, []).append(i)
-    reached: dict[int, tuple[int, int]] = {}
+    for i, pair in enumerate(pairs):
+        defined.setdefault(pair.name, []).append(i)
+    reached: dict[int, int] = {}
     found = set()
-    for i, (name, _, _) in enumerate(pairs):
+    for i, pair in enumerate(pairs):
         way, at = {}, i
         while at not in reached and at not in way:
             way[at] = True
-            if places := defined.get(pairs[at][2]):  # the last definition before this place, or else the first after it
+            if places := defined.get(pairs[at].other):  # the last definition before this place, or else the first after it
                 at = places[max(0, bisect_left(places, at) - 1)]
-        span = reached.get(at, pairs[at][1])
-        reached.update(dict.fromkeys(way, span))
-        if (least := least_random(name)) and randomness(text[slice(*span)]) >= least:
-            found.add(span)
+        source = reached.get(at, at)
+        reached.update(dict.fromkeys(way, source))
+        if (least := least_random(pair.name)) and randomness("".join(text[a:b] for a, b in pairs[source].spans)) >= least:
+            found.update(span for span in pairs[source].spans if span[0] < span[1])
     return sorted(found)
 
 
