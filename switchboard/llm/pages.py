@@ -3,7 +3,8 @@
 Pages of one host are written by one template. Its tokens are the structural elements of a page (a
 container such as ``article`` or ``div class="post"``, by its path from the root) and blocks of text.
 
-* Text that recurs on most pages of a host belongs to the template, whatever its container is called.
+* Text that recurs on most pages of a host belongs to the template, whatever its container is called, unless it
+  stands among an article's own text.
 * Class names that stand on few pages of a host say something about the page, so paths leave them out.
 * Elements that occur equally often on each page have equal occurrence vectors and form an equivalence
   class. Classes whose elements stand once on each of their pages are valid. They nest: the class of
@@ -33,9 +34,9 @@ from pyspark.sql import functions as F
 from switchboard.llm.tables import read_corpus
 from switchboard.session import stage
 
-# Markup: comments, elements whose content is no text, and tags.
+# Markup: comments, elements whose content is no text, and tags. A tag that isn't closed before the next one is text.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"""
-                    r"""|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
+                    r"""|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "nav", "aside", "header", "footer", "form", "table", "ul", "ol", "dl"}
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "pre", "blockquote", "figure",
@@ -203,18 +204,21 @@ def main_slots(pages: DataFrame) -> DataFrame:
 
 
 def text_in(text: str, slots: set[str], names: set[int], texts: set[int]) -> str:
-    """The article of a page: its blocks within the innermost of ``slots`` that it has, without the template's ``texts``.
+    """The article of a page: its blocks within the innermost of ``slots`` that it has, without notices of the template.
 
-    If that leaves nothing, the template's texts count too, and then what lies outside the slot.
+    A notice is a container that holds nothing but the template's ``texts``. Headings and the like that articles of a
+    host share stand beside text of their own, or right in the slot, and stay. If nothing is left, the template's texts
+    count too, and then what lies outside the slot.
     """
     page = Page(text)
     blocks = page.article_blocks()
     paths = page.paths(names)
     slot = max((p for p in paths if p in slots), key=lambda p: p.count("/"), default="")
+    own = page.sizes([(i, t) for i, t in blocks if digest(t) not in texts])
     inside = [(i, t) for i, t in blocks if f"{paths[i]}/".startswith(f"{slot}/")]
     for some in (inside, blocks):
-        if own := [t for _, t in some if digest(t) not in texts] or [t for _, t in some]:
-            return "\n\n".join(own)
+        if kept := [t for i, t in some if own[i] or slot and paths[i] == slot] or [t for _, t in some]:
+            return "\n\n".join(kept)
     return ""
 
 
