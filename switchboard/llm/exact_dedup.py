@@ -1,9 +1,10 @@
 """Exact duplicates, found with a Bloom filter so that only rows that may be copies are shuffled.
 
-The first pass counts 64-bit hashes of the texts (a few bytes per document move, never the text)
-and keeps those that occur more than once in a Bloom filter of fixed size. The second pass tests
-every row against the filter where it lies: rows that it rules out have no copy and pass straight
-through; the others are grouped by their SHA-256. False positives only cost a shuffled row.
+The first pass puts every text into a filter of ``PLACES`` places and counts them: each task adds up its
+own part, and only these counts are merged, no text or hash. Places that were hit more than once make up
+the filter, one bit each. The second pass tests every row against it where it lies: rows that it rules out
+have no copy and pass straight through; the others are grouped by their SHA-256. False positives only cost
+a shuffled row, so a corpus that overfills the filter gives the same result.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from switchboard.llm.bloom import bloom_filter, with_membership
 from switchboard.llm.tables import read_corpus
 
+PLACES = 1 << 26      # bits of the filter: at most a million rows of 16 bytes, which can be broadcast at any scale
+
 EXACT_COPIES_SQL = """
 SELECT doc_id, max(doc_id) OVER w AS keep_id, count(*) OVER w AS group_size,
        doc_id = max(doc_id) OVER w AS kept, sha256(coalesce(text, '')) AS text_sha256
@@ -23,9 +25,11 @@ FROM documents WINDOW w AS (PARTITION BY sha256(coalesce(text, '')))
 
 def mark_possible_copies(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``_maybe``: false only where no other row has the same text. No text may be null."""
-    hashed = docs.withColumn("_h", F.xxhash64(text))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_h")
-    return with_membership(hashed, "_h", bloom_filter(repeated), "_maybe").drop("_h")
+    place = F.pmod(F.xxhash64(text), F.lit(PLACES)).cast("int").alias("_place")
+    repeated = docs.select(place).groupBy("_place").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    held = repeated.groupBy(F.expr("_place div 64").alias("_word")).agg(F.bit_or(F.expr("shiftleft(1L, _place % 64)")).alias("_set"))
+    return (docs.withColumn("_place", place).withColumn("_word", F.expr("_place div 64")).join(F.broadcast(held), "_word", "left")
+            .withColumn("_maybe", F.expr("coalesce(getbit(_set, _place % 64) = 1, false)")).drop("_place", "_word", "_set"))
 
 
 def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
