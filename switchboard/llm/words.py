@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = b" \t\n\v\f\r"
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(SPACES)] = True
@@ -49,7 +49,7 @@ def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
 def power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse.
 
-    Those for a slice of usual size, 16 MB, stay in memory; longer ones, for a single long text, don't.
+    Those for a slice of usual size, 4 MB, stay in memory; longer ones, for a single long text, don't.
     """
     if n > SLICE_BYTES + 2:
         return _powers(_BASE, n), _powers(_INVERSE, n)

@@ -174,7 +174,7 @@ def test_articles_keep_the_headings_that_they_share(spark, count):
 
 def test_long_texts_leave_no_large_tables_behind():
     words.words_of(pa.array(["x y " * 2_000_000]))
-    assert sum(t.nbytes for t in words._usual_powers()) < 20 << 20
+    assert sum(t.nbytes for t in words._usual_powers()) < 5 << 20
 
 
 def test_a_full_filter_changes_no_result(spark, corpus, monkeypatch):
