@@ -65,8 +65,9 @@ def stream_last_activity(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
 
 
 def stream_calls_per_interval(spark: SparkSession, root: str, table: str = "calls_per_interval_live") -> DataFrame:
+    """Arrivals per campaign and interval; calls may come up to two days late."""
     _finish(CT.start_calls_per_interval(spark, root, _run_folder(spark, "calls_per_interval"), table,
-                                        trigger=RUN_TO_END, reset=True))
+                                        lateness="3 days", trigger=RUN_TO_END, reset=True))
     return spark.table(table)
 
 

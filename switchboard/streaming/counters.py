@@ -26,24 +26,27 @@ OPEN_CALLS_SCHEMA = T.StructType([
     T.StructField("dialer_calls", T.LongType()), T.StructField("oldest_start", T.TimestampNTZType())])
 
 
-def interval_counts(calls: DataFrame, minutes: int = 15, lateness: str = "3 days") -> DataFrame:
+def interval_counts(calls: DataFrame, minutes: int = 15, lateness: str | None = None) -> DataFrame:
     """Streaming counts per campaign and interval.
 
-    The watermark trails the latest start by ``lateness``: rows later than that
-    could be dropped, so it must exceed the worst delivery delay; intervals
-    older than it are finished and leave the state store.  Distinct accounts are
-    kept as a set per interval (bounded by the accounts active in it).
+    With ``lateness`` (such as ``"3 days"``), intervals that far behind the latest one are finished and leave the
+    state store, and rows that arrive later still are dropped: it must exceed the worst delivery delay. Without it
+    every late row counts, and the store keeps all intervals. Distinct accounts are kept as a set per interval,
+    bounded by the accounts active in it.
     """
-    return (calls.withColumn("_event_time", F.col("start").cast("timestamp"))
-            .withWatermark("_event_time", lateness)
-            .groupBy("campaign_id", floor_to_minutes(F.col("start"), minutes).alias("interval_start"))
+    timed = calls.withColumn("_interval", floor_to_minutes(F.col("start"), minutes).cast("timestamp"))
+    if lateness:    # on the grouping column itself, as only that lets finished groups go
+        timed = timed.withWatermark("_interval", lateness)
+    return (timed.groupBy("campaign_id", "_interval")
             .agg(F.count(F.lit(1)).alias("calls"),
                  F.count_if(F.col("end").isNull()).alias("open_calls"),
-                 F.size(F.collect_set("user_id")).cast("long").alias("distinct_accounts")))
+                 F.size(F.collect_set("user_id")).cast("long").alias("distinct_accounts"))
+            .select("campaign_id", F.col("_interval").cast("timestamp_ntz").alias("interval_start"),
+                    "calls", "open_calls", "distinct_accounts"))
 
 
 def start_calls_per_interval(spark: SparkSession, source_root: str, work_root: str, table: str, *,
-                             minutes: int = 15, lateness: str = "3 days", trigger: dict | None = None,
+                             minutes: int = 15, lateness: str | None = None, trigger: dict | None = None,
                              reset: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
     work_root = work_root.rstrip("/")
     out_root = f"{work_root}/published/{table}"

@@ -106,6 +106,19 @@ def test_calls_per_interval_accepts_late_rows(spark, data_root, landing):
     assert got.groupBy("campaign_id", "interval_start").count().where("count > 1").count() == 0
 
 
+def test_finished_intervals_leave_the_state(spark, data_root, landing):
+    source = f"{data_root}/sf0.001"
+    work = state_dir(spark, "test_finished", uuid.uuid4().hex)
+    for part in range(4):
+        deliver(source, landing, "calls", part, parts=4, suffix=str(part))
+    query = CT.start_calls_per_interval(spark, str(landing), work, "cpi_finished", lateness="3 days", trigger=TO_END,
+                                        reset=True, max_files_per_trigger=1)
+    finish(query)
+    got = spark.table("cpi_finished")
+    assert rows(got) == rows(calls_per_interval(load_tables(spark, source).calls))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < got.count()
+
+
 def test_clock_ingest_and_alerts_are_exactly_once(spark, data_root, landing):
     source = f"{data_root}/odd"
     ingest = state_dir(spark, "test_ingest", uuid.uuid4().hex)
