@@ -179,9 +179,9 @@ def concurrent_calls_peak(calls: DataFrame, as_of=DEFAULT_AS_OF, slice_minutes:
     spans = (calls.where(F.col("campaign_id").isNotNull())
              .select("campaign_id", day_of(F.col("start")).alias("day"), "start", stop.alias("stop"))
              .where(F.col("stop") > F.col("start")))
-    events = spans.select("campaign_id", "day", F.col("start").alias("ts"), F.lit(1).alias("delta")).unionByName(
-        spans.select("campaign_id", "day", F.col("stop").alias("ts"), F.lit(-1).alias("delta")))
-    events = events.withColumn("slice", floor_to_minutes(F.col("ts"), slice_minutes))
+    both = F.array(F.struct(F.col("start").alias("ts"), F.lit(1).alias("delta")), F.struct(F.col("stop").alias("ts"), F.lit(-1).alias("delta")))
+    events = (spans.select("campaign_id", "day", F.explode(both).alias("event")).select("campaign_id", "day", "event.*")
+              .withColumn("slice", floor_to_minutes(F.col("ts"), slice_minutes)))
 
     group = ["campaign_id", "day"]
     slice_net = events.groupBy(*group, "slice").agg(F.sum("delta").alias("net"))

@@ -104,10 +104,9 @@ FROM {table} r LEFT JOIN (SELECT DISTINCT {key} FROM {target}) k ON r.{column} =
 
 
 def _shared(df: DataFrame, key: str, member: str, count_name: str, ids_name: str) -> DataFrame:
-    return (df.where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias(count_name), F.sort_array(F.collect_list(member)).alias(ids_name))
-            .where(F.col(count_name) >= 2))
+    """Keys held by two or more rows, with the rows' ``member`` values. Most keys are held once, so they are counted first."""
+    shared = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(key).isNotNull() & (F.col(count_name) >= 2))
+    return (df.join(shared, key).groupBy(key, count_name).agg(F.sort_array(F.collect_list(member)).alias(ids_name)))
 
 
 def shared_documents(usersv2: DataFrame) -> DataFrame:
