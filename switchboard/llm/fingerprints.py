@@ -106,7 +106,7 @@ def followed(docs: DataFrame) -> DataFrame:
     closing = heads.select("id", F.coalesce(F.lag("range").over(before), F.max("range").over(Window.partitionBy(F.lit(0)))).alias("range"))
     ends = docs.join(F.broadcast(closing), "id").select("id", "text", "range", F.lit(1).alias("closing"))
     return (ranged.select("id", "text", "range", F.lit(0).alias("closing")).unionByName(ends)
-            .repartition(pieces, "range").sortWithinPartitions("range", "closing", "id").select("id", "text", "closing"))
+            .repartitionById(pieces, F.col("range").cast("int")).sortWithinPartitions("range", "closing", "id").select("id", "text", "closing"))
 
 
 def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
