@@ -196,7 +196,8 @@ def main_slots(pages: DataFrame) -> DataFrame:
     tokens = (pages.select("id", "host", "html", "names", "texts")
               .mapInArrow(describe, "host string, path string, vector long, " + ", ".join(f"{c} long" for c in sums))
               .groupBy("host", "path").agg(F.bit_xor("vector").alias("vector"), *(F.sum(c).alias(c) for c in sums)))
-    fit = tokens.where(f"pages = occurrences AND size > 0 AND size >= {MOST} * whole")
+    # Read twice below; without this, all pages would be parsed twice.
+    fit = stage(tokens.where(f"pages = occurrences AND size > 0 AND size >= {MOST} * whole"), "page-slots")
     # The page itself has the empty path, so the most pages of any path are all pages with text of their own.
     return (fit.join(fit.groupBy("host").agg(F.max("pages").alias("n")), "host").where(f"pages * {LEAST_SHARE} >= n")
             .groupBy("host", "vector").agg(F.max(F.struct(F.expr("size(split(path, '/'))").alias("depth"), "path")).alias("best"))
