@@ -22,6 +22,7 @@ from switchboard.llm.words import text_bytes
 from switchboard.session import stage
 
 BLOCK_SETS = 256
+SPREAD = 16           # tasks that share a crowd's members; a crowd has more members than that
 BLOCK_ELEMENTS = 1 << 15
 
 
@@ -63,13 +64,15 @@ def links_in_crowds(members: DataFrame, percent: int) -> DataFrame:
                .where("all > top.n").select("crowd", F.col("top.group").alias("largest")))
     # Sizes of similar sets differ by at most the ratio, so by one class; the margin absorbs rounding.
     size = F.octet_length("elements") / 8
-    rows = (members.join(largest, "crowd")
-            .select("crowd", "group", "node", "elements", size.alias("size"), (F.col("group") == F.col("largest")).alias("settled"),
+    # What is known of a crowd is repeated for each share of its members, so that no task reads a whole crowd.
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("share")
+    rows = (members.withColumn("share", F.pmod(F.xxhash64("node"), F.lit(SPREAD)).cast("int")).join(largest.select("*", shares), ["crowd", "share"])
+            .select("crowd", "share", "group", "node", "elements", size.alias("size"), (F.col("group") == F.col("largest")).alias("settled"),
                     F.floor(F.log(size) / math.log(100.1 / percent)).alias("class")))
     counts = rows.groupBy("crowd", "class", "settled").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("size") / BLOCK_ELEMENTS)).alias("parts"))
     place = ["crowd", "class", "settled"]
-    blocks = stage(rows.join(counts, place).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    blocks = stage(rows.join(counts.select("*", shares), [*place, "share"]).withColumn("part", F.pmod(F.xxhash64("node", F.lit(1)), "parts"))
                    .groupBy(*place, "part").agg(F.collect_list(F.struct("group", "elements")).alias("sets"))
                    .withColumn("block", F.concat_ws("/", *place, "part")), "blocks")
 
