@@ -18,6 +18,11 @@ Sets that are equal are one node from the start, so copies cost nothing. Sets sh
 are compared pairwise if they are at most ``PAIRWISE``. In larger groups, which near copies of one
 text make, all are compared with the first and the last; this joins most of them, and
 ``crowds`` compares those that it leaves apart. Every candidate is checked on the sets themselves.
+
+Little is moved for this. Signatures meet in packed form, eight bytes for each with its node. Most
+candidates are then ruled out by sketches, which hold for each of ``SKETCH`` parts of the domain whether
+the set has an odd number of elements there: sets differ at least in one element for each part in which
+their sketches do. Only what remains needs the sets.
 """
 
 from __future__ import annotations
@@ -40,6 +45,11 @@ PAIRWISE = 16
 LEAST_IN_PART = 2
 ELEMENT = 0x3C6EF372FE94F82B  # sets signatures of single elements apart from those of parts
 CROWD = 0x5DEECE66D1234567  # sets the names of nodes in crowds apart
+SKETCH = 512
+BUCKET_BITS = 12   # signatures are compared in 4,096 buckets
+MARK_BITS = 40     # of a node, kept beside what is left of a signature
+MARK = (1 << MARK_BITS) - 1
+MARKS_IN_ROW = 1000
 
 
 def shingle_sets(texts: pa.Array, words: int, lower: bool) -> Iterator[np.ndarray]:
@@ -93,43 +103,110 @@ class Signatures:
         return np.concatenate(out)
 
 
+def odd_parts(elements: np.ndarray) -> np.ndarray:
+    """A bit for each of ``SKETCH`` parts of the domain, set where the set has an odd number of elements."""
+    held = np.bincount((elements // np.uint64((1 << 64) // SKETCH)).astype(np.int64), minlength=SKETCH)
+    return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sets(docs: DataFrame, words: int, percent: int, lower: bool) -> DataFrame:
-    """``id, size, node, signatures``; ``node`` is a hash of the whole set, null for an empty one."""
+    """``id, size, node, signatures, sketch``; ``node`` is a hash of the whole set, null for an empty one."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures = Signatures(percent)
         for batch in batches:
-            size, node, own = [], [], []
+            size, node, own, sketch = [], [], [], []
             for elements in shingle_sets(batch.column(1), words, lower):
                 sums = np.append(np.uint64(0), np.cumsum(mix(elements), dtype=np.uint64))
                 size.append(len(elements))
                 node.append(int(signed(mix(sums[-1:] + np.uint64(len(elements))))[0]) if len(elements) else None)
                 own.append(signed(signatures.of(elements, sums)) if len(elements) else [])
+                sketch.append(odd_parts(elements))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(own, pa.list_(pa.int64()))],
-                ["id", "size", "node", "signatures"])
+                [batch.column(0), pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(own, pa.list_(pa.int64())),
+                 pa.array(sketch, pa.list_(pa.int64()))], ["id", "size", "node", "signatures", "sketch"])
+
+    return docs.mapInArrow(describe, "id long, size long, node long, signatures array<long>, sketch array<long>")
+
+
+def meeting_marks(entries: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``marks, low, high``: the marks that share a signature, among all entries of a bucket.
+
+    ``low`` and ``high`` are the ends of a group of more than ``PAIRWISE``, which may take several rows, else null.
+    """
+    entries = np.unique(entries)
+    first = np.flatnonzero(np.append(True, np.diff(entries >> np.uint64(MARK_BITS)) != 0))
+    n = np.diff(np.append(first, len(entries)))
+    marks = (entries & np.uint64(MARK)).view(np.int64)
+
+    def rows(values: np.ndarray, ends: np.ndarray, low: int | None, high: int | None) -> pa.RecordBatch:
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values))
+        return pa.RecordBatch.from_arrays([lists, *(pa.array([end] * len(ends), pa.int64()) for end in (low, high))], ["marks", "low", "high"])
+
+    few = (n > 1) & (n <= PAIRWISE)
+    yield rows(marks[np.repeat(few, n)], np.cumsum(n[few]), None, None)
+    for begin, size in zip(first[n > PAIRWISE], n[n > PAIRWISE], strict=True):
+        group = marks[begin:begin + size]
+        yield rows(group, np.append(np.arange(MARKS_IN_ROW, size, MARKS_IN_ROW), size), int(group[0]), int(group[-1]))
 
-    return docs.mapInArrow(describe, "id long, size long, node long, signatures array<long>")
 
+def _meetings(sets: DataFrame) -> DataFrame:
+    """``marks, low, high`` of all signatures; a mark is the last ``MARK_BITS`` bits of a node.
 
-def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    An entry holds the bits of a signature that follow those of its bucket, and the mark. Signatures that agree
+    in these bits alone make a candidate more, no link.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signature = batch.column(1).flatten().to_numpy().view(np.uint64)
+            node = np.repeat(batch.column(0).to_numpy().view(np.uint64), batch.column(1).value_lengths().to_numpy())
+            bucket = (signature >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16)
+            order = np.argsort(bucket, kind="stable")
+            entries = ((signature << np.uint64(BUCKET_BITS)) & ~np.uint64(MARK) | node & np.uint64(MARK))[order]
+            held, first = np.unique(bucket[order], return_index=True)
+            ends = np.append(first, len(entries)).astype(np.int32) * np.int32(8)
+            packed = pa.Array.from_buffers(pa.binary(), len(held), [None, pa.py_buffer(ends), pa.py_buffer(entries)])
+            yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), packed], ["bucket", "entries"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, parts = None, []
+        for batch in batches:
+            for bucket, entries in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                if bucket != current and parts:
+                    yield from meeting_marks(np.concatenate(parts))
+                    parts = []
+                current = bucket
+                parts.append(np.frombuffer(entries.as_buffer(), np.uint64))
+        if parts:
+            yield from meeting_marks(np.concatenate(parts))
+
+    return (sets.where("node IS NOT NULL").select("node", "signatures").mapInArrow(pack, "bucket int, entries binary")
+            .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, "marks array<long>, low long, high long"))
+
+
+def _candidates(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Distinct pairs ``u < v`` of nodes to compare, and for each node in a large group the group's first node, as ``u, v``."""
-    rows = sets.select(F.explode("signatures").alias("signature"), "node")
-    shared = (rows.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-              .where("low < high").select("signature"))
-    met = with_membership(rows, "signature", bloom_filter(shared), "maybe").where("maybe").select("signature", "node").distinct()
-    met = stage(met, "signatures")
-    groups = met.groupBy("signature").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
-    members = met.join(groups.where("n > 1"), "signature")
-    large = stage(members.where(F.col("n") > PAIRWISE).select("node", "low", "high").distinct(), "large-groups")
-    ends = large.select("node", F.explode(F.array("low", "high")).alias("end"))
-    few = (members.where(F.col("n") <= PAIRWISE).groupBy("signature").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-           .select("nodes").distinct()
-           .select(F.explode(F.expr("flatten(transform(nodes, (u, i) -> transform(slice(nodes, i + 2, size(nodes)), v -> struct(u, v))))")).alias("p"))
+    met = stage(_meetings(sets), "signatures")
+    large = met.where("low IS NOT NULL").select(F.explode("marks").alias("mark"), "low", "high").distinct()
+    ends = large.select("mark", F.explode(F.array("low", "high")).alias("end"))
+    few = (met.where("low IS NULL").select("marks").distinct()
+           .select(F.explode(F.expr("flatten(transform(marks, (u, i) -> transform(slice(marks, i + 2, size(marks)), v -> struct(u, v))))")).alias("p"))
            .select("p.u", "p.v"))
-    pairs = few.unionByName(ends.select(F.least("node", "end").alias("u"), F.greatest("node", "end").alias("v"))
+    pairs = few.unionByName(ends.select(F.least("mark", "end").alias("u"), F.greatest("mark", "end").alias("v"))
                             .where("u < v")).distinct()
-    return stage(pairs, "pairs"), large.select(F.col("node").alias("u"), F.col("low").alias("v"))
+
+    nodes = sets.where("node IS NOT NULL").select(F.col("node").bitwiseAND(F.lit(MARK)).alias("mark"), "node", "size", "sketch").dropDuplicates(["node"])
+
+    def named(end: str, *columns: str) -> DataFrame:
+        return nodes.select(F.col("mark").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("node", *columns)))
+
+    apart = F.expr("aggregate(zip_with(sketch_u, sketch_v, (a, b) -> bit_count(a ^ b)), 0, (n, d) -> n + d)")
+    pairs = (pairs.join(named("u", "size", "sketch"), "u").join(named("v", "size", "sketch"), "v")
+             .where((100 + percent) * apart <= (100 - percent) * (F.col("size_u") + F.col("size_v")))
+             .select(F.least("node_u", "node_v").alias("u"), F.greatest("node_u", "node_v").alias("v")))
+    crowded = (large.select(F.col("mark").alias("u"), F.col("low").alias("v")).distinct().join(named("u"), "u").join(named("v"), "v")
+               .select(F.col("node_u").alias("u"), F.col("node_v").alias("v")))
+    return stage(pairs, "pairs"), stage(crowded, "large-groups")
 
 
 def _elements(nodes: DataFrame, sets: DataFrame, docs: DataFrame, words: int, lower: bool) -> DataFrame:
@@ -199,8 +276,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, lower: b
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sets = stage(_sets(rows, words, percent, lower), "sets")
-    pairs, crowded = _candidates(sets)
-    compared = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    pairs, crowded = _candidates(sets, percent)
+    compared = pairs.unionByName(crowded).select(F.explode(F.array("u", "v")).alias("node")).distinct()
     groups = _groups(pairs, crowded, stage(_elements(compared, sets, rows, words, lower), "shingles"), percent)
     first = (sets.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("first")).join(groups, "node", "left")
              .select("node", "first", F.coalesce("group", "node").alias("group")))

@@ -90,6 +90,15 @@ def test_near_duplicates_in_a_crowd_around_the_limit(spark):
     assert found == dict(enumerate(group))
 
 
+def test_unlike_texts_around_a_common_passage_are_ruled_out_before_their_sets_are_read(spark):
+    passage = " ".join(f"common{k}" for k in range(200))
+    docs = spark.createDataFrame([(i, passage + " " + " ".join(f"own{i}x{k}" for k in range(200))) for i in range(12)], "id long, text string")
+    sets = jaccard._sets(docs, 4, 85, True).cache()
+    assert not jaccard._meetings(sets).isEmpty()
+    pairs, _ = jaccard._candidates(sets, 85)
+    assert pairs.isEmpty()
+
+
 def test_similar_small_sets_always_share_a_signature():
     pick = np.random.default_rng(7)
 
