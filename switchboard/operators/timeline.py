@@ -17,11 +17,13 @@ midnight so every spell belongs to one day, open intervals run until ``as_of``,
 and nothing after ``as_of`` is counted.
 
 All of a person's day is put in order at once: intervals are dealt out by person and day in one shuffle,
-which every later step keeps. A day of one person is all that a task has to sort together.
+which every later step keeps. A day of one person is all that a task has to sort together. The number of
+tasks follows the number of records, since each holds its share in memory several times over.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,6 +37,7 @@ from switchboard.operators.workforce import completed_pauses, planned_shifts, sh
 
 KINDS = ("call", "pause", "work", "shift")
 _DAY = ("person_id", "day")
+RECORDS_PER_TASK = 100_000
 
 
 # --- intervals ------------------------------------------------------------------------
@@ -98,17 +101,24 @@ def pause_labels(schedule_types: DataFrame) -> list[str]:
     return sorted(r.name for r in rows)
 
 
-def state_segments(intervals: DataFrame, labels: Sequence[str]) -> DataFrame:
+def sweep_tasks(t) -> int:
+    """How many tasks put the activity of ``t`` in order."""
+    records = sum(table.count() for table in (t.calls, t.transfers, t.ciu, t.schedule))
+    return max(t.calls.sparkSession.sparkContext.defaultParallelism, math.ceil(records / RECORDS_PER_TASK))
+
+
+def state_segments(intervals: DataFrame, labels: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Elementary segments ``[at, until)`` per person and day with the open count of each kind.
 
     Pause kinds are tracked separately (one open count and one latest start per
     kind in ``labels``), so a segment inside overlapping pauses shows, among the
-    kinds open, the one whose latest start is most recent.
+    kinds open, the one whose latest start is most recent. ``tasks`` share the work, by default
+    as many as the session shuffles to.
     """
     pause_cols = [f"_p{i}" for i in range(len(labels))]
     start_cols = [f"_s{i}" for i in range(len(labels))]
     is_start = F.col("_d") == 1
-    events = (_by_day(intervals).repartition(*_DAY)
+    events = (_by_day(intervals).repartition(*([tasks] if tasks else []), *_DAY)
               .select(*_DAY, "kind", "label", F.explode(F.array(
                   F.struct(F.col("a").alias("at"), F.lit(1).alias("_d")), F.struct(F.col("b").alias("at"), F.lit(-1).alias("_d")))).alias("e"))
               .select(*_DAY, "kind", "label", "e.*"))
@@ -154,7 +164,7 @@ def spells_from_segments(segments: DataFrame) -> DataFrame:
 
 def agent_state_intervals(t, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per person and day, the spells of state (on_call, paused with its kind, available, offline)."""
-    return spells_from_segments(state_segments(activity_intervals(t, as_of), pause_labels(t.schedule_types)))
+    return spells_from_segments(state_segments(activity_intervals(t, as_of), pause_labels(t.schedule_types), sweep_tasks(t)))
 
 
 def occupancy_daily(t, as_of=DEFAULT_AS_OF) -> DataFrame:

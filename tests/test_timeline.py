@@ -1,14 +1,17 @@
 """State spells and occupancy against a direct sweep in Python over the same intervals."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 
 import pytest
 
+from switchboard.operators import timeline
 from switchboard.operators.timeline import (activity_intervals, pause_labels, spells_from_segments,
                                              state_segments)
 from switchboard.sources.parquet import load_tables
 from tests.example import AS_OF, worked_example
+from tests.test_plans import plan
 
 PRIORITY = ("call", "pause", "work", "shift")
 STATE = {"call": "on_call", "pause": "paused", "work": "available", "shift": "offline"}
@@ -61,6 +64,14 @@ def test_spells_match_a_direct_sweep(spark, data_root, extract):
     assert got == want
 
 
+@pytest.mark.parametrize("report", [timeline.agent_state_intervals])
+def test_more_records_are_dealt_to_more_tasks(spark, data_root, monkeypatch, report):
+    t = load_tables(spark, f"{data_root}/sf0.01")
+    monkeypatch.setattr(timeline, "RECORDS_PER_TASK", 100)
+    tasks = timeline.sweep_tasks(t)
+    assert tasks > 100 and re.search(rf"hashpartitioning\(person_id#\d+L?, day#\d+, {tasks}\)", plan(report(t)))
+
+
 def test_worked_example_timeline(spark):
     t = worked_example(spark)
     spells = {(r.person_id, r.state, r.pause_kind, str(r.spell_start)[11:], str(r.spell_end)[11:])
