@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from switchboard.session import discard, made_here
 from switchboard.sinks.publish import create_table, publish_table
 from switchboard.sources.parquet import Tables, read_stream
-from switchboard.sources.schemas import SCHEMAS
+from switchboard.sources.schemas import DECLARED
 
 
 def source_stream(spark: SparkSession, root: str, names, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def source_stream(spark: SparkSession, root: str, names, max_files_per_trigger:
     and every micro-batch sees the rows of every table that arrived in it.
     """
     parts = [read_stream(spark, root, name, max_files_per_trigger)
-             .select(F.struct(*SCHEMAS[name].fieldNames()).alias(name)) for name in names]
+             .select(F.struct(*DECLARED[name].fieldNames()).alias(name)) for name in names]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
@@ -76,8 +76,8 @@ def landed_tables(spark: SparkSession, landed_root: str, names) -> Tables:
     frames = {}
     for name in names:
         paths = [tables[name] for _, tables in sorted(parts.items()) if name in tables]
-        frames[name] = (spark.read.schema(T.StructType([T.StructField(name, SCHEMAS[name])])).parquet(*paths).select(f"{name}.*")
-                        if paths else spark.createDataFrame([], SCHEMAS[name]))
+        frames[name] = (spark.read.schema(T.StructType([T.StructField(name, DECLARED[name])])).parquet(*paths).select(f"{name}.*")
+                        if paths else spark.createDataFrame([], DECLARED[name]))
     return Tables(spark, None, frames)
 
 
