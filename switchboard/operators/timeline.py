@@ -173,7 +173,7 @@ def occupancy_daily(t, as_of=DEFAULT_AS_OF) -> DataFrame:
     Occupancy is talk time while clocked in divided by clocked time less pauses
     (pauses overlapping a call count as talk); NULL when that is not positive.
     """
-    segments = state_segments(activity_intervals(t, as_of), pause_labels(t.schedule_types))
+    segments = state_segments(activity_intervals(t, as_of), pause_labels(t.schedule_types), sweep_tasks(t))
     length = F.timestamp_diff("MICROSECOND", F.col("at"), F.col("until")) / F.lit(1_000_000.0)
     clocked = F.col("work_open") > 0
 
