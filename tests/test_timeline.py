@@ -64,7 +64,7 @@ def test_spells_match_a_direct_sweep(spark, data_root, extract):
     assert got == want
 
 
-@pytest.mark.parametrize("report", [timeline.agent_state_intervals, timeline.occupancy_daily])
+@pytest.mark.parametrize("report", [timeline.agent_state_intervals, timeline.occupancy_daily, timeline.staffing_outlook])
 def test_more_records_are_dealt_to_more_tasks(spark, data_root, monkeypatch, report):
     t = load_tables(spark, f"{data_root}/sf0.01")
     monkeypatch.setattr(timeline, "RECORDS_PER_TASK", 100)
