@@ -17,6 +17,7 @@ from switchboard.functions.clock import day_of, floor_to_minutes, instant
 from switchboard.functions.durations import elapsed_seconds, seconds_between
 from switchboard.operators.ranking import rank_within
 from switchboard.operators.relations import active_calls, call_dimensions
+from switchboard.operators.tasks import tasks_for
 
 
 def _completed() -> Column:
@@ -119,19 +120,18 @@ FROM d LEFT JOIN campaigns cp ON d.campaign_id = cp.id
 def handled_calls(calls: DataFrame, transfers: DataFrame, extra: tuple = ()) -> DataFrame:
     """``(user_id, call)`` pairs: each account that owned a call or received it by transfer, once.
 
-    Owner pairs are unique by construction; transfer pairs are deduplicated on
-    the transfers table alone and drop the owner, so the two sets are disjoint
-    and the large calls table is never deduplicated.
+    Each call meets the set of accounts it was transferred to, so calls are read and dealt out once, to as many
+    tasks as their number needs.
     """
     cols = ["start", "end", *extra]
-    owned = (calls.where(F.col("user_id").isNotNull())
-             .select("user_id", F.col("id").alias("call_id"), *cols))
-    received = (transfers.where(F.col("user_id").isNotNull()).select("call_id", "user_id").distinct()
-                .join(calls.select(F.col("id").alias("call_id"), F.col("user_id").alias("_owner"), *cols),
-                      "call_id")
-                .where(~F.col("user_id").eqNullSafe(F.col("_owner")))
-                .select("user_id", "call_id", *cols))
-    return owned.unionByName(received)
+    tasks = tasks_for(calls, transfers)
+    received = (transfers.where(F.col("user_id").isNotNull()).select("call_id", "user_id").repartition(tasks, "call_id")
+                .groupBy("call_id").agg(F.collect_set("user_id").alias("_received")))
+    accounts = F.array_union(F.array("_owner"), F.coalesce("_received", F.array().cast("array<bigint>")))
+    return (calls.select(F.col("id").alias("call_id"), F.col("user_id").alias("_owner"), *cols).repartition(tasks, "call_id")
+            .join(received, "call_id", "left")
+            .select(F.explode(accounts).alias("user_id"), "call_id", *cols)
+            .where(F.col("user_id").isNotNull()))
 
 
 def agent_daily_activity(calls: DataFrame, transfers: DataFrame) -> DataFrame:

@@ -23,7 +23,6 @@ tasks follows the number of records, since each holds its share in memory severa
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +32,7 @@ from switchboard.config import DEFAULT_AS_OF, WORKING_SHIFT_LABEL
 from switchboard.functions.clock import floor_to_minutes, instant
 from switchboard.functions.text import label_is
 from switchboard.operators.calls import handled_calls
+from switchboard.operators.tasks import tasks_for
 from switchboard.operators.workforce import completed_pauses, planned_shifts, shift_types, with_record_times
 
 KINDS = ("call", "pause", "work", "shift")
@@ -64,7 +64,8 @@ def activity_intervals(t, as_of=DEFAULT_AS_OF) -> DataFrame:
     now = instant(as_of)
     calls = person_calls(t).select("person_id", F.lit("call").alias("kind"), F.lit(None).cast("string").alias("label"), "a", "b")
     shifts = t.schedule.select(F.col("id").alias("schedule_id"), F.col("user_id").alias("person_id"))
-    records = (with_record_times(t.ciu.distinct()).join(shift_types(t.schedule_types), "schedule_type_id")
+    clock = t.ciu.repartition(tasks_for(t.ciu), *t.ciu.columns).distinct()
+    records = (with_record_times(clock).join(shift_types(t.schedule_types), "schedule_type_id")
                .join(shifts, "schedule_id")
                .where(F.col("person_id").isNotNull() & F.col("started_at").isNotNull())
                .where(F.col("date_end").isNull() | F.col("hour_end").isNull() | F.col("ended_at").isNotNull()))
@@ -103,8 +104,7 @@ def pause_labels(schedule_types: DataFrame) -> list[str]:
 
 def sweep_tasks(t) -> int:
     """How many tasks put the activity of ``t`` in order."""
-    records = sum(table.count() for table in (t.calls, t.transfers, t.ciu, t.schedule))
-    return max(t.calls.sparkSession.sparkContext.defaultParallelism, math.ceil(records / RECORDS_PER_TASK))
+    return tasks_for(t.calls, t.transfers, t.ciu, t.schedule, per_task=RECORDS_PER_TASK)
 
 
 def state_segments(intervals: DataFrame, labels: Sequence[str], tasks: int | None = None) -> DataFrame:
@@ -197,6 +197,7 @@ def staffing_outlook(t, as_of=DEFAULT_AS_OF, minutes: int = 15, days: int = 7) -
 
     The usual numbers are means over the ``days`` days before that of ``as_of``. A spell is shared out over the intervals
     it crosses, so they count people by the time they spend. ``spare`` is what remains of those planned.
+    Of a person's shifts that overlap, each adds only the intervals that earlier ones leave free, so people count once.
     """
     today = F.to_date(instant(as_of))
     step, first = F.expr(f"INTERVAL {minutes} MINUTES"), F.date_add(today, 1).cast("timestamp_ntz")
@@ -208,10 +209,12 @@ def staffing_outlook(t, as_of=DEFAULT_AS_OF, minutes: int = 15, days: int = 7) -
 
     last = first + F.expr("INTERVAL 1 DAY") - step
     shifts = planned_shifts(t.schedule).where((F.col("started_at") <= last) & (F.col("ended_at") >= first) & (F.col("ended_at") >= F.col("started_at")))
-    planned = (shifts.select("person_id", F.explode(F.sequence(
-        floor_to_minutes(F.greatest("started_at", first), minutes), F.least("ended_at", last), step)).alias("at"), "started_at")
-        .where(F.col("at") >= F.col("started_at")).select("person_id", slot(F.col("at")).alias("slot")).distinct()
-        .groupBy("slot").agg(F.count(F.lit(1)).alias("planned")))
+    per_slot = minutes * 60 * 1_000_000
+    spans = shifts.select("person_id", F.ceil(F.timestamp_diff("MICROSECOND", first, F.greatest("started_at", first)) / per_slot).alias("a"),
+                          F.floor(F.timestamp_diff("MICROSECOND", first, F.least("ended_at", last)) / per_slot).alias("b"))
+    earlier = Window.partitionBy("person_id").orderBy("a", "b").rowsBetween(Window.unboundedPreceding, -1)
+    planned = (spans.withColumn("a", F.greatest("a", F.max("b").over(earlier) + 1)).where("a <= b")
+               .select(F.explode(F.sequence("a", "b")).alias("slot")).groupBy("slot").agg(F.count(F.lit(1)).alias("planned")))
     spells = agent_state_intervals(t, as_of).where(F.col("state").isin("on_call", "paused") & (F.col("day") < today) & (F.col("day") >= F.date_sub(today, days)))
     parts = spells.select("state", "spell_start", "spell_end", F.explode(F.sequence(
         floor_to_minutes(F.col("spell_start"), minutes), F.col("spell_end") - F.expr("INTERVAL 1 MICROSECOND"), step)).alias("at"))

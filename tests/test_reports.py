@@ -108,6 +108,16 @@ def test_staffing_outlook_shares_out_spells_across_intervals_and_midnight(spark)
     assert [k for k, r in sorted(rows.items()) if r.planned] == ["08:15", "08:30"]
 
 
+def test_staffing_outlook_counts_people_once_where_their_shifts_overlap(spark):
+    day, eve = dt.date(2024, 1, 16), dt.date(2024, 1, 15)
+    shifts = [(7, day, "08:00:00", "12:00:00"), (7, day, "09:00:00", "10:00:00"), (7, day, "11:50:00", "12:20:00"), (7, day, "08:00:00", "12:00:00"),
+              (7, day, "13:01:00", "13:14:00"), (8, day, "12:00:00", "12:00:00"), (9, eve, "22:00:00", "00:15:00"), (9, day, "23:45:00", "23:59:59")]
+    t = tables_of(spark, schedule=[(k, who, 1, begin, a, day, b) for k, (who, begin, a, b) in enumerate(shifts)])
+    got = {str(r.interval_start)[11:16]: r.planned for r in staffing_outlook(t).collect() if r.planned}
+    morning = {f"{h:02d}:{m:02d}": 1 for h in range(8, 12) for m in (0, 15, 30, 45)}
+    assert got == {"00:00": 1, "00:15": 1, **morning, "12:00": 2, "12:15": 1, "23:45": 1}
+
+
 def test_one_caller_with_most_calls_chains_over_days(spark):
     start, rows = dt.datetime(2024, 1, 8), []
     for day in (0, 1, 2, 5):                                   # more than a day of silence before the last

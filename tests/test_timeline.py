@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from switchboard.operators import tasks as sizes
 from switchboard.operators import timeline
 from switchboard.operators.timeline import (activity_intervals, pause_labels, spells_from_segments,
                                              state_segments)
@@ -72,6 +73,21 @@ def test_more_records_are_dealt_to_more_tasks(spark, data_root, monkeypatch, rep
     assert tasks > 100 and re.search(rf"hashpartitioning\(person_id#\d+L?, day#\d+, {tasks}\)", plan(report(t)))
 
 
+@pytest.mark.parametrize("report", [timeline.agent_state_intervals, timeline.staffing_outlook, timeline.pause_call_overlaps])
+def test_more_calls_meet_their_transfers_in_more_tasks(spark, data_root, monkeypatch, report):
+    t = load_tables(spark, f"{data_root}/sf0.01")
+    monkeypatch.setattr(sizes, "RECORDS_PER_TASK", 100)
+    tasks = sizes.tasks_for(t.calls, t.transfers)
+    dealt = re.findall(r"hashpartitioning\(call_id#\d+L?, (?:user_id#\d+L?, )?(\d+)\)", plan(report(t)))
+    assert tasks > 100 and dealt and set(dealt) == {str(tasks)}
+
+
+def test_planned_people_are_not_hashed_by_interval(spark, data_root):
+    # A set of every person in every interval of the day is many times larger than the schedule.
+    text = plan(timeline.staffing_outlook(load_tables(spark, f"{data_root}/sf0.01")))
+    assert not re.search(r"\[person_id#\d+L?, slot#\d+L?\]", text)
+
+
 def test_worked_example_timeline(spark):
     t = worked_example(spark)
     spells = {(r.person_id, r.state, r.pause_kind, str(r.spell_start)[11:], str(r.spell_end)[11:])
